@@ -20,7 +20,9 @@ from furrow.operators.dedup import dedup_last_wins as _dedup_last_wins
 from furrow.operators.ordering import top_n
 from furrow.plans import loading
 from furrow.plans import profiling
-from furrow.session import read_table
+from furrow.plans import serving
+from furrow.plans import staging
+from furrow.session import prepare, read_table
 
 CLD = layout("A01040")
 YIELDS = layout("A01100")
@@ -29,7 +31,12 @@ RUN_TIME = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "adm_lines")
+    return read_table(prepare(spark), root, "adm_lines")
+
+
+def _staged(spark: SparkSession, root: str) -> DataFrame:
+    """The data lines staged once by record type, for reports over every layout."""
+    return staging.stage_record_lines(_lines(spark, root))
 
 
 # ---------------------------------------------------------------- record files
@@ -78,8 +85,8 @@ def enforce_schema(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_last_wins(spark: SparkSession, root: str) -> DataFrame:
     """The last valid coverage-differential row per typed key, in (file, line) order."""
-    valid = rec.typed_records(_lines(spark, root), CLD).filter(F.col("valid"))
-    return _dedup_last_wins(valid, CLD.key).select(
+    typed = rec.typed_records(_lines(spark, root), CLD)
+    return _dedup_last_wins(typed, CLD.key, valid="valid").select(
         "adm_insurance_offer_id", "coverage_level_percent", "coverage_type_code", "released_date",
         "file_name", "line_number", "rate_differential_factor")
 
@@ -91,22 +98,22 @@ def key_collision_report(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_key(spark: SparkSession, root: str) -> DataFrame:
     """Rows, distinct, repeated and varying keys per target table before dedup."""
-    return profiling.profile_keys(_lines(spark, root))
+    return profiling.profile_keys(_staged(spark, root))
 
 
 def approx_key_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows, estimated distinct keys and estimated top-key share per target table."""
-    return profiling.approx_key_profile(_lines(spark, root))
+    return profiling.approx_key_profile(_staged(spark, root))
 
 
 def rejected_rows_report(spark: SparkSession, root: str) -> DataFrame:
     """Rejected lines per target table and reason, with the first occurrence."""
-    return profiling.rejected_rows_report(_lines(spark, root))
+    return profiling.rejected_rows_report(_staged(spark, root))
 
 
 def sample_errors(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The first n rejected lines in (file, line) order and how many more there are."""
-    return profiling.sample_errors(_lines(spark, root), n)
+    return profiling.sample_errors(_staged(spark, root), n)
 
 
 def classify_files(spark: SparkSession, root: str) -> DataFrame:
@@ -116,17 +123,25 @@ def classify_files(spark: SparkSession, root: str) -> DataFrame:
 
 def load_record_files(spark: SparkSession, root: str) -> DataFrame:
     """Per stand-alone file: rows processed, rejected and upserted by a full load."""
-    return loading.file_load_counts(_lines(spark, root))
+    lines = _lines(spark, root)
+    return loading.file_load_counts(lines, staging.stage_record_lines(lines))
 
 
 def load_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per archive member and per archive: rows processed, upserted and rejected."""
-    return loading.load_summary(_lines(spark, root))
+    lines = _lines(spark, root)
+    return loading.load_summary(lines, staging.stage_record_lines(lines))
+
 
+def _members(spark: SparkSession, root: str) -> DataFrame:
+    lines = _lines(spark, root)
+    return loading.member_load_counts(lines, staging.stage_record_lines(lines))
 
-def _outcomes(spark: SparkSession, root: str) -> DataFrame:
+
+def _outcomes(spark: SparkSession, root: str, members: DataFrame | None = None) -> DataFrame:
+    members = _members(spark, root) if members is None else members
     return loading.archive_outcomes(read_table(spark, root, "load_requests"),
-                                    read_table(spark, root, "file_manifest"), _lines(spark, root))
+                                    read_table(spark, root, "file_manifest"), _lines(spark, root), members)
 
 
 def load_record_archives(spark: SparkSession, root: str) -> DataFrame:
@@ -142,14 +157,16 @@ def outcome_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def append_ingestion_log(spark: SparkSession, root: str) -> DataFrame:
     """The audit rows a run of the requested archive loads appends."""
-    rows = loading.ingestion_log_rows(_outcomes(spark, root), _lines(spark, root))
+    members = _members(spark, root)
+    rows = loading.ingestion_log_rows(_outcomes(spark, root, members), members)
     return rows.select("source", "filename", "record_type", "rows_processed", "rows_upserted", "status",
                        "error_message")
 
 
 def load_history(spark: SparkSession, root: str) -> DataFrame:
     """Logged loads newest start first."""
-    rows = loading.ingestion_log_rows(_outcomes(spark, root), _lines(spark, root))
+    members = _members(spark, root)
+    rows = loading.ingestion_log_rows(_outcomes(spark, root, members), members)
     return loading.load_history(rows, read_table(spark, root, "load_requests"))
 
 
@@ -160,3 +177,152 @@ def mark_parsed(spark: SparkSession, root: str, now: dt.datetime = RUN_TIME) ->
 
 
 
+# ------------------------------------------------------------- serving queries
+
+def _loaded(spark: SparkSession, root: str, code: str, lines: DataFrame | None = None) -> DataFrame:
+    return loading.loaded_table(_lines(spark, root) if lines is None else lines, layout(code))
+
+
+def _offers(spark: SparkSession, root: str) -> DataFrame:
+    return _loaded(spark, root, "A00030")
+
+
+def _factors(spark: SparkSession, root: str) -> DataFrame:
+    return _loaded(spark, root, "A01040")
+
+
+def coverage_differentials(spark: SparkSession, root: str, state_code: str = "31") -> DataFrame:
+    """Coverage-level factors for every geography and crop the offers of one state cover."""
+    selections = _offers(spark, root).filter(F.col("state_code") == F.lit(state_code))
+    out = serving.coverage_differentials(_factors(spark, root), selections)
+    return out.select("commodity_year", "state_code", "county_code", "commodity_code", "insurance_plan_code",
+                      "adm_insurance_offer_id", "coverage_level_percent", "coverage_type_code", "released_date",
+                      "rate_differential_factor", "unit_residual_factor")
+
+
+def current_coverage_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Each offer's coverage-level factors from its most recent release."""
+    return serving.current_coverage_factors(_factors(spark, root)).select(
+        "adm_insurance_offer_id", "coverage_level_percent", "coverage_type_code", "released_date",
+        "rate_differential_factor")
+
+
+def offer_release_history(spark: SparkSession, root: str) -> DataFrame:
+    """How often each offer's coverage factors were re-released, and over what dates."""
+    return serving.offer_release_history(_factors(spark, root))
+
+
+def lookup_by_geography(spark: SparkSession, root: str, commodity_year: int = 2026, state_code: str = "31",
+                        county_code: str = "109", commodity_code: str = "0081", plan: str | None = "01") -> DataFrame:
+    """The offers of one place, crop, year and (optionally) plan."""
+    out = serving.lookup_by_geography(_offers(spark, root), commodity_year, state_code, county_code,
+                                      commodity_code, plan)
+    return out.select("adm_insurance_offer_id", "reinsurance_year", "commodity_year", "commodity_code",
+                      "insurance_plan_code", "state_code", "county_code", "type_code", "practice_code",
+                      "unit_discount_id", "historical_yield_trend_id")
+
+
+def lookup_yields_by_geography(spark: SparkSession, root: str) -> DataFrame:
+    """Published transitional yields for the place, crop, year and plan of the first yields row."""
+    out = serving.lookup_yields_by_geography(_loaded(spark, root, "A01100"))
+    return out.select("adm_insurance_offer_id", "transitional_amount_code", "leaf_year", "released_date",
+                      "commodity_year", "state_code", "county_code", "commodity_code", "insurance_plan_code",
+                      "transitional_amount")
+
+
+def label_offers(spark: SparkSession, root: str) -> DataFrame:
+    """Offers with their codes resolved to names (NULL where a code is unknown)."""
+    lines = _lines(spark, root)
+    lookups = {table: loading.loaded_table(lines, layout(table)) for table, *_ in serving.OFFER_LABELS}
+    out = serving.label_offers(loading.loaded_table(lines, layout("A00030")), lookups)
+    return out.select("adm_insurance_offer_id", "state_name", "county_name", "commodity_name", "plan_name",
+                      "type_name", "practice_name", "class_name")
+
+
+def offer_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Coverage-differential facts beside their offer's year, state and county."""
+    out = serving.offer_facts(_offers(spark, root), _factors(spark, root))
+    return out.select("adm_insurance_offer_id", "offer_reinsurance_year", "offer_state_code", "offer_county_code",
+                      "coverage_level_percent", "coverage_type_code", "released_date", "rate_differential_factor")
+
+
+def offer_unit_discounts(spark: SparkSession, root: str, state_code: str = "31") -> DataFrame:
+    """Every unit-discount row of the offers of one state."""
+    offers = _offers(spark, root).filter(F.col("state_code") == F.lit(state_code))
+    out = serving.offer_unit_discounts(offers, _loaded(spark, root, "A01090"))
+    return out.select("adm_insurance_offer_id", "reinsurance_year", "unit_discount_id", "coverage_level_percent",
+                      "area_low_quantity", "area_high_quantity", "optional_unit_discount_factor",
+                      "basic_unit_discount_factor")
+
+
+def _history(spark: SparkSession, root: str) -> DataFrame:
+    out = serving.offer_yield_history(_offers(spark, root), _loaded(spark, root, "A01115"))
+    return out.select("adm_insurance_offer_id", "reinsurance_year", "historical_yield_trend_id", "yield_year",
+                      "yield_amount", "trended_yield_amount", "detrended_yield_amount")
+
+
+def offer_yield_history(spark: SparkSession, root: str) -> DataFrame:
+    """Raw, trended and detrended yields per offer and yield year."""
+    return _history(spark, root)
+
+
+def _methodology(spark: SparkSession, root: str) -> DataFrame:
+    out = serving.yield_methodology(_loaded(spark, root, "A01115"), _loaded(spark, root, "A01120"))
+    return out.select("reinsurance_year", "historical_yield_trend_id", "yield_year", "area_data_source_id",
+                      "area_basis_code", "area_source_code", "index_value_code", "yield_conversion_factor",
+                      "rate_method_code")
+
+
+def yield_methodology(spark: SparkSession, root: str) -> DataFrame:
+    """Each yield-history row with the methodology of its area data source."""
+    return _methodology(spark, root)
+
+
+def _area_counties(spark: SparkSession, root: str) -> DataFrame:
+    out = serving.production_area_counties(_loaded(spark, root, "A01115"), _loaded(spark, root, "A01125"))
+    return out.select("reinsurance_year", "historical_yield_trend_id", "production_area_id", "state_code",
+                      "county_code", "production_area_state_code", "production_area_county_code")
+
+
+def production_area_counties(spark: SparkSession, root: str) -> DataFrame:
+    """The origin and area county pairs behind each yield series."""
+    return _area_counties(spark, root)
+
+
+def yield_series_with_areas(spark: SparkSession, root: str) -> DataFrame:
+    """Offer yield history with methodology and the size of the production area."""
+    out = serving.yield_series_with_areas(_history(spark, root), _methodology(spark, root),
+                                          _area_counties(spark, root))
+    return out.select("adm_insurance_offer_id", "yield_year", "yield_amount", "area_basis_code",
+                      "rate_method_code", "area_counties")
+
+
+def offer_combinations(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct offer combinations behind the cascading filter."""
+    return serving.offer_combinations(_offers(spark, root))
+
+
+def offer_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Offer counts per commodity year, commodity, plan, state and county."""
+    return serving.offer_coverage(_offers(spark, root))
+
+
+def upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Archive coverage-differential rows merged into the stand-alone ones; NULL key parts never match."""
+    lines = _lines(spark, root)
+    target = loading.loaded_table(lines.filter(F.col("archive_name").isNull()), CLD)
+    incoming = loading.loaded_table(lines.filter(F.col("archive_name").isNotNull()), CLD)
+    out = serving.merged_with_origin(target, incoming, CLD.key, null_safe=False)
+    return out.select("adm_insurance_offer_id", "coverage_level_percent", "coverage_type_code", "released_date",
+                      "rate_differential_factor", "source_file", "origin")
+
+
+def upsert_null_safe(spark: SparkSession, root: str) -> DataFrame:
+    """Archive unit-discount rows merged into the stand-alone ones; NULL key parts are equal."""
+    lines = _lines(spark, root)
+    lay = layout("A01090")
+    target = loading.loaded_table(lines.filter(F.col("archive_name").isNull()), lay)
+    incoming = loading.loaded_table(lines.filter(F.col("archive_name").isNotNull()), lay)
+    out = serving.merged_with_origin(target, incoming, lay.key, null_safe=True)
+    return out.select("reinsurance_year", "unit_discount_id", "coverage_level_percent", "area_low_quantity",
+                      "area_high_quantity", "optional_unit_discount_factor", "area_description", "origin")

@@ -8,16 +8,14 @@ Each step is a projection, so a whole load is one scan followed by one shuffle
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.text import (
+    NUMERIC_PREFIX,
     blank_to_null,
     drop_trailing_cr,
     is_blank,
-    numeric_prefix,
     record_type_of,
     strip_edges,
 )
@@ -38,13 +36,16 @@ def data_lines(lines: DataFrame, code: str | None = None) -> DataFrame:
 
     With ``code``, only files whose name carries that record type. The cheap
     ``contains`` test runs first and can be pushed to the Parquet scan; the exact
-    first-match rule follows it.
+    first-match rule follows it. Lines that already carry ``record_type`` (staged
+    lines) are filtered on that column instead.
     """
     out = lines
+    if "record_type" not in lines.columns:
+        if code is not None:
+            out = out.filter(F.col("file_name").contains(code))
+        out = with_record_type(out)
     if code is not None:
-        out = out.filter(F.col("file_name").contains(code))
-    out = with_record_type(out)
-    if code is not None:
+        # on staged lines this is a filter on the partition column: the scan is pruned
         out = out.filter(F.col("record_type") == F.lit(code))
     return out.filter((F.col("line_number") > 1) & ~is_blank(F.col("line")))
 
@@ -71,52 +72,79 @@ def clean_field(lay: Layout, fld: Field) -> Column:
     return blank_to_null(raw)
 
 
-@dataclass(frozen=True)
-class TypedField:
-    name: str
-    value: Column
-    reasons: tuple[Column, ...]
+# Typing runs as a stack of narrow projections. Each step refers to the columns
+# the previous step produced by name, so no cleaned text or numeric prefix is
+# rebuilt inside the expressions that use it: the plan stays linear in the number
+# of fields, and the optimizer never has to inline one field's work many times.
+#   _t<i>  trimmed text of field i (NULL when the line is short)
+#   _p<i>  its longest numeric prefix ('' when there is none), numeric fields only
+#   _w<i>  the prefix as a wide decimal, year fields only
+
+def _t(f: Field) -> str:
+    return f"_t{f.position}"
+
 
+def _p(f: Field) -> str:
+    return f"_p{f.position}"
 
-def type_field(lay: Layout, fld: Field) -> TypedField:
-    """Typed value of a field and the reasons (NULL when fine) it may be rejected."""
-    text = clean_field(lay, fld)
-    reasons: list[Column] = []
-    if fld.kind == "str":
-        value = text
-        if fld.not_null:
-            reasons.append(F.when(value.isNull(), F.lit(f"not_null:{fld.name}")))
-        reasons.append(F.when(F.length(value) > F.lit(fld.length), F.lit(f"length:{fld.name}")))
-        return TypedField(fld.name, value, tuple(reasons))
 
-    prefix = numeric_prefix(text)
-    if fld.kind == "short":
-        wide = prefix.try_cast("decimal(38,18)")
-        whole = (
-            wide.isNotNull()
-            & (wide == F.floor(wide))
-            & wide.between(F.lit(SMALLINT_MIN), F.lit(SMALLINT_MAX))
-        )
-        value = F.when(whole, wide.cast("smallint"))
-        if fld.not_null:
-            reasons.append(F.when(prefix.isNull(), F.lit(f"not_null:{fld.name}")))
-        reasons.append(F.when(prefix.isNotNull() & ~whole, F.lit(f"year:{fld.name}")))
-        return TypedField(fld.name, value, tuple(reasons))
+def _w(f: Field) -> str:
+    return f"_w{f.position}"
 
-    value = prefix.try_cast(f"decimal({fld.precision},{fld.scale})")
-    if fld.not_null:
-        reasons.append(F.when(prefix.isNull(), F.lit(f"not_null:{fld.name}")))
-    reasons.append(F.when(prefix.isNotNull() & value.isNull(), F.lit(f"overflow:{fld.name}")))
-    return TypedField(fld.name, value, tuple(reasons))
 
+def _has_prefix(f: Field) -> Column:
+    return F.coalesce(F.col(_p(f)) != F.lit(""), F.lit(False))
 
-def typed_fields(lay: Layout) -> list[TypedField]:
-    return [type_field(lay, f) for f in lay.kept]
 
+def _whole_year(f: Field) -> Column:
+    w = F.col(_w(f))
+    return w.isNotNull() & (w == F.floor(w)) & w.between(F.lit(SMALLINT_MIN), F.lit(SMALLINT_MAX))
 
-def reasons_column(typed: list[TypedField]) -> Column:
-    """Every reason in column order, then rule order; empty when the row is valid."""
-    return F.array_compact(F.array(*[r for t in typed for r in t.reasons]))
+
+def _value(lay: Layout, f: Field) -> Column:
+    if f.kind == "str":
+        if f.name in lay.empty_string_keys:
+            return F.coalesce(F.col(_t(f)), F.lit(""))
+        return F.nullif(F.col(_t(f)), F.lit(""))
+    if f.kind == "short":
+        return F.when(_whole_year(f), F.col(_w(f)).cast("smallint"))
+    return F.col(_p(f)).try_cast(f"decimal({f.precision},{f.scale})")
+
+
+def _reasons(lay: Layout, f: Field) -> list[Column]:
+    """The reasons (NULL when fine) a field rejects its row, in rule order."""
+    out: list[Column] = []
+    if f.kind == "str":
+        t = F.col(_t(f))
+        if f.not_null and f.name not in lay.empty_string_keys:
+            out.append(F.when(t.isNull() | (t == F.lit("")), F.lit(f"not_null:{f.name}")))
+        out.append(F.when(F.length(t) > F.lit(f.length), F.lit(f"length:{f.name}")))
+        return out
+    if f.not_null:
+        out.append(F.when(~_has_prefix(f), F.lit(f"not_null:{f.name}")))
+    if f.kind == "short":
+        out.append(F.when(_has_prefix(f) & ~_whole_year(f), F.lit(f"year:{f.name}")))
+    else:
+        out.append(F.when(_has_prefix(f) & F.col(f.name).isNull(), F.lit(f"overflow:{f.name}")))
+    return out
+
+
+def _typing_steps(base: DataFrame, lay: Layout, carry: list[str]) -> DataFrame:
+    """Type the kept fields of ``base`` (which has ``fields``); keep ``carry`` columns.
+
+    Output: ``carry``, the kept columns typed, ``reasons`` and ``valid``.
+    """
+    kept = lay.kept
+    nums = [f for f in kept if f.numeric]
+    years = [f for f in kept if f.kind == "short"]
+    step = base.select(*carry, *[strip_edges(raw_field(f)).alias(_t(f)) for f in kept])
+    step = step.select(*carry, *[_t(f) for f in kept if not f.numeric],
+                       *[F.regexp_extract(F.col(_t(f)), NUMERIC_PREFIX, 0).alias(_p(f)) for f in nums])
+    step = step.select("*", *[F.col(_p(f)).try_cast("decimal(38,18)").alias(_w(f)) for f in years])
+    step = step.select("*", *[_value(lay, f).alias(f.name) for f in kept])
+    reasons = F.array_compact(F.array(*[r for f in kept for r in _reasons(lay, f)]))
+    step = step.select(*carry, *[f.name for f in kept], reasons.alias("reasons"))
+    return step.withColumn("valid", F.size("reasons") == 0)
 
 
 def source_file_column() -> Column:
@@ -130,14 +158,9 @@ def typed_records(lines: DataFrame, lay: Layout, *, keep_lines: bool = False) ->
     Columns: file_name, archive_name, line_number, source_file, the layout's kept
     columns in file order, ``reasons`` and ``valid``.
     """
-    typed = typed_fields(lay)
-    base = with_fields(data_lines(lines, lay.code))
-    cols = [F.col(c) for c in LINE_COLUMNS] + [source_file_column().alias("source_file")]
-    if keep_lines:
-        cols.append(F.col("line"))
-    cols += [t.value.alias(t.name) for t in typed]
-    cols.append(reasons_column(typed).alias("reasons"))
-    return base.select(*cols).withColumn("valid", F.size("reasons") == 0)
+    base = with_fields(data_lines(lines, lay.code)).withColumn("source_file", source_file_column())
+    carry = list(LINE_COLUMNS) + ["source_file"] + (["line"] if keep_lines else [])
+    return _typing_steps(base, lay, carry)
 
 
 def bind_raw(lines: DataFrame, lay: Layout, names: tuple[str, ...]) -> DataFrame:
@@ -158,9 +181,12 @@ def bind_clean(lines: DataFrame, lay: Layout, names: tuple[str, ...]) -> DataFra
 def numeric_values(lines: DataFrame, lay: Layout, names: dict[str, str]) -> DataFrame:
     """Numeric fields read by their longest prefix, as decimal(38,18), before range checks."""
     base = with_fields(data_lines(lines, lay.code))
-    picked = [numeric_prefix(clean_field(lay, lay.field(src))).try_cast("decimal(38,18)").alias(out)
-              for src, out in names.items()]
-    return base.select("file_name", "line_number", *picked)
+    fields = {src: lay.field(src) for src in names}
+    step = base.select("file_name", "line_number", *[strip_edges(raw_field(f)).alias(_t(f)) for f in fields.values()])
+    step = step.select("file_name", "line_number",
+                       *[F.regexp_extract(F.col(_t(f)), NUMERIC_PREFIX, 0).alias(_p(f)) for f in fields.values()])
+    return step.select("file_name", "line_number",
+                       *[F.col(_p(fields[src])).try_cast("decimal(38,18)").alias(out) for src, out in names.items()])
 
 
 def key_text(lay: Layout, values: dict[str, Column]) -> Column:
@@ -174,15 +200,15 @@ def dependents_text(lay: Layout, values: dict[str, Column]) -> Column:
 
 def layout_verdicts(lines: DataFrame, lay: Layout, *, with_dependents: bool = False) -> DataFrame:
     """Data lines of one record type reduced to their verdict and typed-key text."""
-    typed = typed_fields(lay)
-    values = {t.name: t.value for t in typed}
     base = with_fields(data_lines(lines, lay.code))
+    typed = _typing_steps(base, lay, ["file_name", "archive_name", "line_number"])
+    values = {n: F.col(n) for n in lay.kept_names}
     cols = [F.col("file_name"), F.col("archive_name"), F.col("line_number"), F.lit(lay.code).alias("record_type"),
             F.lit(lay.table).alias("target_table"), F.lit(lay.phase).alias("phase"),
-            reasons_column(typed).alias("reasons"), key_text(lay, values).alias("key_text")]
+            F.col("reasons"), F.col("valid"), key_text(lay, values).alias("key_text")]
     if with_dependents:
         cols.append(dependents_text(lay, values).alias("dependents_text"))
-    return base.select(*cols).withColumn("valid", F.size("reasons") == 0)
+    return typed.select(*cols)
 
 
 def line_verdicts(lines: DataFrame, *, with_dependents: bool = False) -> DataFrame:

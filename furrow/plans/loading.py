@@ -30,8 +30,7 @@ def loaded_table(lines: DataFrame, lay: Layout, *, with_position: bool = False)
     Order is (file_name, line_number) over stand-alone files and archive members
     alike; ``source_file`` names the archive for member rows.
     """
-    valid = typed_records(lines, lay).filter(F.col("valid"))
-    winners = dedup_last_wins(valid, lay.key)
+    winners = dedup_last_wins(typed_records(lines, lay), lay.key, valid="valid")
     cols = list(lay.output_columns)
     if with_position:
         cols += ["file_name", "line_number"]
@@ -58,13 +57,16 @@ def _zero(col: str) -> F.Column:
     return F.coalesce(F.col(col), F.lit(0)).cast("bigint").alias(col)
 
 
-def file_load_counts(lines: DataFrame) -> DataFrame:
+def file_load_counts(lines: DataFrame, staged: DataFrame | None = None) -> DataFrame:
     """Per stand-alone file: type, target, support and the three counts.
 
-    Unsupported and header-only files are listed with zeros.
+    Unsupported and header-only files are listed with zeros. ``staged`` is the
+    same lines staged by record type (see :mod:`furrow.plans.staging`); when given,
+    the typing branches read it instead of rescanning ``lines`` per layout.
     """
     standalone = lines.filter(F.col("archive_name").isNull())
-    counts = _counts(line_verdicts(standalone), ["file_name"])
+    src = standalone if staged is None else staged.filter(F.col("archive_name").isNull())
+    counts = _counts(line_verdicts(src), ["file_name"])
     files = _file_listing(standalone, ["file_name"])
     return (files.join(counts, "file_name", "left")
             .select("file_name", "record_type", "target_table",
@@ -72,19 +74,20 @@ def file_load_counts(lines: DataFrame) -> DataFrame:
                     _zero("rows_processed"), _zero("rows_rejected"), _zero("rows_upserted")))
 
 
-def member_load_counts(lines: DataFrame) -> DataFrame:
+def member_load_counts(lines: DataFrame, staged: DataFrame | None = None) -> DataFrame:
     """Per registered archive member: counts, with header-only members at zero."""
     members = lines.filter(F.col("archive_name").isNotNull())
-    counts = _counts(line_verdicts(members), ["archive_name", "file_name"])
+    src = members if staged is None else staged.filter(F.col("archive_name").isNotNull())
+    counts = _counts(line_verdicts(src), ["archive_name", "file_name"])
     files = _file_listing(members, ["archive_name", "file_name"]).filter(F.col("target_table").isNotNull())
     return (files.join(counts, ["archive_name", "file_name"], "left")
             .select("archive_name", "file_name", "record_type", "target_table", "phase",
                     _zero("rows_processed"), _zero("rows_rejected"), _zero("rows_upserted")))
 
 
-def load_summary(lines: DataFrame) -> DataFrame:
+def load_summary(lines: DataFrame, staged: DataFrame | None = None) -> DataFrame:
     """Counts per archive member and in total per archive (rollup over the member counts)."""
-    m = member_load_counts(lines)
+    m = member_load_counts(lines, staged)
     rolled = (m.rollup("archive_name", F.struct("file_name", "record_type").alias("member"))
                .agg(F.sum("rows_processed").alias("rows_processed"),
                     F.sum("rows_upserted").alias("rows_upserted"),
@@ -99,15 +102,16 @@ def load_summary(lines: DataFrame) -> DataFrame:
                     F.col("rows_rejected").cast("bigint")))
 
 
-def member_errors(lines: DataFrame) -> DataFrame:
-    """One error text per member with rejected lines (archive_name, member_name, error)."""
-    m = member_load_counts(lines).filter(F.col("rows_rejected") > 0)
+def member_errors(members: DataFrame) -> DataFrame:
+    """One error text per member with rejected lines, from :func:`member_load_counts` rows."""
+    m = members.filter(F.col("rows_rejected") > 0)
     return m.select(
         "archive_name", F.col("file_name").alias("member_name"), "phase", "record_type",
         F.format_string("%s: %d rejected rows", F.col("file_name"), F.col("rows_rejected")).alias("error"))
 
 
-def archive_outcomes(requests: DataFrame, manifest: DataFrame, lines: DataFrame) -> DataFrame:
+def archive_outcomes(requests: DataFrame, manifest: DataFrame, lines: DataFrame,
+                     members: DataFrame | None = None) -> DataFrame:
     """The outcome of loading each distinct requested manifest key.
 
     error   - the key is not in the manifest (matched exactly, no trimming);
@@ -120,7 +124,8 @@ def archive_outcomes(requests: DataFrame, manifest: DataFrame, lines: DataFrame)
     entries = manifest.select("manifest_key", "filename", "source", "parsed")
     req = keys.join(entries, "manifest_key", "left")
 
-    members = member_load_counts(lines)
+    if members is None:
+        members = member_load_counts(lines)
     per_archive = members.groupBy("archive_name").agg(
         F.array_join(
             F.transform(
@@ -161,10 +166,10 @@ def outcome_summary(outcomes: DataFrame) -> DataFrame:
     return outcomes.agg(*aggs)
 
 
-def ingestion_log_rows(outcomes: DataFrame, lines: DataFrame) -> DataFrame:
-    """One audit row per loaded archive (status success or partial)."""
+def ingestion_log_rows(outcomes: DataFrame, members: DataFrame) -> DataFrame:
+    """One audit row per loaded archive (status success or partial); ``members`` from member_load_counts."""
     loaded = outcomes.filter(F.col("status").isin("success", "partial"))
-    errs = (member_errors(lines).groupBy("archive_name")
+    errs = (member_errors(members).groupBy("archive_name")
             .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("phase", "record_type",
                                                                                 "member_name", "error"))),
                                           lambda s: s["error"]), "; ").alias("error_message")))

@@ -17,11 +17,15 @@ from furrow.operators.records import line_verdicts, typed_records
 
 
 def key_collisions(lines: DataFrame, lay: Layout, hidden: Sequence[str]) -> DataFrame:
-    """Keys whose valid rows differ in columns the key omits (rows the load overwrites)."""
-    valid = typed_records(lines, lay).filter(F.col("valid"))
-    out = valid.groupBy(*lay.key).agg(
-        F.count_distinct(F.struct(*hidden)).cast("bigint").alias("variants"),
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
+    """Keys whose valid rows differ in columns the key omits (rows the load overwrites).
+
+    Invalid rows take part in the grouping but not in the counts (conditional
+    aggregates), so no filter is pushed under the typing.
+    """
+    typed = typed_records(lines, lay)
+    out = typed.groupBy(*lay.key).agg(
+        F.count_distinct(F.when(F.col("valid"), F.struct(*hidden))).cast("bigint").alias("variants"),
+        F.count_if(F.col("valid")).cast("bigint").alias("rows"),
     )
     return out.filter(F.col("variants") > 1)
 
@@ -30,20 +34,22 @@ def profile_keys(lines: DataFrame) -> DataFrame:
     """Per target table: rows, distinct keys, repeated keys and keys whose dependents vary.
 
     A key varies exactly when the smallest and greatest text form of its dependent
-    columns differ, so the per-key step needs only min and max, not a distinct count.
+    columns differ, so the per-key step needs only min and max, not a distinct
+    count. Both steps are partial aggregations; invalid rows count nowhere.
     """
-    v = line_verdicts(lines, with_dependents=True).filter(F.col("valid"))
+    v = line_verdicts(lines, with_dependents=True)
+    valid = F.col("valid")
     per_key = v.groupBy("target_table", "key_text").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("dependents_text").alias("dmin"),
-        F.max("dependents_text").alias("dmax"),
+        F.count_if(valid).alias("n"),
+        F.min(F.when(valid, F.col("dependents_text"))).alias("dmin"),
+        F.max(F.when(valid, F.col("dependents_text"))).alias("dmax"),
     )
     return per_key.groupBy("target_table").agg(
         F.sum("n").cast("bigint").alias("rows"),
-        F.count(F.lit(1)).cast("bigint").alias("distinct_keys"),
+        F.count_if(F.col("n") > 0).cast("bigint").alias("distinct_keys"),
         F.count_if(F.col("n") > 1).cast("bigint").alias("repeated_keys"),
         F.count_if(F.col("dmin") != F.col("dmax")).cast("bigint").alias("varying_keys"),
-    )
+    ).filter(F.col("rows") > 0)
 
 
 def approx_key_profile(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -53,26 +59,37 @@ def approx_key_profile(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
     counts 64-bit key hashes with map-side combining; collisions can only raise a
     count, by a negligible amount.
     """
-    v = line_verdicts(lines).filter(F.col("valid")).withColumn("_h", F.xxhash64("key_text"))
+    v = line_verdicts(lines).withColumn("_h", F.when(F.col("valid"), F.xxhash64("key_text")))
     sketch = v.groupBy("target_table").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(F.col("valid")).cast("bigint").alias("rows"),
         F.approx_count_distinct("_h", rsd).cast("double").alias("approx_distinct_keys"),
     )
-    per_hash = v.groupBy("target_table", "_h").agg(F.count(F.lit(1)).alias("n"))
+    per_hash = v.groupBy("target_table", "_h").agg(F.count_if(F.col("valid")).alias("n"))
     top = per_hash.groupBy("target_table").agg(F.max("n").alias("top_n"))
-    return sketch.join(top, "target_table").select(
+    return sketch.filter(F.col("rows") > 0).join(top, "target_table").select(
         "target_table", "rows", "approx_distinct_keys",
         (F.col("top_n") / F.col("rows")).cast("double").alias("approx_top_key_share"))
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    return line_verdicts(lines).filter(~F.col("valid"))
+def rejected_reasons(lines: DataFrame, *, first_only: bool = False) -> DataFrame:
+    """One row per (rejected line, distinct reason), or per rejected line with its first reason.
+
+    The reasons are exploded with ``posexplode_outer`` and the empty arrays of
+    valid lines removed after the generator, where the filter stays cheap.
+    """
+    v = line_verdicts(lines)
+    arr = F.array_distinct("reasons")
+    out = v.select("target_table", "file_name", "archive_name", "line_number",
+                   F.posexplode_outer(arr).alias("_pos", "reason"))
+    out = out.filter(F.col("reason").isNotNull())
+    if first_only:
+        out = out.filter(F.col("_pos") == 0)
+    return out.drop("_pos")
 
 
 def rejected_rows_report(lines: DataFrame) -> DataFrame:
     """Rejected lines per (target table, reason), with the first (file, line) showing it."""
-    r = rejected_lines(lines).select("target_table", "file_name", "line_number",
-                                     F.explode(F.array_distinct("reasons")).alias("reason"))
+    r = rejected_reasons(lines)
     return r.groupBy("target_table", "reason").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.min(F.struct("file_name", "line_number")).alias("_first"),
@@ -81,11 +98,16 @@ def rejected_rows_report(lines: DataFrame) -> DataFrame:
 
 
 def sample_errors(lines: DataFrame, n: int = 5) -> DataFrame:
-    """The first n rejected lines by (file_name, line_number) and the count of the rest."""
-    r = rejected_lines(lines)
+    """The first n rejected lines by (file_name, line_number) and the count of the rest.
+
+    The head is a distributed top-n; the total is a one-row aggregate joined back
+    on a constant key (both sides have at most n and one rows).
+    """
+    r = rejected_reasons(lines, first_only=True)
     order = [F.col("file_name").asc(), F.col("line_number").asc(), F.col("archive_name").asc_nulls_first()]
     head = top_n(r, order, n)
-    total = r.select(F.count(F.lit(1)).cast("bigint")).scalar()
-    shown = head.select(F.count(F.lit(1)).cast("bigint")).scalar()
-    return head.select(F.col("rank").cast("int"), "file_name", "line_number",
-                       F.col("reasons")[0].alias("reason"), (total - shown).alias("remaining"))
+    total = r.agg(F.count(F.lit(1)).cast("bigint").alias("_total")).withColumn("_one", F.lit(1))
+    shown = head.agg(F.count(F.lit(1)).cast("bigint").alias("_shown")).withColumn("_one", F.lit(1))
+    counts = total.join(shown, "_one").select("_one", (F.col("_total") - F.col("_shown")).alias("remaining"))
+    return (head.withColumn("_one", F.lit(1)).join(F.broadcast(counts), "_one")
+            .select(F.col("rank").cast("int"), "file_name", "line_number", "reason", "remaining"))

@@ -15,6 +15,25 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Settings the record typing needs, applied to any session a job runs in. A
+# layout types 10 to 84 fields through a stack of projections with one alias per
+# field; the optimizer's constraint propagation substitutes every alias into every
+# inferred constraint, which grows combinatorially with that many aliases and
+# never finishes planning. The typing plans have no filter that constraint
+# inference could sharpen, so switching it off loses nothing.
+REQUIRED_CONF = {
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Apply the settings every job of this package relies on."""
+    for k, v in REQUIRED_CONF.items():
+        if spark.conf.get(k, None) != v:
+            spark.conf.set(k, v)
+    return spark
+
 
 def build_session(master: str = "local[*]", app: str = "furrow", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None) -> SparkSession:
@@ -22,7 +41,7 @@ def build_session(master: str = "local[*]", app: str = "furrow", shuffle_partiti
     builder = (SparkSession.builder.master(master).appName(app)
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
-    for k, v in RECOMMENDED_CONF.items():
+    for k, v in {**RECOMMENDED_CONF, **REQUIRED_CONF}.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     if checkpoint_dir and not shared_dir(spark, required=False):
