@@ -17,12 +17,20 @@ from pyspark.sql import functions as F
 from furrow.layouts import LAYOUTS, layout
 from furrow.operators import records as rec
 from furrow.operators.dedup import dedup_last_wins as _dedup_last_wins
-from furrow.operators.ordering import top_n
+from furrow.operators.ordering import global_rank, top_n
 from furrow.plans import loading
 from furrow.plans import profiling
 from furrow.plans import serving
+from furrow.plans import changes
+from furrow.plans import documents
 from furrow.plans import staging
-from furrow.session import prepare, read_table
+from furrow.sources import listings
+from furrow.sources import archives
+from furrow.sources import manifests
+from furrow.plans import views
+from furrow.sinks import catalog
+from furrow.sinks.warehouse import Warehouse
+from furrow.session import new_work_dir, prepare, read_table
 
 CLD = layout("A01040")
 YIELDS = layout("A01100")
@@ -326,3 +334,228 @@ def upsert_null_safe(spark: SparkSession, root: str) -> DataFrame:
     out = serving.merged_with_origin(target, incoming, lay.key, null_safe=True)
     return out.select("reinsurance_year", "unit_discount_id", "coverage_level_percent", "area_low_quantity",
                       "area_high_quantity", "optional_unit_discount_factor", "area_description", "origin")
+
+
+# ------------------------------------------------------------ change detection
+
+def _pages(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(prepare(spark), root, "listing_pages")
+
+
+def _manifest(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(prepare(spark), root, "file_manifest")
+
+
+def _listed(spark: SparkSession, root: str) -> DataFrame:
+    return listings.extract_listings(_pages(spark, root))
+
+
+def extract_listings(spark: SparkSession, root: str) -> DataFrame:
+    """One row per listed data file of the stored listing pages, with UTC time, size and URL."""
+    return _listed(spark, root).select("page_id", "position", "source", "year", "filename", "url", "remote_date",
+                                       "remote_size")
+
+
+def normalize_listing_times(spark: SparkSession, root: str) -> DataFrame:
+    """The raw listing time of each listed file and its UTC reading at a fixed -06:00 offset."""
+    return _listed(spark, root).select("page_id", "position", "raw_time", "remote_date")
+
+
+def derive_file_locations(spark: SparkSession, root: str) -> DataFrame:
+    """URL, manifest key and landing path of each listed file."""
+    return listings.derive_file_locations(_listed(spark, root))
+
+
+def _diff(spark: SparkSession, root: str) -> DataFrame:
+    return changes.diff_listing(_listed(spark, root), _manifest(spark, root))
+
+
+def diff_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Each listed file classified as new, updated or unchanged against the manifest."""
+    return _diff(spark, root).select("page_id", "position", "source", "filename", "change", "existing_date",
+                                     "existing_size")
+
+
+def changed_files(spark: SparkSession, root: str) -> DataFrame:
+    """The work list of new and updated files across all listings."""
+    return changes.changed_files(_diff(spark, root)).select("page_id", "position", "source", "year", "filename",
+                                                            "url", "change")
+
+
+def files_not_landed(spark: SparkSession, root: str) -> DataFrame:
+    """Changed files with no manifest entry yet."""
+    out = changes.files_not_landed(changes.changed_files(_diff(spark, root)), _manifest(spark, root))
+    return out.select("page_id", "position", "source", "year", "filename")
+
+
+def scan_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The latest listing entry per (source, year, file) classified against the manifest."""
+    out = changes.scan_sources(_listed(spark, root), _manifest(spark, root))
+    return out.select("source", "year", "filename", "remote_date", "remote_size", "change")
+
+
+def scan_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per source: label and counts of new, updated, unchanged and unreadable entries."""
+    return changes.scan_summary(_diff(spark, root))
+
+
+def stale_manifest_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest entries whose files no listing offers any more."""
+    out = changes.stale_manifest_entries(_manifest(spark, root), _listed(spark, root))
+    return out.select("manifest_key", "source", "filename", "downloaded_at", "parsed")
+
+
+def manifest_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest files per source and how many are unparsed."""
+    return changes.manifest_summary(_manifest(spark, root))
+
+
+def list_files(spark: SparkSession, root: str, source: str | None = "adm") -> DataFrame:
+    """Manifest entries of one source (None: all), newest download first."""
+    return changes.list_files(_manifest(spark, root), source).select("rank", "manifest_key", "filename",
+                                                                    "downloaded_at", "parsed")
+
+
+def pending_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Each load request marked error, skipped or pending."""
+    out = changes.pending_loads(read_table(prepare(spark), root, "load_requests"), _manifest(spark, root))
+    return out.select("request_id", "manifest_key", "status")
+
+
+# ------------------------------------------------------------------ documents
+
+def _document_files(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(prepare(spark), root, "document_files")
+
+
+def _handbooks(spark: SparkSession, root: str) -> DataFrame:
+    return manifests.parse_handbook_entries(read_table(prepare(spark), root, "handbook_entries"))
+
+
+def parse_filing_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Year, state, county, plan, commodity and filing date of each document path."""
+    return documents.parse_filing_paths(_document_files(spark, root)).select(
+        "path", "valid", *documents.FILING_KEY, "filing_date")
+
+
+def filter_catalog(spark: SparkSession, root: str, year: int = 2026) -> DataFrame:
+    """Valid filings of one reinsurance year, before choosing the latest."""
+    out = documents.filter_catalog(documents.parse_filing_paths(_document_files(spark, root)), year)
+    return out.select("path", *documents.FILING_KEY, "filing_date")
+
+
+def latest_filings(spark: SparkSession, root: str) -> DataFrame:
+    """The latest filing per year, state, county, plan and commodity."""
+    out = documents.latest_filings(documents.parse_filing_paths(_document_files(spark, root)))
+    return out.select(*documents.FILING_KEY, "filing_date", "path")
+
+
+def discovery_summary(spark: SparkSession, root: str, year: int | None = 2026) -> DataFrame:
+    """Files scanned, unparseable, outside the year, and distinct surviving keys."""
+    pdfs = documents.inventory_files(_document_files(spark, root))
+    return documents.discovery_summary(documents.parse_filing_paths(pdfs), year)
+
+
+def filings_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Surviving latest filings per reinsurance year."""
+    survivors = documents.latest_filings(documents.parse_filing_paths(_document_files(spark, root)))
+    return documents.filings_by_year(survivors)
+
+
+def derive_document_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Natural key and storage path of each filing and handbook."""
+    return documents.derive_document_paths(documents.parse_filing_paths(_document_files(spark, root)),
+                                           _handbooks(spark, root))
+
+
+def inventory_files(spark: SparkSession, root: str, extension: str = ".pdf") -> DataFrame:
+    """Document-tree files with the wanted extension: path, base name and size."""
+    return documents.inventory_files(_document_files(spark, root), extension)
+
+
+def read_handbook_manifests(spark: SparkSession, root: str) -> DataFrame:
+    """Handbook manifest entries as typed rows that keep each required field's JSON type."""
+    return _handbooks(spark, root)
+
+
+def validate_handbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Every handbook manifest error, one row per error, with its first failing check."""
+    _, errors = documents.validate_handbooks(_handbooks(spark, root), _document_files(spark, root))
+    return errors
+
+
+def flag_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Handbook entries repeating an earlier entry's short name and version."""
+    return documents.flag_duplicate_keys(_handbooks(spark, root)).select(
+        "entry_index", "document_short", "document_version", "first_index", "duplicate")
+
+
+def list_handbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Validated handbooks by short name, then version descending as text."""
+    valid, _ = documents.validate_handbooks(_handbooks(spark, root), _document_files(spark, root))
+    rows = documents.handbook_catalog_rows(valid)
+    ranked = global_rank(rows, [F.col("document_short").asc(), F.col("document_version").desc(),
+                                F.col("entry_index").asc()])
+    return ranked.select("rank", "document_short", "document_version", "document_full", "storage_path")
+
+
+# ----------------------------------------------------------- catalog ingests
+
+def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    """A fresh warehouse folder for this run under the session's shared folder."""
+    return Warehouse(spark, new_work_dir(spark, purpose))
+
+
+def ingest_filings(spark: SparkSession, root: str, year: int | None = None, dry_run: bool = False,
+                   contents: DataFrame | None = None, warehouse: Warehouse | None = None,
+                   now: dt.datetime = RUN_TIME) -> DataFrame:
+    """The latest special-provisions filing per year, state, county, plan and commodity.
+
+    Unless ``dry_run``, winners' bytes (from ``contents``: path, content) are
+    stored and the catalog upserted in ``warehouse`` (a fresh one by default).
+    """
+    wh = None if dry_run else (warehouse or _warehouse(spark, "filings"))
+    out = catalog.ingest_filings(_document_files(spark, root), wh, now, year=year, contents=contents,
+                                 dry_run=dry_run)
+    return out["catalog"].select(*documents.FILING_KEY, "filing_date", "storage_path", "file_size_bytes",
+                                 "source_filename")
+
+
+def lookup_documents(spark: SparkSession, root: str, reinsurance_year: int = 2026, state_code: str = "31",
+                     county_code: str = "109", commodity_code: str = "0081") -> DataFrame:
+    """Catalogued filings of a year by place or by commodity."""
+    rows = catalog.ingest_filings(_document_files(spark, root), None, RUN_TIME, dry_run=True)["catalog"]
+    out = documents.lookup_documents(rows, reinsurance_year, state_code, county_code, commodity_code)
+    return out.select(*documents.FILING_KEY, "filing_date", "storage_path", "by_place", "by_commodity")
+
+
+def ingest_handbooks(spark: SparkSession, root: str, document_short: str | None = None, dry_run: bool = False,
+                     contents: DataFrame | None = None, warehouse: Warehouse | None = None,
+                     now: dt.datetime = RUN_TIME) -> DataFrame:
+    """The handbook catalog, or no rows (and no writes) when any manifest entry fails validation."""
+    wh = None if dry_run else (warehouse or _warehouse(spark, "handbooks"))
+    out = catalog.ingest_handbooks(_handbooks(spark, root), _document_files(spark, root), wh, now,
+                                   document_short=document_short, contents=contents, dry_run=dry_run)
+    return out["catalog"].select("document_short", "document_full", "fcic_number", "document_version",
+                                 "reinsurance_year", "storage_path", "source_filename", "file_size_bytes",
+                                 "rma_source_url", "notes")
+
+
+# -------------------------------------------------------------- serving views
+
+def refresh_serving_views(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rebuild the filter-combination and county-coverage summaries of the loaded offers.
+
+    Each view is written as a new version, so readers see the old or the new one,
+    never a partial one. Returns the county coverage view as stored.
+    """
+    wh = warehouse or _warehouse(spark, "serving")
+    views.refresh_views(_offers(spark, root), wh)
+    return wh.read(views.COVERAGE_VIEW)
+
+
+# ------------------------------------------------------------------ archives
+
+def read_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Data lines of each registered-type member of the manifest's archives, with a row per missing archive."""
+    return archives.archive_lines(_manifest(spark, root), _lines(spark, root))

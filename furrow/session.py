@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,10 +51,18 @@ def build_session(master: str = "local[*]", app: str = "furrow", shuffle_partiti
 
 
 def shared_dir(spark: SparkSession, *, required: bool = True) -> str | None:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    On a cluster the setting must be present. A single-machine (``local``)
+    session without it gets a fresh scratch folder as its checkpoint folder,
+    since there every executor shares the local disk.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="furrow-"))
+        path = spark.sparkContext.getCheckpointDir()
     if path:
         return path.rstrip("/")
     if required:
