@@ -559,3 +559,10 @@ def refresh_serving_views(spark: SparkSession, root: str, warehouse: Warehouse |
 def read_archives(spark: SparkSession, root: str) -> DataFrame:
     """Data lines of each registered-type member of the manifest's archives, with a row per missing archive."""
     return archives.archive_lines(_manifest(spark, root), _lines(spark, root))
+
+
+def register_landed_files_at(spark: SparkSession, listed: DataFrame, manifest: DataFrame, landing_root: str,
+                             now: dt.datetime = RUN_TIME) -> DataFrame:
+    """The manifest after registering the files landed under ``landing_root`` (SHA-256, size, parsed reset)."""
+    landed = listings.read_landed_files(spark, landing_root)
+    return changes.register_files(landed, listed, manifest, now)

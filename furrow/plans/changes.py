@@ -129,3 +129,31 @@ def pending_loads(requests: DataFrame, manifest: DataFrame) -> DataFrame:
                .when(F.coalesce(F.col("_parsed"), F.lit(False)), F.lit("skipped"))
                .otherwise(F.lit("pending")))
     return j.select("request_id", "manifest_key", status.alias("status"), "requested_at")
+
+
+def register_files(landed: DataFrame, listed: DataFrame, manifest: DataFrame, now: dt.datetime) -> DataFrame:
+    """The manifest after recording landed files: SHA-256, real size and listing values.
+
+    ``landed`` has ``landing_path`` (``source/[year/]filename``), ``checksum`` and
+    ``file_size_bytes``. Each landed file matching a listed file replaces any
+    earlier entry of its key with parsed reset to false; other entries stay.
+    When a file is listed on several pages, the latest fetch supplies the remote values.
+    """
+    from furrow.sources.listings import landing_path, manifest_key
+    cand = listed.select(
+        manifest_key(F.col("source"), F.col("filename")).alias("manifest_key"), "filename", "source", "year",
+        landing_path(F.col("source"), F.col("year"), F.col("filename")).alias("landing_path"),
+        F.col("url").alias("remote_url"), "remote_date", "remote_size", "fetched_at", "page_id", "position")
+    w = Window.partitionBy("landing_path").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc(),
+                                                   F.col("position").desc())
+    cand = cand.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+    fresh = cand.join(landed, "landing_path", "inner").select(
+        "manifest_key", "filename", "source", "year",
+        F.concat(F.lit("data/"), F.col("landing_path")).alias("local_path"), "remote_url", "remote_date",
+        "remote_size", F.lit(now).cast("timestamp").alias("downloaded_at"), "file_size_bytes", "checksum",
+        F.lit(False).alias("parsed"), F.lit(None).cast("timestamp").alias("parsed_at"))
+    # a key may land under two years; the later landing path wins, as the later download would
+    wk = Window.partitionBy("manifest_key").orderBy(F.col("local_path").desc())
+    fresh = fresh.withColumn("_r", F.row_number().over(wk)).filter(F.col("_r") == 1).drop("_r")
+    from furrow.operators.merge import upsert
+    return upsert(manifest, fresh.select(*manifest.columns), ["manifest_key"])

@@ -84,3 +84,18 @@ def derive_file_locations(listed: DataFrame) -> DataFrame:
     return listed.select("page_id", "position", "url",
                          manifest_key(F.col("source"), F.col("filename")).alias("manifest_key"),
                          landing_path(F.col("source"), F.col("year"), F.col("filename")).alias("landing_path"))
+
+
+def read_landed_files(spark, root: str, glob: str = "*.zip") -> DataFrame:
+    """Landed files under ``root``: landing path relative to root, SHA-256 and real size.
+
+    The digest is computed by Spark over the ``binaryFile`` content, one file per
+    value (files must be under 2 GB).
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
+                 .option("pathGlobFilter", glob).load(root)
+    local_root = root.rstrip("/").removeprefix("file:") + "/"
+    rel = F.regexp_replace(F.url_decode(F.regexp_replace(F.col("path"), r"^file:", "")),
+                           "^" + r"\Q" + local_root + r"\E", "")
+    return files.select(rel.alias("landing_path"), F.sha2(F.col("content"), 256).alias("checksum"),
+                        F.length(F.col("content")).cast("bigint").alias("file_size_bytes"))

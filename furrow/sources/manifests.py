@@ -85,6 +85,8 @@ def read_file_manifests(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def manifest_document(entries: DataFrame, last_full_scan: Column | None = None, version: int = 1) -> DataFrame:
     """The inverse of :func:`manifest_entries`: one JSON text row holding every entry.
 
+    ``last_full_scan`` is an aggregate expression over the entries (ISO text).
+
     A manifest is a single document by design (the downloader rewrites it whole),
     so its entries meet in one row here.
     """
@@ -93,9 +95,10 @@ def manifest_document(entries: DataFrame, last_full_scan: Column | None = None,
             return F.date_format(F.col(col), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         return F.col(col)
     entry = F.struct(*[js_value(c, t).alias(js) for c, js, t in MANIFEST_ENTRY_FIELDS])
-    doc = entries.agg(F.map_from_entries(F.collect_list(F.struct("manifest_key", entry))).alias("files"))
     scan = last_full_scan if last_full_scan is not None else F.lit(None).cast("string")
-    return doc.select(F.to_json(F.struct(F.lit(version).alias("version"), scan.alias("lastFullScan"), "files"),
+    doc = entries.agg(F.map_from_entries(F.collect_list(F.struct("manifest_key", entry))).alias("files"),
+                      scan.alias("lastFullScan"))
+    return doc.select(F.to_json(F.struct(F.lit(version).alias("version"), "lastFullScan", "files"),
                                 {"ignoreNullFields": "false"}).alias("value"))
 
 
