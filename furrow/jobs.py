@@ -10,6 +10,7 @@ a page size have the defaults a routine run uses and can be overridden.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,10 +130,17 @@ def classify_files(spark: SparkSession, root: str) -> DataFrame:
     return loading.classify_files(_lines(spark, root))
 
 
-def load_record_files(spark: SparkSession, root: str) -> DataFrame:
-    """Per stand-alone file: rows processed, rejected and upserted by a full load."""
-    lines = _lines(spark, root)
-    return loading.file_load_counts(lines, staging.stage_record_lines(lines))
+def load_record_files(spark: SparkSession, root: str, warehouse: Warehouse | None = None,
+                      now: dt.datetime = RUN_TIME) -> DataFrame:
+    """Load every stand-alone record file into typed tables; per-file processed, rejected and upserted counts.
+
+    Tables, quarantine and counts go to ``warehouse`` (a fresh one by default).
+    """
+    wh = warehouse or _warehouse(spark, "load")
+    standalone = _lines(spark, root).filter(F.col("archive_name").isNull())
+    counts = loading.load_record_files(spark, standalone, wh, now, run_id=uuid.uuid4().hex)
+    return counts.select("file_name", "record_type", "target_table", "supported", "rows_processed",
+                         "rows_rejected", "rows_upserted")
 
 
 def load_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -152,10 +160,17 @@ def _outcomes(spark: SparkSession, root: str, members: DataFrame | None = None)
                                     read_table(spark, root, "file_manifest"), _lines(spark, root), members)
 
 
-def load_record_archives(spark: SparkSession, root: str) -> DataFrame:
-    """The outcome of each requested archive load, with types and counts."""
-    return _outcomes(spark, root).select("manifest_key", "status", "record_types", "rows_processed",
-                                         "rows_upserted", "rows_rejected")
+def load_record_archives(spark: SparkSession, root: str, warehouse: Warehouse | None = None,
+                         now: dt.datetime = RUN_TIME) -> DataFrame:
+    """Load the requested archives into typed tables, log them and mark successful ones parsed.
+
+    Returns each requested key's outcome, types and counts.
+    """
+    wh = warehouse or _warehouse(spark, "archives")
+    out = loading.load_archives(spark, read_table(prepare(spark), root, "load_requests"),
+                                _manifest(spark, root), _lines(spark, root), wh, now, run_id=uuid.uuid4().hex)
+    return out.select("manifest_key", "status", "record_types", "rows_processed", "rows_upserted",
+                      "rows_rejected")
 
 
 def outcome_summary(spark: SparkSession, root: str) -> DataFrame:

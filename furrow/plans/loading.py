@@ -12,6 +12,7 @@ rules, shared by every report here:
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -233,28 +234,67 @@ def classify_files(lines: DataFrame) -> DataFrame:
 
 
 def load_record_files(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, now: dt.datetime,
-                      run_id: str, *, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
+                      run_id: str, *, layouts: tuple[Layout, ...] = LAYOUTS, parallel_tables: int = 8) -> DataFrame:
     """Load lines into one typed table per record type, upserting into stored tables.
 
     The lines are staged once, partitioned by record type, so that each table's
-    plan reads only its own partition instead of rescanning every line. Rejected
-    rows go to the quarantine table with their reasons. Returns the per-file counts.
+    plan reads only its own partition instead of rescanning every line. Each
+    layout is typed once: the typed rows are written to a staging folder split by
+    validity, rejected rows go from there to the quarantine table with their
+    reasons, and valid rows are deduplicated (last per key in file and line
+    order) and merged into the stored table with NULL-equal keys, keeping each
+    key's first ``ingested_at``. Lookups load before core tables. Returns the
+    per-file counts.
     """
-    staged_path = f"{warehouse.root}/_staging/{run_id}"
-    (with_record_type(lines).filter(F.col("record_type").isin([lay.code for lay in layouts]))
-        .write.mode("overwrite").partitionBy("record_type").parquet(staged_path))
-    staged = spark.read.parquet(staged_path)
-    for lay in layouts:
-        part = staged.filter(F.col("record_type") == lay.code).drop("record_type")
-        typed = typed_records(part, lay, keep_lines=True)
+    from furrow.plans.staging import stage_record_lines
+
+    staged = stage_record_lines(lines)
+
+    def load_one(lay: Layout) -> None:
+        typed_path = f"{warehouse.root}/_typed/{run_id}/{lay.table}"
+        typed = typed_records(staged.filter(F.col("record_type") == lay.code).drop("record_type"), lay,
+                              keep_lines=True)
+        typed.write.partitionBy("valid").parquet(typed_path)
+        # the written schema (with a boolean partition column), also when a type has no lines
+        typed = spark.read.schema(typed.schema).parquet(typed_path)
         rejected = typed.filter(~F.col("valid")).select(
             "file_name", "archive_name", "line_number", F.lit(lay.table).alias("target_table"),
             "reasons", "line", F.lit(run_id).alias("run_id"))
-        rejected.write.mode("append").parquet(f"{warehouse.root}/quarantine/log")
+        # one folder per table: concurrent appends to one folder would share a commit area
+        warehouse.append(f"quarantine/{lay.table}", rejected)
         incoming = (dedup_last_wins(typed.filter(F.col("valid")), lay.key)
                     .select(*lay.output_columns, F.lit(now).cast("timestamp").alias("ingested_at")))
         stored = warehouse.read_or_none(lay.table)
         merged = incoming if stored is None else upsert_null_safe(stored, incoming, lay.key,
                                                                    keep_stored=("ingested_at",))
         warehouse.write(lay.table, merged)
-    return file_load_counts(lines)
+
+    # Tables of one phase are independent: their jobs run concurrently, so small
+    # lookup tables do not leave the cluster idle. Phase 1 (lookups) finishes first.
+    for phase in sorted({lay.phase for lay in layouts}):
+        batch = sorted((lay for lay in layouts if lay.phase == phase), key=lambda lay: lay.code)
+        with ThreadPoolExecutor(max_workers=max(1, min(len(batch), parallel_tables))) as pool:
+            for done in [pool.submit(load_one, lay) for lay in batch]:
+                done.result()
+    return file_load_counts(lines, staged)
+
+
+def load_archives(spark: SparkSession, requests: DataFrame, manifest: DataFrame, lines: DataFrame,
+                  warehouse: Warehouse, now: dt.datetime, run_id: str) -> DataFrame:
+    """Load requested archives: typed tables, one log row per loaded archive, manifest marks.
+
+    Unknown keys are errors, parsed entries are skipped, and an entry without
+    lines has failed. The members of the remaining archives are loaded (lookups
+    before core tables; one member's rejects do not stop the others), one audit
+    row per archive is appended, and only archives without a rejected line are
+    marked parsed in a new manifest version. Returns one outcome row per key.
+    """
+    members = member_load_counts(lines)
+    outcomes = archive_outcomes(requests, manifest, lines, members)
+    loaded = outcomes.filter(F.col("status").isin("success", "partial")).select(
+        F.col("filename").alias("archive_name")).distinct()
+    archive_lines = lines.join(loaded, "archive_name", "left_semi")
+    load_record_files(spark, archive_lines, warehouse, now, run_id)
+    append_ingestion_log(ingestion_log_rows(outcomes, members), warehouse, run_id, now, now)
+    warehouse.write("file_manifest", mark_parsed(manifest, outcomes, now))
+    return outcomes
