@@ -31,7 +31,7 @@ from furrow.sources import manifests
 from furrow.plans import views
 from furrow.sinks import catalog
 from furrow.sinks.warehouse import Warehouse
-from furrow.session import new_work_dir, prepare, read_table
+from furrow.session import new_work_dir, prepare, read_table, spread
 
 CLD = layout("A01040")
 YIELDS = layout("A01100")
@@ -40,7 +40,7 @@ RUN_TIME = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(prepare(spark), root, "adm_lines")
+    return spread(read_table(prepare(spark), root, "adm_lines"))
 
 
 def _staged(spark: SparkSession, root: str) -> DataFrame:

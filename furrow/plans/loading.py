@@ -12,6 +12,7 @@ rules, shared by every report here:
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,8 @@ from furrow.layouts import LAYOUTS, Layout, registry_rows
 from furrow.operators.dedup import dedup_last_wins
 from furrow.operators.merge import upsert_null_safe
 from furrow.operators.ordering import global_rank
-from furrow.operators.records import line_verdicts, typed_records, with_record_type
+from furrow.operators.records import key_text, line_verdicts, typed_records, with_record_type
+from furrow.session import shared_dir
 from furrow.sinks.warehouse import Warehouse
 
 
@@ -234,7 +236,8 @@ def classify_files(lines: DataFrame) -> DataFrame:
 
 
 def load_record_files(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, now: dt.datetime,
-                      run_id: str, *, layouts: tuple[Layout, ...] = LAYOUTS, parallel_tables: int = 8) -> DataFrame:
+                      run_id: str, *, layouts: tuple[Layout, ...] = LAYOUTS, parallel_tables: int = 8,
+                      staged: DataFrame | None = None) -> DataFrame:
     """Load lines into one typed table per record type, upserting into stored tables.
 
     The lines are staged once, partitioned by record type, so that each table's
@@ -248,7 +251,9 @@ def load_record_files(spark: SparkSession, lines: DataFrame, warehouse: Warehous
     """
     from furrow.plans.staging import stage_record_lines
 
-    staged = stage_record_lines(lines)
+    if staged is None:
+        staged = stage_record_lines(lines)
+    verdicts: dict[str, DataFrame] = {}
 
     def load_one(lay: Layout) -> None:
         typed_path = f"{warehouse.root}/_typed/{run_id}/{lay.table}"
@@ -257,6 +262,8 @@ def load_record_files(spark: SparkSession, lines: DataFrame, warehouse: Warehous
         typed.write.partitionBy("valid").parquet(typed_path)
         # the written schema (with a boolean partition column), also when a type has no lines
         typed = spark.read.schema(typed.schema).parquet(typed_path)
+        verdicts[lay.code] = typed.select("file_name", "archive_name", "line_number", "valid", key_text(
+            lay, {k: F.col(k) for k in lay.key}).alias("key_text"))
         rejected = typed.filter(~F.col("valid")).select(
             "file_name", "archive_name", "line_number", F.lit(lay.table).alias("target_table"),
             "reasons", "line", F.lit(run_id).alias("run_id"))
@@ -276,7 +283,14 @@ def load_record_files(spark: SparkSession, lines: DataFrame, warehouse: Warehous
         with ThreadPoolExecutor(max_workers=max(1, min(len(batch), parallel_tables))) as pool:
             for done in [pool.submit(load_one, lay) for lay in batch]:
                 done.result()
-    return file_load_counts(lines, staged)
+    # the counts come from the typed rows written above, not from typing the lines again
+    typed_all = reduce(DataFrame.unionByName, [verdicts[lay.code] for lay in layouts])
+    counts = _counts(typed_all.filter(F.col("archive_name").isNull()), ["file_name"])
+    files = _file_listing(lines.filter(F.col("archive_name").isNull()), ["file_name"])
+    return (files.join(counts, "file_name", "left")
+            .select("file_name", "record_type", "target_table",
+                    F.col("target_table").isNotNull().alias("supported"),
+                    _zero("rows_processed"), _zero("rows_rejected"), _zero("rows_upserted")))
 
 
 def load_archives(spark: SparkSession, requests: DataFrame, manifest: DataFrame, lines: DataFrame,
@@ -289,12 +303,18 @@ def load_archives(spark: SparkSession, requests: DataFrame, manifest: DataFrame,
     row per archive is appended, and only archives without a rejected line are
     marked parsed in a new manifest version. Returns one outcome row per key.
     """
-    members = member_load_counts(lines)
-    outcomes = archive_outcomes(requests, manifest, lines, members)
+    from furrow.plans.staging import stage_record_lines
+
+    staged = stage_record_lines(lines.filter(F.col("archive_name").isNotNull()))
+    shared_dir(spark)
+    # one row per member and per requested key: materialized once, so the table
+    # loads, the log and the manifest marks below do not each recount every member
+    members = member_load_counts(lines, staged).checkpoint()
+    outcomes = archive_outcomes(requests, manifest, lines, members).checkpoint()
     loaded = outcomes.filter(F.col("status").isin("success", "partial")).select(
         F.col("filename").alias("archive_name")).distinct()
-    archive_lines = lines.join(loaded, "archive_name", "left_semi")
-    load_record_files(spark, archive_lines, warehouse, now, run_id)
+    load_record_files(spark, lines.join(loaded, "archive_name", "left_semi"), warehouse, now, run_id,
+                      staged=staged.join(loaded, "archive_name", "left_semi"))
     append_ingestion_log(ingestion_log_rows(outcomes, members), warehouse, run_id, now, now)
     warehouse.write("file_manifest", mark_parsed(manifest, outcomes, now))
     return outcomes

@@ -78,3 +78,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One source table of a table folder (``<root>/<name>.parquet``)."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the session has cores over all cores.
+
+    A large source is read in many splits and is returned unchanged (no
+    shuffle). A small source stored as one row group would otherwise run every
+    step before the first shuffle in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
