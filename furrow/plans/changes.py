@@ -157,3 +157,22 @@ def register_files(landed: DataFrame, listed: DataFrame, manifest: DataFrame, no
     fresh = fresh.withColumn("_r", F.row_number().over(wk)).filter(F.col("_r") == 1).drop("_r")
     from furrow.operators.merge import upsert
     return upsert(manifest, fresh.select(*manifest.columns), ["manifest_key"])
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for tests of these queries.
+MANIFEST_SUMMARY_SQL = """
+SELECT source, count(*) AS files, count(*) FILTER (WHERE NOT parsed) AS unparsed
+FROM file_manifest GROUP BY source
+"""
+
+PENDING_LOADS_SQL = """
+SELECT r.request_id, r.manifest_key,
+       CASE WHEN m.manifest_key IS NULL THEN 'error' WHEN m.parsed THEN 'skipped' ELSE 'pending' END AS status
+FROM load_requests r LEFT JOIN file_manifest m ON r.manifest_key = m.manifest_key
+"""
+
+LIST_FILES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY downloaded_at DESC, manifest_key) AS INTEGER) AS rank,
+       manifest_key, filename, downloaded_at, parsed
+FROM file_manifest WHERE source = 'adm'
+"""

@@ -206,3 +206,48 @@ def lookup_documents(catalog: DataFrame, reinsurance_year: int, state_code: str
     out = catalog.withColumn("by_place", F.coalesce(by_place, F.lit(False))) \
                  .withColumn("by_commodity", F.coalesce(by_commodity, F.lit(False)))
     return out.filter(year & (F.col("by_place") | F.col("by_commodity")))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for tests of these queries.
+PARSED_FILINGS_SQL = r"""
+WITH p AS (
+  SELECT path, size_bytes, replace(path, '\', '/') AS n FROM document_files
+), d AS (
+  SELECT *, regexp_extract(n, '(?i)special_provisions/(\d{4})/(\d{8})/([^/]+)/([^/]+)/([^/]+\.pdf)$',
+                           ['y', 'd', 'p', 'c', 'f']) AS m FROM p
+), f AS (
+  SELECT *, regexp_extract(m.f, '(?i)^(\d+)_(\d+)_(\d+)_(\d+)_(\d{8})\.pdf$', ['s', 'k', 'p2', 'c2', 'd2']) AS g
+  FROM d
+), v AS (
+  SELECT *, coalesce(m.y <> '' AND g.s <> '' AND g.p2 = m.p AND g.c2 = m.c AND g.d2 = m.d
+                     AND try_strptime(m.d, '%Y%m%d') IS NOT NULL, false) AS valid FROM f
+)
+SELECT path, size_bytes, valid,
+       CASE WHEN valid THEN TRY_CAST(m.y AS SMALLINT) END AS reinsurance_year,
+       CASE WHEN valid THEN g.s END AS state_code, CASE WHEN valid THEN g.k END AS county_code,
+       CASE WHEN valid THEN g.p2 END AS insurance_plan_code, CASE WHEN valid THEN g.c2 END AS commodity_code,
+       CASE WHEN valid THEN CAST(try_strptime(m.d, '%Y%m%d') AS DATE) END AS filing_date
+FROM v
+"""
+
+PARSE_FILING_PATHS_SQL = f"""
+SELECT path, valid, reinsurance_year, state_code, county_code, insurance_plan_code, commodity_code, filing_date
+FROM ({PARSED_FILINGS_SQL})
+"""
+
+LATEST_FILINGS_SQL = f"""
+SELECT reinsurance_year, state_code, county_code, insurance_plan_code, commodity_code, filing_date, path
+FROM ({PARSED_FILINGS_SQL}) WHERE valid
+QUALIFY row_number() OVER (PARTITION BY reinsurance_year, state_code, county_code, insurance_plan_code,
+                                        commodity_code ORDER BY filing_date DESC, path) = 1
+"""
+
+FILINGS_BY_YEAR_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY reinsurance_year) AS INTEGER) AS rank, reinsurance_year, filings
+FROM (SELECT reinsurance_year, count(*) AS filings FROM ({LATEST_FILINGS_SQL}) GROUP BY reinsurance_year)
+"""
+
+INVENTORY_FILES_SQL = r"""
+SELECT path, regexp_extract(path, '([^/\\]*)$', 1) AS name, size_bytes
+FROM document_files WHERE lower(path) LIKE '%.pdf'
+"""
