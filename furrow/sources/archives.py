@@ -26,8 +26,14 @@ from furrow.functions.text import drop_trailing_cr, is_blank, record_type_of
 from furrow.layouts import LAYOUTS
 
 LINE_SCHEMA = "archive_name string, member_name string, member_index int, line_number bigint, line string"
+MEMBER_SCHEMA = "path string, archive_name string, member_name string, member_index int, error string"
 _BATCH_LINES = 8192
 
+_ARROW_MEMBERS = pa.schema([("path", pa.string()), ("archive_name", pa.string()), ("member_name", pa.string()),
+                            ("member_index", pa.int32()), ("error", pa.string())])
+_ARROW_LINES = pa.schema([("archive_name", pa.string()), ("member_name", pa.string()), ("member_index", pa.int32()),
+                          ("line_number", pa.int64()), ("line", pa.string())])
+
 
 def archive_lines(manifest: DataFrame, lines: DataFrame, source: str = "adm") -> DataFrame:
     """One row per data line of each registered-type member of the manifest's archives.
@@ -68,7 +74,7 @@ def _members_of(paths: Iterator) -> Iterator[pa.RecordBatch]:
                 names, idx = [None], [None]
             yield pa.RecordBatch.from_pydict({
                 "path": [archive_path] * len(names), "archive_name": [archive_name] * len(names),
-                "member_name": names, "member_index": idx, "error": [err] * len(names)})
+                "member_name": names, "member_index": idx, "error": [err] * len(names)}, schema=_ARROW_MEMBERS)
 
 
 def _open(path: str):
@@ -89,10 +95,10 @@ def _lines_of(members: Iterator) -> Iterator[pa.RecordBatch]:
                     out["line_number"].append(n)
                     out["line"].append(raw[:-1] if raw.endswith("\n") else raw)
                     if len(out["line"]) >= _BATCH_LINES:
-                        yield pa.RecordBatch.from_pydict(out)
+                        yield pa.RecordBatch.from_pydict(out, schema=_ARROW_LINES)
                         out = {k: [] for k in out}
             if out["line"]:
-                yield pa.RecordBatch.from_pydict(out)
+                yield pa.RecordBatch.from_pydict(out, schema=_ARROW_LINES)
 
 
 def read_zip_archives(spark: SparkSession, archives: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -103,8 +109,7 @@ def read_zip_archives(spark: SparkSession, archives: DataFrame) -> tuple[DataFra
     rules apply downstream; members of unregistered types are not inflated.
     """
     codes = [lay.code for lay in LAYOUTS]
-    members = archives.select("path", "archive_name").mapInArrow(
-        _members_of, "path string, archive_name string, member_name string, member_index int, error string")
+    members = archives.select("path", "archive_name").mapInArrow(_members_of, MEMBER_SCHEMA)
     errors = members.filter(F.col("error").isNotNull()).select("archive_name", "error")
     wanted = members.filter(F.col("error").isNull() & record_type_of(F.col("member_name")).isin(codes))
     # one task per member: members are the unit a ZIP can be read by
