@@ -159,7 +159,8 @@ def register_files(landed: DataFrame, listed: DataFrame, manifest: DataFrame, no
     return upsert(manifest, fresh.select(*manifest.columns), ["manifest_key"])
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) for tests of these queries.
+# SQL stating the expected result of these queries (DuckDB, tables registered as views under their names),
+# compared with the Spark queries in the tests.
 MANIFEST_SUMMARY_SQL = """
 SELECT source, count(*) AS files, count(*) FILTER (WHERE NOT parsed) AS unparsed
 FROM file_manifest GROUP BY source

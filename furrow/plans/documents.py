@@ -208,7 +208,8 @@ def lookup_documents(catalog: DataFrame, reinsurance_year: int, state_code: str
     return out.filter(year & (F.col("by_place") | F.col("by_commodity")))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) for tests of these queries.
+# SQL stating the expected result of these queries (DuckDB, tables registered as views under their names),
+# compared with the Spark queries in the tests.
 PARSED_FILINGS_SQL = r"""
 WITH p AS (
   SELECT path, size_bytes, replace(path, '\', '/') AS n FROM document_files

@@ -1,4 +1,4 @@
-"""Queries compared with their reference SQL run by DuckDB over the same Parquet tables."""
+"""Queries compared with SQL stating their expected result, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def _norm(v):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, data_dir, folder, name):
+def test_query_matches_expected_sql(spark, data_dir, folder, name):
     root = os.path.join(data_dir, folder)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
