@@ -39,6 +39,8 @@ def stage_record_lines(lines: DataFrame) -> DataFrame:
     if shared_dir(spark, required=False) is None:
         return data.persist(StorageLevel.MEMORY_AND_DISK)
     path = new_work_dir(spark, "record-lines")
-    # cluster rows of one type together so each partition folder gets few, large files
-    data.repartition("record_type").write.partitionBy("record_type").parquet(path)
+    # no shuffle before the write: every scan task writes its own slice of each
+    # type's folder, so the staged copy is split as evenly as the input (one record
+    # type may hold most lines; gathering a type into one task would serialize it)
+    data.write.partitionBy("record_type").parquet(path)
     return spark.read.parquet(path)
