@@ -318,3 +318,18 @@ def load_archives(spark: SparkSession, requests: DataFrame, manifest: DataFrame,
     append_ingestion_log(ingestion_log_rows(outcomes, members), warehouse, run_id, now, now)
     warehouse.write("file_manifest", mark_parsed(manifest, outcomes, now))
     return outcomes
+
+
+# SQL stating the expected result of classify_files (DuckDB, tables registered as views under their
+# names), compared with the Spark query in the tests. The registry comes from the layouts.
+CLASSIFY_FILES_SQL = """
+WITH registry(record_type, target_table, phase) AS (VALUES {rows}),
+files AS (SELECT DISTINCT archive_name, file_name FROM adm_lines),
+typed AS (
+  SELECT archive_name, file_name, nullif(regexp_extract(file_name, 'A[0-9]{{5}}'), '') AS record_type,
+         nullif(regexp_extract(file_name, 'A[0-9]{{5}}_([^_]*)', 1), '') AS record_name
+  FROM files)
+SELECT t.archive_name, t.file_name, t.record_type, t.record_name, r.target_table,
+       r.target_table IS NOT NULL AS supported, r.phase
+FROM typed t LEFT JOIN registry r ON t.record_type = r.record_type
+""".format(rows=", ".join(f"('{code}', '{table}', {phase})" for code, table, phase in registry_rows()))

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from furrow import jobs
-from furrow.plans import changes, documents
+from furrow.plans import changes, documents, loading
 
 CASES = {
     "manifest_summary": changes.MANIFEST_SUMMARY_SQL,
@@ -19,8 +19,9 @@ CASES = {
     "latest_filings": documents.LATEST_FILINGS_SQL,
     "filings_by_year": documents.FILINGS_BY_YEAR_SQL,
     "inventory_files": documents.INVENTORY_FILES_SQL,
+    "classify_files": loading.CLASSIFY_FILES_SQL,
 }
-TABLES = ("file_manifest", "load_requests", "document_files", "listing_pages", "handbook_entries")
+TABLES = ("file_manifest", "load_requests", "document_files", "listing_pages", "handbook_entries", "adm_lines")
 
 
 def _norm(v):
