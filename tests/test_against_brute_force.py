@@ -40,9 +40,9 @@ def _number(text, precision, scale):
     return v, True, True
 
 
-def brute_force_load(rows):
+def typed_lines(rows):
+    """(file_name, archive_name, line_number, valid, key, rate factor) of each A01040 data line."""
     lay = layout("A01040")
-    best = {}
     for file_name, archive, line_number, line in rows:
         m = TYPE.search(file_name)
         if not m or m.group(0) != "A01040" or line_number <= 1 or not line.strip(TRIM):
@@ -69,15 +69,31 @@ def brute_force_load(rows):
                 rec[f.name] = v
                 if (f.not_null and not has) or not fits:
                     ok = False
-        if not ok:
-            continue
-        key = tuple(rec[k] for k in lay.key)
+        yield file_name, archive, line_number, ok, tuple(rec[k] for k in lay.key), rec["rate_differential_factor"]
+
+
+def brute_force_load(rows):
+    best = {}
+    for file_name, _, line_number, ok, key, factor in typed_lines(rows):
         pos = (file_name, line_number)
-        if key not in best or pos > best[key][0]:
-            best[key] = (pos, rec["rate_differential_factor"])
+        if ok and (key not in best or pos > best[key][0]):
+            best[key] = (pos, factor)
     return {k: (p[0], p[1], v) for k, (p, v) in best.items()}
 
 
+def brute_force_file_counts(rows):
+    """Per stand-alone A01040 file: (processed, rejected, distinct valid keys)."""
+    counts = {}
+    for file_name, archive, _, ok, key, _ in typed_lines(rows):
+        if archive is not None:
+            continue
+        processed, rejected, keys = counts.get(file_name, (0, 0, set()))
+        if ok:
+            keys.add(key)
+        counts[file_name] = (processed + 1, rejected + (not ok), keys)
+    return {f: (p, r, len(k)) for f, (p, r, k) in counts.items()}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_last_wins_load_matches_brute_force(spark, data_dir, folder):
     path = os.path.join(data_dir, folder, "adm_lines.parquet")
@@ -89,3 +105,14 @@ def test_last_wins_load_matches_brute_force(spark, data_dir, folder):
            for r in got_df.collect()}
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_file_counts_match_brute_force(spark, data_dir, folder):
+    from furrow.plans.loading import file_load_counts
+    path = os.path.join(data_dir, folder, "adm_lines.parquet")
+    rows = pq.read_table(path, columns=["file_name", "archive_name", "line_number", "line"]).to_pylist()
+    want = brute_force_file_counts([(r["file_name"], r["archive_name"], r["line_number"], r["line"]) for r in rows])
+    got = {r["file_name"]: (r["rows_processed"], r["rows_rejected"], r["rows_upserted"])
+           for r in file_load_counts(spark.read.parquet(path)).collect() if r["record_type"] == "A01040"}
+    assert {f: c for f, c in got.items() if c[0] > 0} == want
