@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.text import (
+    EDGE_SPACE_CHARS,
     NUMERIC_PREFIX,
     blank_to_null,
     drop_trailing_cr,
@@ -92,40 +93,61 @@ def _w(f: Field) -> str:
     return f"_w{f.position}"
 
 
-def _has_prefix(f: Field) -> Column:
-    return F.coalesce(F.col(_p(f)) != F.lit(""), F.lit(False))
+# The typing layers are written as SQL expression text and applied with one
+# ``selectExpr`` per layer: a layout of 84 fields would otherwise cost thousands
+# of driver-to-JVM calls to assemble column objects, for the same expressions.
 
+def _sql_text(value: str) -> str:
+    """A SQL string literal; characters outside printable ASCII are written as \\uXXXX escapes."""
+    out = []
+    for ch in value:
+        if ch in "\\'":
+            out.append("\\" + ch)
+        elif " " <= ch <= "~":
+            out.append(ch)
+        else:
+            out.append(f"\\u{ord(ch):04x}")
+    return "'" + "".join(out) + "'"
 
-def _whole_year(f: Field) -> Column:
-    w = F.col(_w(f))
-    return w.isNotNull() & (w == F.floor(w)) & w.between(F.lit(SMALLINT_MIN), F.lit(SMALLINT_MAX))
 
+_EDGE = _sql_text(EDGE_SPACE_CHARS)
+_PREFIX = _sql_text(NUMERIC_PREFIX)
 
-def _value(lay: Layout, f: Field) -> Column:
+
+def _has_prefix_sql(f: Field) -> str:
+    return f"coalesce(`{_p(f)}` <> '', false)"
+
+
+def _whole_year_sql(f: Field) -> str:
+    w = f"`{_w(f)}`"
+    return f"({w} IS NOT NULL AND {w} = floor({w}) AND {w} BETWEEN {SMALLINT_MIN} AND {SMALLINT_MAX})"
+
+
+def _value_sql(lay: Layout, f: Field) -> str:
     if f.kind == "str":
         if f.name in lay.empty_string_keys:
-            return F.coalesce(F.col(_t(f)), F.lit(""))
-        return F.nullif(F.col(_t(f)), F.lit(""))
+            return f"coalesce(`{_t(f)}`, '')"
+        return f"nullif(`{_t(f)}`, '')"
     if f.kind == "short":
-        return F.when(_whole_year(f), F.col(_w(f)).cast("smallint"))
-    return F.col(_p(f)).try_cast(f"decimal({f.precision},{f.scale})")
+        return f"CASE WHEN {_whole_year_sql(f)} THEN CAST(`{_w(f)}` AS SMALLINT) END"
+    return f"try_cast(`{_p(f)}` AS DECIMAL({f.precision},{f.scale}))"
 
 
-def _reasons(lay: Layout, f: Field) -> list[Column]:
+def _reasons_sql(lay: Layout, f: Field) -> list[str]:
     """The reasons (NULL when fine) a field rejects its row, in rule order."""
-    out: list[Column] = []
+    out: list[str] = []
     if f.kind == "str":
-        t = F.col(_t(f))
+        t = f"`{_t(f)}`"
         if f.not_null and f.name not in lay.empty_string_keys:
-            out.append(F.when(t.isNull() | (t == F.lit("")), F.lit(f"not_null:{f.name}")))
-        out.append(F.when(F.length(t) > F.lit(f.length), F.lit(f"length:{f.name}")))
+            out.append(f"CASE WHEN {t} IS NULL OR {t} = '' THEN 'not_null:{f.name}' END")
+        out.append(f"CASE WHEN length({t}) > {f.length} THEN 'length:{f.name}' END")
         return out
     if f.not_null:
-        out.append(F.when(~_has_prefix(f), F.lit(f"not_null:{f.name}")))
+        out.append(f"CASE WHEN NOT {_has_prefix_sql(f)} THEN 'not_null:{f.name}' END")
     if f.kind == "short":
-        out.append(F.when(_has_prefix(f) & ~_whole_year(f), F.lit(f"year:{f.name}")))
+        out.append(f"CASE WHEN {_has_prefix_sql(f)} AND NOT {_whole_year_sql(f)} THEN 'year:{f.name}' END")
     else:
-        out.append(F.when(_has_prefix(f) & F.col(f.name).isNull(), F.lit(f"overflow:{f.name}")))
+        out.append(f"CASE WHEN {_has_prefix_sql(f)} AND `{f.name}` IS NULL THEN 'overflow:{f.name}' END")
     return out
 
 
@@ -137,14 +159,15 @@ def _typing_steps(base: DataFrame, lay: Layout, carry: list[str]) -> DataFrame:
     kept = lay.kept
     nums = [f for f in kept if f.numeric]
     years = [f for f in kept if f.kind == "short"]
-    step = base.select(*carry, *[strip_edges(raw_field(f)).alias(_t(f)) for f in kept])
-    step = step.select(*carry, *[_t(f) for f in kept if not f.numeric],
-                       *[F.regexp_extract(F.col(_t(f)), NUMERIC_PREFIX, 0).alias(_p(f)) for f in nums])
-    step = step.select("*", *[F.col(_p(f)).try_cast("decimal(38,18)").alias(_w(f)) for f in years])
-    step = step.select("*", *[_value(lay, f).alias(f.name) for f in kept])
-    reasons = F.array_compact(F.array(*[r for f in kept for r in _reasons(lay, f)]))
-    step = step.select(*carry, *[f.name for f in kept], reasons.alias("reasons"))
-    return step.withColumn("valid", F.size("reasons") == 0)
+    keep = [f"`{c}`" for c in carry]
+    step = base.selectExpr(*keep, *[f"btrim(get(fields, {f.position}), {_EDGE}) AS `{_t(f)}`" for f in kept])
+    step = step.selectExpr(*keep, *[f"`{_t(f)}`" for f in kept if not f.numeric],
+                           *[f"regexp_extract(`{_t(f)}`, {_PREFIX}, 0) AS `{_p(f)}`" for f in nums])
+    step = step.selectExpr("*", *[f"try_cast(`{_p(f)}` AS DECIMAL(38,18)) AS `{_w(f)}`" for f in years])
+    step = step.selectExpr("*", *[f"{_value_sql(lay, f)} AS `{f.name}`" for f in kept])
+    reasons = "array_compact(array(" + ", ".join(r for f in kept for r in _reasons_sql(lay, f)) + "))"
+    step = step.selectExpr(*keep, *[f"`{f.name}`" for f in kept], f"{reasons} AS reasons")
+    return step.selectExpr("*", "size(reasons) = 0 AS valid")
 
 
 def source_file_column() -> Column:
@@ -198,17 +221,22 @@ def dependents_text(lay: Layout, values: dict[str, Column]) -> Column:
     return F.to_json(F.struct(*[values[d].alias(d) for d in lay.dependents]), {"ignoreNullFields": "false"})
 
 
+def _json_of(names) -> str:
+    """SQL text: the JSON form of the named columns, NULLs kept, so equal values give equal text."""
+    fields = ", ".join(f"'{n}', `{n}`" for n in names)
+    return f"to_json(named_struct({fields}), map('ignoreNullFields', 'false'))"
+
+
 def layout_verdicts(lines: DataFrame, lay: Layout, *, with_dependents: bool = False) -> DataFrame:
     """Data lines of one record type reduced to their verdict and typed-key text."""
     base = with_fields(data_lines(lines, lay.code))
     typed = _typing_steps(base, lay, ["file_name", "archive_name", "line_number"])
-    values = {n: F.col(n) for n in lay.kept_names}
-    cols = [F.col("file_name"), F.col("archive_name"), F.col("line_number"), F.lit(lay.code).alias("record_type"),
-            F.lit(lay.table).alias("target_table"), F.lit(lay.phase).alias("phase"),
-            F.col("reasons"), F.col("valid"), key_text(lay, values).alias("key_text")]
+    cols = ["file_name", "archive_name", "line_number", f"'{lay.code}' AS record_type",
+            f"'{lay.table}' AS target_table", f"{lay.phase} AS phase", "reasons", "valid",
+            f"{_json_of(lay.key)} AS key_text"]
     if with_dependents:
-        cols.append(dependents_text(lay, values).alias("dependents_text"))
-    return typed.select(*cols)
+        cols.append(f"{_json_of(lay.dependents)} AS dependents_text")
+    return typed.selectExpr(*cols)
 
 
 def line_verdicts(lines: DataFrame, *, with_dependents: bool = False) -> DataFrame:
