@@ -40,19 +40,23 @@ def _number(text, precision, scale):
     return v, True, True
 
 
-def typed_lines(rows):
-    """(file_name, archive_name, line_number, valid, key, rate factor) of each A01040 data line."""
-    lay = layout("A01040")
+def typed_records_of(rows, code):
+    """(file_name, archive_name, line_number, valid, typed record) of each data line of one record type."""
+    lay = layout(code)
     for file_name, archive, line_number, line in rows:
         m = TYPE.search(file_name)
-        if not m or m.group(0) != "A01040" or line_number <= 1 or not line.strip(TRIM):
+        if not m or m.group(0) != code or line_number <= 1 or not line.strip(TRIM):
             continue
         fields = (line[:-1] if line.endswith("\r") else line).split("|")
         rec, ok = {}, True
         for f in lay.kept:
             raw = fields[f.position] if f.position < len(fields) else None
             text = raw.strip(TRIM) if raw is not None else None
-            if f.kind == "str":
+            if f.kind == "str" and f.name in lay.empty_string_keys:
+                rec[f.name] = text or ""
+                if text is not None and len(text) > f.length:
+                    ok = False
+            elif f.kind == "str":
                 rec[f.name] = text or None
                 if f.not_null and not text:
                     ok = False
@@ -69,9 +73,31 @@ def typed_lines(rows):
                 rec[f.name] = v
                 if (f.not_null and not has) or not fits:
                     ok = False
+        yield file_name, archive, line_number, ok, rec
+
+
+def typed_lines(rows):
+    """(file_name, archive_name, line_number, valid, key, rate factor) of each A01040 data line."""
+    lay = layout("A01040")
+    for file_name, archive, line_number, ok, rec in typed_records_of(rows, "A01040"):
         yield file_name, archive, line_number, ok, tuple(rec[k] for k in lay.key), rec["rate_differential_factor"]
 
 
+def brute_force_table(rows, code):
+    """The loaded table of one record type: last valid row per key, as output rows."""
+    lay = layout(code)
+    best = {}
+    for file_name, archive, line_number, ok, rec in typed_records_of(rows, code):
+        if not ok:
+            continue
+        key = tuple(rec[k] for k in lay.key)
+        pos = (file_name, line_number)
+        if key not in best or pos > best[key][0]:
+            out = dict(rec, source_file=archive if archive is not None else file_name)
+            best[key] = (pos, tuple(out[c] for c in lay.output_columns))
+    return sorted((v for _, v in best.values()), key=repr)
+
+
 def brute_force_load(rows):
     best = {}
     for file_name, _, line_number, ok, key, factor in typed_lines(rows):
@@ -116,3 +142,17 @@ def test_file_counts_match_brute_force(spark, data_dir, folder):
     got = {r["file_name"]: (r["rows_processed"], r["rows_rejected"], r["rows_upserted"])
            for r in file_load_counts(spark.read.parquet(path)).collect() if r["record_type"] == "A01040"}
     assert {f: c for f, c in got.items() if c[0] > 0} == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_every_loaded_table_matches_brute_force(spark, data_dir, folder):
+    from furrow.layouts import LAYOUTS
+    from furrow.plans.loading import loaded_table
+    path = os.path.join(data_dir, folder, "adm_lines.parquet")
+    rows = pq.read_table(path, columns=["file_name", "archive_name", "line_number", "line"]).to_pylist()
+    rows = [(r["file_name"], r["archive_name"], r["line_number"], r["line"]) for r in rows]
+    lines = spark.read.parquet(path)
+    for lay in LAYOUTS:
+        want = brute_force_table(rows, lay.code)
+        got = sorted((tuple(r) for r in loaded_table(lines, lay).select(*lay.output_columns).collect()), key=repr)
+        assert got == want, lay.code
