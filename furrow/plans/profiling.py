@@ -100,14 +100,16 @@ def rejected_rows_report(lines: DataFrame) -> DataFrame:
 def sample_errors(lines: DataFrame, n: int = 5) -> DataFrame:
     """The first n rejected lines by (file_name, line_number) and the count of the rest.
 
-    The head is a distributed top-n; the total is a one-row aggregate joined back
-    on a constant key (both sides have at most n and one rows).
+    The rejected lines are materialized once; the head is a distributed top-n and
+    the number of rejected lines is one count (a single number returned to the
+    driver), so no rows leave the executors.
     """
     r = rejected_reasons(lines, first_only=True)
+    # the rejected lines are few: materialize them once for both the count and the head
+    r = r.checkpoint() if r.sparkSession.sparkContext.getCheckpointDir() else r.persist()
     order = [F.col("file_name").asc(), F.col("line_number").asc(), F.col("archive_name").asc_nulls_first()]
+    total = r.count()
     head = top_n(r, order, n)
-    total = r.agg(F.count(F.lit(1)).cast("bigint").alias("_total")).withColumn("_one", F.lit(1))
-    shown = head.agg(F.count(F.lit(1)).cast("bigint").alias("_shown")).withColumn("_one", F.lit(1))
-    counts = total.join(shown, "_one").select("_one", (F.col("_total") - F.col("_shown")).alias("remaining"))
-    return (head.withColumn("_one", F.lit(1)).join(F.broadcast(counts), "_one")
-            .select(F.col("rank").cast("int"), "file_name", "line_number", "reason", "remaining"))
+    shown = min(total, n)
+    return head.select(F.col("rank").cast("int"), "file_name", "line_number", "reason",
+                       F.lit(total - shown).cast("bigint").alias("remaining"))

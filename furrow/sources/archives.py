@@ -112,7 +112,9 @@ def read_zip_archives(spark: SparkSession, archives: DataFrame) -> tuple[DataFra
     members = archives.select("path", "archive_name").mapInArrow(_members_of, MEMBER_SCHEMA)
     errors = members.filter(F.col("error").isNotNull()).select("archive_name", "error")
     wanted = members.filter(F.col("error").isNull() & record_type_of(F.col("member_name")).isin(codes))
-    # one task per member: members are the unit a ZIP can be read by
-    n = max(1, spark.sparkContext.defaultParallelism)
+    # Members are the unit a ZIP can be read by: spread them one per task. The
+    # member list is small (one row per member), so it is counted and kept once.
+    wanted = wanted.checkpoint() if spark.sparkContext.getCheckpointDir() else wanted.persist()
+    n = max(1, min(wanted.count(), 100_000))
     lines = wanted.repartition(n, "archive_name", "member_name").drop("error").mapInArrow(_lines_of, LINE_SCHEMA)
     return lines, errors
