@@ -178,12 +178,21 @@ def outcome_summary(spark: SparkSession, root: str) -> DataFrame:
     return loading.outcome_summary(_outcomes(spark, root))
 
 
-def append_ingestion_log(spark: SparkSession, root: str) -> DataFrame:
-    """The audit rows a run of the requested archive loads appends."""
-    members = _members(spark, root)
-    rows = loading.ingestion_log_rows(_outcomes(spark, root, members), members)
-    return rows.select("source", "filename", "record_type", "rows_processed", "rows_upserted", "status",
-                       "error_message")
+def append_ingestion_log(spark: SparkSession, root: str, warehouse: Warehouse | None = None,
+                         now: dt.datetime = RUN_TIME) -> DataFrame:
+    """Append one audit row per loaded archive of a run to the ingestion log; return the log.
+
+    The run is appended twice under one run id, as a replayed batch would be: the
+    log keeps one row per archive.
+    """
+    wh = warehouse or _warehouse(spark, "audit")
+    members = _members(spark, root).checkpoint()
+    rows = loading.ingestion_log_rows(_outcomes(spark, root, members), members).checkpoint()
+    run_id = uuid.uuid4().hex
+    for _ in range(2):
+        loading.append_ingestion_log(rows, wh, run_id, now, now)
+    return wh.read_appended("ingestion_log").select("source", "filename", "record_type", "rows_processed",
+                                                    "rows_upserted", "status", "error_message")
 
 
 def load_history(spark: SparkSession, root: str) -> DataFrame:

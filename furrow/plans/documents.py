@@ -208,6 +208,23 @@ def lookup_documents(catalog: DataFrame, reinsurance_year: int, state_code: str
     return out.filter(year & (F.col("by_place") | F.col("by_commodity")))
 
 
+def lookup_handbooks(catalog: DataFrame, reinsurance_year: int | None = None,
+                     fcic_number: str | None = None) -> DataFrame:
+    """Catalogued handbooks of one reinsurance year and/or one FCIC number (exact match)."""
+    out = catalog
+    if reinsurance_year is not None:
+        out = out.filter(F.col("reinsurance_year") == F.lit(reinsurance_year))
+    if fcic_number is not None:
+        out = out.filter(F.col("fcic_number") == F.lit(fcic_number))
+    return out
+
+
+def store_summary(outcomes: DataFrame) -> DataFrame:
+    """One row: documents attempted, stored and failed in a store run."""
+    return outcomes.agg(F.count(F.lit(1)).cast("bigint").alias("total"),
+                        F.count_if(F.col("status") == "stored").cast("bigint").alias("stored"),
+                        F.count_if(F.col("status") == "failed").cast("bigint").alias("failed"))
+
 # SQL stating the expected result of these queries (DuckDB, tables registered as views under their names),
 # compared with the Spark queries in the tests.
 PARSED_FILINGS_SQL = r"""

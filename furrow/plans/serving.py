@@ -124,6 +124,23 @@ OFFER_LABELS = (
 )
 
 
+# The remaining single-code lookups of an offer; with OFFER_LABELS they resolve all 14 code tables.
+MORE_OFFER_LABELS = (
+    ("commodity_types", (("commodity_type_code", "commodity_type_code"),), "commodity_type_name",
+     "commodity_type_name"),
+    ("intended_uses", (("intended_use_code", "intended_use_code"),), "intended_use_name", "intended_use_name"),
+    ("irrigation_practices", (("irrigation_practice_code", "irrigation_practice_code"),),
+     "irrigation_practice_name", "irrigation_practice_name"),
+    ("cropping_practices", (("cropping_practice_code", "cropping_practice_code"),), "cropping_practice_name",
+     "cropping_practice_name"),
+    ("organic_practices", (("organic_practice_code", "organic_practice_code"),), "organic_practice_name",
+     "organic_practice_name"),
+    ("intervals", (("interval_code", "interval_code"), (RY, RY)), "interval_name", "interval_name"),
+    ("sub_classes", (("sub_class_code", "sub_class_code"), (RY, RY)), "sub_class_name", "sub_class_name"),
+)
+ALL_OFFER_LABELS = OFFER_LABELS + MORE_OFFER_LABELS
+
+
 def label_offers(offers: DataFrame, lookups: dict[str, DataFrame], labels=OFFER_LABELS) -> DataFrame:
     """Resolve codes to names with left joins; offers with unknown codes keep NULL names.
 

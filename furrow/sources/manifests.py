@@ -138,3 +138,18 @@ def parse_handbook_entries(entries: DataFrame) -> DataFrame:
             cols.append(_json_text(F.col("_v"), name).alias(name))
     cols += [_is_string(F.col("_v"), n).alias(f"{n}_is_string") for n in HANDBOOK_REQUIRED]
     return base.select(*cols)
+
+
+def read_handbook_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """Entries of a handbook manifest file ``{"handbooks": [...]}`` as (entry_index, entry_json).
+
+    A missing file, malformed JSON or a missing ``handbooks`` array is an error:
+    an ingest must not proceed on a partial manifest. Each element keeps its
+    zero-based position and its JSON text, ready for :func:`parse_handbook_entries`.
+    """
+    doc = (spark.read.option("multiLine", "true").option("mode", "FAILFAST")
+           .schema("handbooks array<string>").json(path))
+    if doc.filter(F.col("handbooks").isNull()).limit(1).count() > 0:
+        raise ValueError(f"{path}: no 'handbooks' array")
+    return doc.select(F.posexplode("handbooks").alias("entry_index", "entry_json")) \
+              .select(F.col("entry_index").cast("bigint"), "entry_json")
