@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from furrow.layouts import layout
@@ -41,9 +42,11 @@ def test_restarted_stream_equals_batch_load(spark, small):
     base = new_work_dir(spark, "stream-test")
     wh = Warehouse(spark, f"{base}/warehouse")
     now = dt.datetime(2027, 1, 1)
-    wave = F.abs(F.xxhash64("file_name")) % 2
-    for w in (1, 0):   # the later names may land first; a restart follows each wave
-        lines.filter(wave == w).repartition(3, "file_name").write.mode("append").parquet(f"{base}/landing")
+    names = lines.select("file_name").distinct().withColumn("_half", F.ntile(2).over(Window.orderBy("file_name")))
+    tagged = lines.join(names, "file_name")
+    for half in (2, 1):   # the later names land first; a restart follows each wave
+        wave = tagged.filter(F.col("_half") == half).drop("_half")
+        wave.repartition(3, "file_name").write.mode("append").parquet(f"{base}/landing")
         incremental.load_incremental(spark, f"{base}/landing", wh, f"{base}/checkpoint", now=now,
                                      files_per_batch=2).awaitTermination()
     for code in ("A01040", "A00030", "A01090"):
