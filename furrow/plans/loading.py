@@ -284,13 +284,26 @@ def load_record_files(spark: SparkSession, lines: DataFrame, warehouse: Warehous
             for done in [pool.submit(load_one, lay) for lay in batch]:
                 done.result()
     # the counts come from the typed rows written above, not from typing the lines again
-    typed_all = reduce(DataFrame.unionByName, [verdicts[lay.code] for lay in layouts])
-    counts = _counts(typed_all.filter(F.col("archive_name").isNull()), ["file_name"])
-    files = _file_listing(lines.filter(F.col("archive_name").isNull()), ["file_name"])
-    return (files.join(counts, "file_name", "left")
-            .select("file_name", "record_type", "target_table",
-                    F.col("target_table").isNotNull().alias("supported"),
-                    _zero("rows_processed"), _zero("rows_rejected"), _zero("rows_upserted")))
+    return counts_from_verdicts(lines, [verdicts[lay.code] for lay in layouts])
+
+
+def counts_from_verdicts(lines: DataFrame, verdicts: list[DataFrame]) -> DataFrame:
+    """Per stand-alone file: type, target, support and counts, from already typed verdict rows.
+
+    ``verdicts`` have file_name, archive_name, line_number, valid and key_text.
+    """
+    standalone = lines.filter(F.col("archive_name").isNull())
+    files = _file_listing(standalone, ["file_name"])
+    if verdicts:
+        typed_all = reduce(DataFrame.unionByName, verdicts)
+        counts = _counts(typed_all.filter(F.col("archive_name").isNull()), ["file_name"])
+        files = files.join(counts, "file_name", "left")
+    else:
+        files = files.select("*", *[F.lit(None).cast("bigint").alias(c)
+                                    for c in ("rows_processed", "rows_rejected", "rows_upserted")])
+    return files.select("file_name", "record_type", "target_table",
+                        F.col("target_table").isNotNull().alias("supported"),
+                        _zero("rows_processed"), _zero("rows_rejected"), _zero("rows_upserted"))
 
 
 def load_archives(spark: SparkSession, requests: DataFrame, manifest: DataFrame, lines: DataFrame,
