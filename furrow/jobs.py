@@ -120,6 +120,11 @@ def rejected_rows_report(spark: SparkSession, root: str) -> DataFrame:
     return profiling.rejected_rows_report(_staged(spark, root))
 
 
+def rejected_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected lines per record file and reason, with the first rejected line of each."""
+    return profiling.rejected_by_file(_staged(spark, root))
+
+
 def sample_errors(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The first n rejected lines in (file, line) order and how many more there are."""
     return profiling.sample_errors(_staged(spark, root), n)

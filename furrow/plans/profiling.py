@@ -113,3 +113,11 @@ def sample_errors(lines: DataFrame, n: int = 5) -> DataFrame:
     shown = min(total, n)
     return head.select(F.col("rank").cast("int"), "file_name", "line_number", "reason",
                        F.lit(total - shown).cast("bigint").alias("remaining"))
+
+
+def rejected_by_file(lines: DataFrame) -> DataFrame:
+    """Rejected lines per record file (or archive member) and reason: which published files carry bad rows."""
+    r = rejected_reasons(lines)
+    return r.groupBy("archive_name", "file_name", "target_table", "reason").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.min("line_number").alias("first_line_number"))
