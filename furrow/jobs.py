@@ -15,22 +15,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.layouts import LAYOUTS, layout
+from furrow.layouts import layout
 from furrow.operators import records as rec
 from furrow.operators.dedup import dedup_last_wins as _dedup_last_wins
-from furrow.operators.ordering import global_rank, top_n
-from furrow.plans import loading
-from furrow.plans import profiling
-from furrow.plans import serving
-from furrow.plans import changes
-from furrow.plans import documents
-from furrow.plans import staging
-from furrow.sources import listings
-from furrow.sources import archives
-from furrow.sources import manifests
-from furrow.plans import views
+from furrow.operators.ordering import global_rank
+from furrow.plans import changes, documents, loading, profiling, serving, staging, views
 from furrow.sinks import catalog
 from furrow.sinks.warehouse import Warehouse
+from furrow.sources import archives, listings, manifests
 from furrow.session import new_work_dir, prepare, read_table, spread
 
 CLD = layout("A01040")

@@ -87,8 +87,9 @@ def scan_summary(diff: DataFrame, labels=SOURCE_LABELS) -> DataFrame:
         *[F.count_if(F.col("change") == c).cast("bigint").alias(c) for c in ("new", "updated", "unchanged")],
         F.count_if(F.col("remote_date").isNull()).cast("bigint").alias("errors"),
     )
+    sources = counts.select("source").unionByName(known.select("source")).distinct()
     # the feed table has four rows: a fixed size, safe to broadcast
-    j = counts.join(F.broadcast(known), "source", "full_outer")
+    j = sources.join(F.broadcast(known), "source", "left").join(counts, "source", "left")
     return j.select("source", F.coalesce(F.col("label"), F.col("source")).alias("label"),
                     *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c)
                       for c in ("new", "updated", "unchanged", "errors")])
