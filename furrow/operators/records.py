@@ -8,6 +8,8 @@ Each step is a projection, so a whole load is one scan followed by one shuffle
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -239,6 +241,17 @@ def layout_verdicts(lines: DataFrame, lay: Layout, *, with_dependents: bool = Fa
     return typed.selectExpr(*cols)
 
 
+def present_record_types(lines: DataFrame) -> set[str] | None:
+    """Record types whose partition folders feed ``lines`` (staged lines only), else None.
+
+    Read from the file listing Spark already holds for the scan; no data is read.
+    """
+    if "record_type" not in lines.columns:
+        return None
+    found = set(re.findall(r"record_type=(A\d{5})", "\n".join(lines.inputFiles())))
+    return found or None
+
+
 def line_verdicts(lines: DataFrame, *, with_dependents: bool = False) -> DataFrame:
     """Every data line of every registered type, typed by its own layout.
 
@@ -246,9 +259,12 @@ def line_verdicts(lines: DataFrame, *, with_dependents: bool = False) -> DataFra
     phase, reasons, valid, key_text (and dependents_text). The union keeps each
     layout's typing in its own small generated code; one expression holding all
     25 layouts would exceed the JVM's method size limit and run interpreted.
-    Each branch reads only files whose name carries its record type.
+    Each branch reads only files whose name carries its record type; on staged
+    lines, branches are built only for the record types that are present.
     """
-    parts = [layout_verdicts(lines, lay, with_dependents=with_dependents) for lay in LAYOUTS]
+    present = present_record_types(lines)
+    chosen = [lay for lay in LAYOUTS if present is None or lay.code in present]
+    parts = [layout_verdicts(lines, lay, with_dependents=with_dependents) for lay in chosen]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
