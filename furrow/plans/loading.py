@@ -22,7 +22,13 @@ from furrow.layouts import LAYOUTS, Layout, registry_rows
 from furrow.operators.dedup import dedup_last_wins
 from furrow.operators.merge import upsert_null_safe
 from furrow.operators.ordering import global_rank
-from furrow.operators.records import key_text, line_verdicts, typed_records, with_record_type
+from furrow.operators.records import (
+    key_text,
+    line_verdicts,
+    present_record_types,
+    typed_records,
+    with_record_type,
+)
 from furrow.session import shared_dir
 from furrow.sinks.warehouse import Warehouse
 
@@ -276,6 +282,9 @@ def load_record_files(spark: SparkSession, lines: DataFrame, warehouse: Warehous
                                                                    keep_stored=("ingested_at",))
         warehouse.write(lay.table, merged)
 
+    # A record type without lines has nothing to upsert: its table is left as it is.
+    present = present_record_types(staged)
+    layouts = tuple(lay for lay in layouts if present is None or lay.code in present)
     # Tables of one phase are independent: their jobs run concurrently, so small
     # lookup tables do not leave the cluster idle. Phase 1 (lookups) finishes first.
     for phase in sorted({lay.phase for lay in layouts}):
