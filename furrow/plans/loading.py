@@ -296,6 +296,24 @@ def load_record_files(spark: SparkSession, lines: DataFrame, warehouse: Warehous
     return counts_from_verdicts(lines, [verdicts[lay.code] for lay in layouts])
 
 
+def unit_counts_from_verdicts(lines: DataFrame, verdicts: list[DataFrame]) -> DataFrame:
+    """Per record file or archive member: type, target, phase, support and counts, from typed verdict rows.
+
+    One row per distinct (archive_name, file_name) of ``lines``; units without
+    typed lines (unregistered or header-only) have zero counts.
+    """
+    group = ["archive_name", "file_name"]
+    units = _file_listing(lines, group)
+    if verdicts:
+        units = units.join(_counts(reduce(DataFrame.unionByName, verdicts), group), group, "left")
+    else:
+        units = units.select("*", *[F.lit(None).cast("bigint").alias(c)
+                                    for c in ("rows_processed", "rows_rejected", "rows_upserted")])
+    return units.select("archive_name", "file_name", "record_type", "target_table", "phase",
+                        F.col("target_table").isNotNull().alias("supported"),
+                        _zero("rows_processed"), _zero("rows_rejected"), _zero("rows_upserted"))
+
+
 def counts_from_verdicts(lines: DataFrame, verdicts: list[DataFrame]) -> DataFrame:
     """Per stand-alone file: type, target, support and counts, from already typed verdict rows.
 

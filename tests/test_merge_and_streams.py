@@ -55,3 +55,19 @@ def test_restarted_stream_equals_batch_load(spark, small):
         streamed = wh.read(lay.table).select(*lay.output_columns)
         assert streamed.count() == batch.count()
         assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_archive_stream_log_equals_batch_counts(spark, small):
+    members = spark.read.parquet(f"{small}/adm_lines.parquet").filter(F.col("archive_name").isNotNull())
+    base = new_work_dir(spark, "archive-stream-test")
+    wh = Warehouse(spark, f"{base}/warehouse")
+    members.repartition(4, "archive_name").write.parquet(f"{base}/landing")
+    incremental.stream_archive_loads(spark, f"{base}/landing", wh, f"{base}/checkpoint",
+                                     now=dt.datetime(2027, 1, 1)).awaitTermination()
+    from furrow.plans.loading import member_load_counts
+    batch = member_load_counts(members).groupBy("archive_name").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("rows_processed", "rows_upserted", "rows_rejected")])
+    log = wh.read_appended("archive_log").select("archive_name", "rows_processed", "rows_upserted",
+                                                 "rows_rejected")
+    assert log.count() == members.select("archive_name").distinct().count()
+    assert log.exceptAll(batch).count() == 0 and batch.exceptAll(log).count() == 0
