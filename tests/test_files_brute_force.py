@@ -127,3 +127,39 @@ def test_archive_outcomes(spark, data_dir, folder):
                          sum(m[2] for m in ms), sum(m[3] for m in ms), rejected))
     got = [tuple(r) for r in jobs.load_record_archives(spark, root).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_scan_sources(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    pages, manifest = _tables(root, "listing_pages", "file_manifest")
+    entries = {(m["source"], m["filename"]): m for m in manifest}
+    latest = {}
+    for p in pages:
+        for pos, m in enumerate(ENTRY.finditer(p["html"])):
+            raw_time, size, href, raw_name = m.groups()
+            name = raw_name.strip(TRIM)
+            if name == ".." or href.endswith("/") or not name.lower().endswith(".zip"):
+                continue
+            rank = (p["fetched_at"], p["page_id"], pos)
+            key = (p["source"], p["year"], name)
+            if key not in latest or rank > latest[key][0]:
+                latest[key] = (rank, _time(raw_time), int(size))
+    want = []
+    for (source, year, name), (_, when, size) in latest.items():
+        e = entries.get((source, name))
+        if e is None:
+            change = "new"
+        elif when is None or when != _norm(e["remote_date"]) or size != e["remote_size"]:
+            change = "updated"
+        else:
+            change = "unchanged"
+        want.append((source, year, name, when, size, change))
+    got = [tuple(r) for r in jobs.scan_sources(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def _norm(v):
+    if v is not None and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return v
