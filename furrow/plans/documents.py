@@ -135,10 +135,15 @@ def _passes_fields() -> Column:
 
 
 def flag_duplicate_keys(handbooks: DataFrame) -> DataFrame:
-    """Entries with all required fields claim (short, version); later claimants are duplicates."""
+    """Entries with all required fields claim (short, version); later claimants are duplicates.
+
+    The first index per key is a partial aggregation joined back on the key, so a
+    key claimed by very many entries never gathers its entries in one task.
+    """
+    key = ["document_short", "document_version"]
     claim = handbooks.filter(_passes_fields())
-    w = Window.partitionBy("document_short", "document_version")
-    return (claim.withColumn("first_index", F.min("entry_index").over(w))
+    first = claim.groupBy(*key).agg(F.min("entry_index").alias("first_index"))
+    return (claim.join(first, key, "inner")
             .withColumn("duplicate", F.col("entry_index") > F.col("first_index")))
 
 
