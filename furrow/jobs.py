@@ -135,7 +135,7 @@ def load_record_files(spark: SparkSession, root: str, warehouse: Warehouse | Non
     """
     wh = warehouse or _warehouse(spark, "load")
     standalone = _lines(spark, root).filter(F.col("archive_name").isNull())
-    counts = loading.load_record_files(spark, standalone, wh, now, run_id=uuid.uuid4().hex)
+    counts = loading.load_record_files(spark, standalone, wh, now, run_id=uuid.uuid4().hex, log_files=True)
     return counts.select("file_name", "record_type", "target_table", "supported", "rows_processed",
                          "rows_rejected", "rows_upserted")
 

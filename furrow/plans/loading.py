@@ -243,7 +243,7 @@ def classify_files(lines: DataFrame) -> DataFrame:
 
 def load_record_files(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, now: dt.datetime,
                       run_id: str, *, layouts: tuple[Layout, ...] = LAYOUTS, parallel_tables: int = 8,
-                      staged: DataFrame | None = None) -> DataFrame:
+                      staged: DataFrame | None = None, log_files: bool = False) -> DataFrame:
     """Load lines into one typed table per record type, upserting into stored tables.
 
     The lines are staged once, partitioned by record type, so that each table's
@@ -252,8 +252,9 @@ def load_record_files(spark: SparkSession, lines: DataFrame, warehouse: Warehous
     validity, rejected rows go from there to the quarantine table with their
     reasons, and valid rows are deduplicated (last per key in file and line
     order) and merged into the stored table with NULL-equal keys, keeping each
-    key's first ``ingested_at``. Lookups load before core tables. Returns the
-    per-file counts.
+    key's first ``ingested_at``. Lookups load before core tables. With
+    ``log_files``, one audit row per loaded stand-alone file is appended to the
+    ingestion log. Returns the per-file counts.
     """
     from furrow.plans.staging import stage_record_lines
 
@@ -293,7 +294,21 @@ def load_record_files(spark: SparkSession, lines: DataFrame, warehouse: Warehous
             for done in [pool.submit(load_one, lay) for lay in batch]:
                 done.result()
     # the counts come from the typed rows written above, not from typing the lines again
-    return counts_from_verdicts(lines, [verdicts[lay.code] for lay in layouts])
+    counts = counts_from_verdicts(lines, [verdicts[lay.code] for lay in layouts])
+    if log_files:
+        append_ingestion_log(file_log_rows(counts), warehouse, run_id, now, now)
+    return counts
+
+
+def file_log_rows(counts: DataFrame) -> DataFrame:
+    """Audit rows of a record-file load: one per loaded (supported) file, 'success' or 'partial'."""
+    loaded = counts.filter(F.col("supported"))
+    status = F.when(F.col("rows_rejected") > 0, F.lit("partial")).otherwise(F.lit("success"))
+    return loaded.select(
+        F.col("file_name").alias("manifest_key"), F.lit("adm").alias("source"), F.col("file_name").alias("filename"),
+        F.col("record_type"), "rows_processed", "rows_upserted", status.alias("status"),
+        F.when(F.col("rows_rejected") > 0, F.format_string("%d rejected rows", F.col("rows_rejected")))
+         .alias("error_message"))
 
 
 def unit_counts_from_verdicts(lines: DataFrame, verdicts: list[DataFrame]) -> DataFrame:

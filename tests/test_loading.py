@@ -16,9 +16,12 @@ from furrow.sinks.warehouse import Warehouse
 def test_load_counts_and_idempotent_reload(spark, small):
     lines = spark.read.parquet(f"{small}/adm_lines.parquet").filter(F.col("archive_name").isNull())
     wh = Warehouse(spark, new_work_dir(spark, "load-test"))
-    first = loading.load_record_files(spark, lines, wh, dt.datetime(2027, 1, 1), "r1")
+    first = loading.load_record_files(spark, lines, wh, dt.datetime(2027, 1, 1), "r1", log_files=True)
     expected = loading.file_load_counts(lines, stage_record_lines(lines))
     assert first.exceptAll(expected).count() == 0 and expected.exceptAll(first).count() == 0
+    log = wh.read_appended("ingestion_log")
+    assert log.count() == first.filter("supported").count()
+    assert {r["status"] for r in log.collect()} <= {"success", "partial"}
     cld = layout("A01040")
     before = wh.read(cld.table)
     loading.load_record_files(spark, lines, wh, dt.datetime(2027, 2, 1), "r2")
