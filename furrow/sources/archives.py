@@ -78,8 +78,12 @@ def _members_of(paths: Iterator) -> Iterator[pa.RecordBatch]:
 
 
 def _open(path: str):
-    local = path.removeprefix("file:")
-    return open(local, "rb")
+    """A seekable binary file for a local path or a file-system URI (hdfs://, s3://, ...)."""
+    if "://" not in path:
+        return open(path.removeprefix("file:"), "rb")
+    from pyarrow import fs
+    filesystem, inner = fs.FileSystem.from_uri(path)
+    return filesystem.open_input_file(inner)
 
 
 def _lines_of(members: Iterator) -> Iterator[pa.RecordBatch]:
@@ -104,7 +108,8 @@ def _lines_of(members: Iterator) -> Iterator[pa.RecordBatch]:
 def read_zip_archives(spark: SparkSession, archives: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Expand ZIP files into raw member lines; return (lines, archive errors).
 
-    ``archives`` has ``path`` (readable by the executors) and ``archive_name``.
+    ``archives`` has ``path`` (a local path or a file-system URI that Arrow can
+    open on the executors) and ``archive_name``.
     Lines keep every physical line (header included) so that the usual record
     rules apply downstream; members of unregistered types are not inflated.
     """
