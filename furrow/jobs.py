@@ -409,9 +409,16 @@ def files_not_landed(spark: SparkSession, root: str) -> DataFrame:
     return out.select("page_id", "position", "source", "year", "filename")
 
 
-def scan_sources(spark: SparkSession, root: str) -> DataFrame:
-    """The latest listing entry per (source, year, file) classified against the manifest."""
+def scan_sources(spark: SparkSession, root: str, warehouse: Warehouse | None = None,
+                 now: dt.datetime = RUN_TIME) -> DataFrame:
+    """The latest listing entry per (source, year, file) classified against the manifest.
+
+    The scan's per-source summary (new, updated, unchanged, unreadable) is appended
+    to the ``scan_log`` of ``warehouse`` (a fresh one by default) with the scan time.
+    """
+    wh = warehouse or _warehouse(spark, "scans")
     out = changes.scan_sources(_listed(spark, root), _manifest(spark, root))
+    wh.append("scan_log", changes.scan_record(out, now))
     return out.select("source", "year", "filename", "remote_date", "remote_size", "change")
 
 
@@ -538,6 +545,9 @@ def ingest_filings(spark: SparkSession, root: str, year: int | None = None, dry_
     wh = None if dry_run else (warehouse or _warehouse(spark, "filings"))
     out = catalog.ingest_filings(_document_files(spark, root), wh, now, year=year, contents=contents,
                                  dry_run=dry_run)
+    if wh is not None:
+        # the run's counts: files scanned, unparseable, outside the year, surviving keys
+        wh.append("ingest_reports", out["summary"].withColumn("ingested_at", F.lit(now).cast("timestamp")))
     return out["catalog"].select(*documents.FILING_KEY, "filing_date", "storage_path", "file_size_bytes",
                                  "source_filename")
 
