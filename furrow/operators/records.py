@@ -219,10 +219,6 @@ def key_text(lay: Layout, values: dict[str, Column]) -> Column:
     return F.to_json(F.struct(*[values[k].alias(k) for k in lay.key]), {"ignoreNullFields": "false"})
 
 
-def dependents_text(lay: Layout, values: dict[str, Column]) -> Column:
-    return F.to_json(F.struct(*[values[d].alias(d) for d in lay.dependents]), {"ignoreNullFields": "false"})
-
-
 def _json_of(names) -> str:
     """SQL text: the JSON form of the named columns, NULLs kept, so equal values give equal text."""
     fields = ", ".join(f"'{n}', `{n}`" for n in names)
