@@ -23,7 +23,7 @@ from furrow.plans import changes, documents, loading, profiling, serving, stagin
 from furrow.sinks import catalog
 from furrow.sinks.warehouse import Warehouse
 from furrow.sources import archives, listings, manifests
-from furrow.session import new_work_dir, prepare, read_table, spread
+from furrow.session import new_work_dir, prepare, read_table, shared_dir, spread
 
 CLD = layout("A01040")
 YIELDS = layout("A01100")
@@ -212,6 +212,16 @@ def _loaded(spark: SparkSession, root: str, code: str, lines: DataFrame | None =
     return loading.loaded_table(_lines(spark, root) if lines is None else lines, layout(code))
 
 
+def _once(df: DataFrame) -> DataFrame:
+    """A loaded table that feeds several branches of one plan, materialized once.
+
+    The branches prune different columns, so Spark cannot share their scans;
+    without this the lines would be typed and deduplicated once per branch.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _offers(spark: SparkSession, root: str) -> DataFrame:
     return _loaded(spark, root, "A00030")
 
@@ -231,7 +241,7 @@ def coverage_differentials(spark: SparkSession, root: str, state_code: str = "31
 
 def current_coverage_factors(spark: SparkSession, root: str) -> DataFrame:
     """Each offer's coverage-level factors from its most recent release."""
-    return serving.current_coverage_factors(_factors(spark, root)).select(
+    return serving.current_coverage_factors(_once(_factors(spark, root))).select(
         "adm_insurance_offer_id", "coverage_level_percent", "coverage_type_code", "released_date",
         "rate_differential_factor")
 
@@ -284,8 +294,9 @@ def offer_unit_discounts(spark: SparkSession, root: str, state_code: str = "31")
                       "basic_unit_discount_factor")
 
 
-def _history(spark: SparkSession, root: str) -> DataFrame:
-    out = serving.offer_yield_history(_offers(spark, root), _loaded(spark, root, "A01115"))
+def _history(spark: SparkSession, root: str, trends: DataFrame | None = None) -> DataFrame:
+    trends = _loaded(spark, root, "A01115") if trends is None else trends
+    out = serving.offer_yield_history(_offers(spark, root), trends)
     return out.select("adm_insurance_offer_id", "reinsurance_year", "historical_yield_trend_id", "yield_year",
                       "yield_amount", "trended_yield_amount", "detrended_yield_amount")
 
@@ -295,8 +306,9 @@ def offer_yield_history(spark: SparkSession, root: str) -> DataFrame:
     return _history(spark, root)
 
 
-def _methodology(spark: SparkSession, root: str) -> DataFrame:
-    out = serving.yield_methodology(_loaded(spark, root, "A01115"), _loaded(spark, root, "A01120"))
+def _methodology(spark: SparkSession, root: str, trends: DataFrame | None = None) -> DataFrame:
+    trends = _loaded(spark, root, "A01115") if trends is None else trends
+    out = serving.yield_methodology(trends, _loaded(spark, root, "A01120"))
     return out.select("reinsurance_year", "historical_yield_trend_id", "yield_year", "area_data_source_id",
                       "area_basis_code", "area_source_code", "index_value_code", "yield_conversion_factor",
                       "rate_method_code")
@@ -307,8 +319,9 @@ def yield_methodology(spark: SparkSession, root: str) -> DataFrame:
     return _methodology(spark, root)
 
 
-def _area_counties(spark: SparkSession, root: str) -> DataFrame:
-    out = serving.production_area_counties(_loaded(spark, root, "A01115"), _loaded(spark, root, "A01125"))
+def _area_counties(spark: SparkSession, root: str, trends: DataFrame | None = None) -> DataFrame:
+    trends = _loaded(spark, root, "A01115") if trends is None else trends
+    out = serving.production_area_counties(trends, _loaded(spark, root, "A01125"))
     return out.select("reinsurance_year", "historical_yield_trend_id", "production_area_id", "state_code",
                       "county_code", "production_area_state_code", "production_area_county_code")
 
@@ -320,8 +333,9 @@ def production_area_counties(spark: SparkSession, root: str) -> DataFrame:
 
 def yield_series_with_areas(spark: SparkSession, root: str) -> DataFrame:
     """Offer yield history with methodology and the size of the production area."""
-    out = serving.yield_series_with_areas(_history(spark, root), _methodology(spark, root),
-                                          _area_counties(spark, root))
+    trends = _once(_loaded(spark, root, "A01115"))
+    out = serving.yield_series_with_areas(_history(spark, root, trends), _methodology(spark, root, trends),
+                                          _area_counties(spark, root, trends))
     return out.select("adm_insurance_offer_id", "yield_year", "yield_amount", "area_basis_code",
                       "rate_method_code", "area_counties")
 
