@@ -85,3 +85,44 @@ def test_offer_yield_history_and_area_counts(spark, loaded):
                   if o["historical_yield_trend_id"] is not None and o["reinsurance_year"] is not None)
     got = sorted(tuple(r) for r in jobs.offer_yield_history(spark, root).collect())
     assert got == want
+
+
+def test_yield_methodology_areas_and_series(spark, loaded):
+    root, rows = loaded
+    offers, trends = _table(rows, "A00030"), _table(rows, "A01115")
+    sources = {(s["reinsurance_year"], s["area_data_source_id"]): s for s in _table(rows, "A01120")}
+    areas = defaultdict(list)
+    for a in _table(rows, "A01125"):
+        areas[(a["reinsurance_year"], a["production_area_id"])].append(a)
+    method_cols = ("area_basis_code", "area_source_code", "index_value_code", "yield_conversion_factor",
+                   "rate_method_code")
+
+    def source_of(t):
+        if t["reinsurance_year"] is None or t["area_data_source_id"] is None:
+            return {}
+        return sources.get((t["reinsurance_year"], t["area_data_source_id"]), {})
+    want_method = sorted((t["reinsurance_year"], t["historical_yield_trend_id"], t["yield_year"],
+                          t["area_data_source_id"], *[source_of(t).get(c) for c in method_cols]) for t in trends)
+    got_method = sorted(tuple(r) for r in jobs.yield_methodology(spark, root).collect())
+    assert got_method == want_method
+
+    series = {(t["reinsurance_year"], t["historical_yield_trend_id"], t["production_area_id"]) for t in trends
+              if t["production_area_id"] is not None}
+    pairs = sorted((ry, hid, pid, a["state_code"], a["county_code"], a["production_area_state_code"],
+                    a["production_area_county_code"]) for ry, hid, pid in series for a in areas.get((ry, pid), []))
+    assert sorted(tuple(r) for r in jobs.production_area_counties(spark, root).collect()) == pairs
+
+    per_series = Counter((p[0], p[1]) for p in pairs)
+    by_trend = {(t["reinsurance_year"], t["historical_yield_trend_id"], t["yield_year"]): t for t in trends}
+    want = []
+    for o in offers:
+        for t in trends:
+            if (o["historical_yield_trend_id"] is not None and o["reinsurance_year"] is not None
+                    and t["historical_yield_trend_id"] == o["historical_yield_trend_id"]
+                    and t["reinsurance_year"] == o["reinsurance_year"]):
+                src = source_of(by_trend[(t["reinsurance_year"], t["historical_yield_trend_id"], t["yield_year"])])
+                want.append((o["adm_insurance_offer_id"], t["yield_year"], t["yield_amount"],
+                             src.get("area_basis_code"), src.get("rate_method_code"),
+                             per_series.get((t["reinsurance_year"], t["historical_yield_trend_id"]), 0)))
+    got = sorted((tuple(r) for r in jobs.yield_series_with_areas(spark, root).collect()), key=repr)
+    assert got == sorted(want, key=repr)
