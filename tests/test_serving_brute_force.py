@@ -126,3 +126,64 @@ def test_yield_methodology_areas_and_series(spark, loaded):
                              per_series.get((t["reinsurance_year"], t["historical_yield_trend_id"]), 0)))
     got = sorted((tuple(r) for r in jobs.yield_series_with_areas(spark, root).collect()), key=repr)
     assert got == sorted(want, key=repr)
+
+
+def test_remaining_serving_queries(spark, loaded):
+    root, rows = loaded
+    offers, cld = _table(rows, "A00030"), _table(rows, "A01040")
+    geo = ("commodity_year", "state_code", "county_code", "commodity_code", "insurance_plan_code")
+
+    sel = {tuple(o[g] for g in geo) for o in offers if o["state_code"] == "31"}
+    sel = {s for s in sel if all(v is not None for v in s)}
+    want = _s((*[r[g] for g in geo], r["adm_insurance_offer_id"], r["coverage_level_percent"],
+                   r["coverage_type_code"], r["released_date"], r["rate_differential_factor"],
+                   r["unit_residual_factor"]) for r in cld if tuple(r[g] for g in geo) in sel)
+    assert _s(tuple(r) for r in jobs.coverage_differentials(spark, root).collect()) == want
+
+    hist = defaultdict(list)
+    for r in cld:
+        hist[r["adm_insurance_offer_id"]].append(r["released_date"])
+    want = _s((k, len({d for d in v if d is not None}), min((d for d in v if d is not None), default=None),
+                   max((d for d in v if d is not None), default=None), len(v)) for k, v in hist.items())
+    assert _s(tuple(r) for r in jobs.offer_release_history(spark, root).collect()) == want
+
+    by_offer = {o["adm_insurance_offer_id"]: o for o in offers}
+    want = _s((r["adm_insurance_offer_id"], by_offer[r["adm_insurance_offer_id"]]["reinsurance_year"],
+                   by_offer[r["adm_insurance_offer_id"]]["state_code"],
+                   by_offer[r["adm_insurance_offer_id"]]["county_code"], r["coverage_level_percent"],
+                   r["coverage_type_code"], r["released_date"], r["rate_differential_factor"])
+                  for r in cld if r["adm_insurance_offer_id"] in by_offer)
+    assert _s(tuple(r) for r in jobs.offer_facts(spark, root).collect()) == want
+
+    discounts = _table(rows, "A01090")
+    want = _s((o["adm_insurance_offer_id"], o["reinsurance_year"], o["unit_discount_id"],
+                   d["coverage_level_percent"], d["area_low_quantity"], d["area_high_quantity"],
+                   d["optional_unit_discount_factor"], d["basic_unit_discount_factor"])
+                  for o in offers if o["state_code"] == "31" for d in discounts
+                  if o["unit_discount_id"] is not None and o["reinsurance_year"] is not None
+                  and d["unit_discount_id"] == o["unit_discount_id"] and d["reinsurance_year"] == o["reinsurance_year"])
+    assert _s(tuple(r) for r in jobs.offer_unit_discounts(spark, root).collect()) == want
+
+    cols = ("adm_insurance_offer_id", "reinsurance_year", "commodity_year", "commodity_code", "insurance_plan_code",
+            "state_code", "county_code", "type_code", "practice_code", "unit_discount_id", "historical_yield_trend_id")
+    want = _s(tuple(o[c] for c in cols) for o in offers
+                  if (o["commodity_year"], o["state_code"], o["county_code"], o["commodity_code"],
+                      o["insurance_plan_code"]) == (2026, "31", "109", "0081", "01"))
+    assert _s(tuple(r) for r in jobs.lookup_by_geography(spark, root).collect()) == want
+
+    dims = ("commodity_year", "state_code", "commodity_code", "insurance_plan_code", "type_code", "practice_code")
+    want = _s({tuple(o[d] for d in dims) for o in offers})
+    assert sorted((tuple(r) for r in jobs.offer_combinations(spark, root).collect()), key=repr) == want
+
+    yields = _table(rows, "A01100")
+    first = min(yields, key=lambda y: (y["adm_insurance_offer_id"] is None, y["adm_insurance_offer_id"] or "",
+                                       y["released_date"] is None, y["released_date"] or ""))
+    target = tuple(first[g] for g in geo)
+    ycols = ("adm_insurance_offer_id", "transitional_amount_code", "leaf_year", "released_date", *geo,
+             "transitional_amount")
+    want = _s(tuple(y[c] for c in ycols) for y in yields if tuple(y[g] for g in geo) == target)
+    assert _s(tuple(r) for r in jobs.lookup_yields_by_geography(spark, root).collect()) == want
+
+
+def _s(rows):
+    return sorted(rows, key=repr)
