@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 import re
+from collections import defaultdict
 from urllib.parse import quote
 
 import pyarrow.parquet as pq
@@ -163,3 +164,98 @@ def _norm(v):
     if v is not None and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v
+
+
+def _listed(pages):
+    out = []
+    for p in pages:
+        for pos, m in enumerate(ENTRY.finditer(p["html"])):
+            raw_time, size, href, raw_name = m.groups()
+            name = raw_name.strip(TRIM)
+            if name == ".." or href.endswith("/") or not name.lower().endswith(".zip"):
+                continue
+            out.append(dict(page_id=p["page_id"], position=pos, source=p["source"], year=p["year"], filename=name,
+                            remote_date=_time(raw_time), remote_size=int(size), raw_time=raw_time))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_work_lists_and_stale_entries(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    pages, manifest = _tables(root, "listing_pages", "file_manifest")
+    listed = _listed(pages)
+    entries = {(m["source"], m["filename"]): m for m in manifest}
+
+    def change(r):
+        e = entries.get((r["source"], r["filename"]))
+        if e is None:
+            return "new"
+        same = r["remote_date"] is not None and r["remote_date"] == _norm(e["remote_date"]) \
+            and r["remote_size"] == e["remote_size"]
+        return "unchanged" if same else "updated"
+    changed = [r for r in listed if change(r) in ("new", "updated")]
+    got = {(r["page_id"], r["position"]) for r in jobs.changed_files(spark, root).collect()}
+    assert got == {(r["page_id"], r["position"]) for r in changed}
+    got = {(r["page_id"], r["position"]) for r in jobs.files_not_landed(spark, root).collect()}
+    assert got == {(r["page_id"], r["position"]) for r in changed if (r["source"], r["filename"]) not in entries}
+    shown = {(r["source"], r["filename"]) for r in listed}
+    got = {r["manifest_key"] for r in jobs.stale_manifest_entries(spark, root).collect()}
+    assert got == {m["manifest_key"] for m in manifest if (m["source"], m["filename"]) not in shown}
+    times = {(r["page_id"], r["position"]): (r["raw_time"], r["remote_date"]) for r in listed}
+    got = {(r["page_id"], r["position"]): (r["raw_time"], r["remote_date"])
+           for r in jobs.normalize_listing_times(spark, root).collect()}
+    assert got == times
+    got = {(r["page_id"], r["position"]): (r["manifest_key"], r["landing_path"])
+           for r in jobs.derive_file_locations(spark, root).collect()}
+    assert got == {(r["page_id"], r["position"]): (
+        f"{r['source']}/{r['filename']}",
+        f"{r['source']}/{r['filename']}" if r["year"] is None else f"{r['source']}/{r['year']}/{r['filename']}")
+        for r in listed}
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_load_summary_history_and_marks(spark, data_dir, folder):
+    from furrow.layouts import LAYOUTS
+    root = os.path.join(data_dir, folder)
+    requests, manifest, lines = _tables(root, "load_requests", "file_manifest", "adm_lines")
+    rows = [(r["file_name"], r["archive_name"], r["line_number"], r["line"]) for r in lines if r["archive_name"]]
+    units = {(r[1], r[0]) for r in rows}
+    members = {}
+    for lay in LAYOUTS:
+        for archive, file_name in units:
+            m = re.search(r"A\d{5}", file_name)
+            if m and m.group(0) == lay.code:
+                members[(archive, file_name)] = [lay.code, 0, 0, set()]
+        for file_name, archive, _, ok, rec in typed_records_of(rows, lay.code):
+            c = members[(archive, file_name)]
+            c[1] += 1
+            c[2] += not ok
+            if ok:
+                c[3].add(tuple(rec[k] for k in lay.key))
+    want = [(a, f, "member", c[0], c[1], len(c[3]), c[2]) for (a, f), c in members.items()]
+    per_archive = defaultdict(lambda: [0, 0, 0])
+    for (a, _), c in members.items():
+        per_archive[a][0] += c[1]
+        per_archive[a][1] += len(c[3])
+        per_archive[a][2] += c[2]
+    want += [(a, None, "archive", None, p, u, r) for a, (p, u, r) in per_archive.items()]
+    got = [tuple(r) for r in jobs.load_summary(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+    outcomes = {r["manifest_key"]: r for r in jobs.load_record_archives(spark, root).collect()}
+    marked = {r["manifest_key"]: (r["parsed"], r["parsed_at"]) for r in jobs.mark_parsed(spark, root).collect()}
+    for m in manifest:
+        if outcomes.get(m["manifest_key"], {"status": None})["status"] == "success":
+            assert marked[m["manifest_key"]][0] is True
+        else:
+            assert marked[m["manifest_key"]] == (m["parsed"], _norm(m["parsed_at"]))
+    first_request = {}
+    for r in requests:
+        first_request[r["manifest_key"]] = min(first_request.get(r["manifest_key"], r["requested_at"]),
+                                               r["requested_at"])
+    loaded = [(entry_key, r) for entry_key, r in outcomes.items() if r["status"] in ("success", "partial")]
+    names = {m["manifest_key"]: m["filename"] for m in manifest}
+    order = sorted(loaded, key=lambda kr: (-first_request[kr[0]].timestamp(), names[kr[0]]))
+    got = [(r["rank"], r["filename"], r["status"]) for r in
+           sorted(jobs.load_history(spark, root).collect(), key=lambda r: r["rank"])]
+    assert got == [(i + 1, names[k], r["status"]) for i, (k, r) in enumerate(order)]
