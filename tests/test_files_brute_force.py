@@ -259,3 +259,58 @@ def test_load_summary_history_and_marks(spark, data_dir, folder):
     got = [(r["rank"], r["filename"], r["status"]) for r in
            sorted(jobs.load_history(spark, root).collect(), key=lambda r: r["rank"])]
     assert got == [(i + 1, names[k], r["status"]) for i, (k, r) in enumerate(order)]
+
+
+DIR = re.compile(r"special_provisions/(\d{4})/(\d{8})/([^/]+)/([^/]+)/([^/]+\.pdf)$", re.IGNORECASE | re.ASCII)
+NAME = re.compile(r"^(\d+)_(\d+)_(\d+)_(\d+)_(\d{8})\.pdf$", re.IGNORECASE | re.ASCII)
+
+
+def _parse(path):
+    d = DIR.search(path.replace("\\", "/"))
+    if not d:
+        return None
+    f = NAME.match(d.group(5))
+    if not f or f.group(3) != d.group(3) or f.group(4) != d.group(4) or f.group(5) != d.group(2):
+        return None
+    try:
+        date = dt.datetime.strptime(d.group(2), "%Y%m%d").date()
+    except ValueError:
+        return None
+    return (int(d.group(1)), f.group(1), f.group(2), f.group(3), f.group(4), date)
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_document_queries(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    files, entries = _tables(root, "document_files", "handbook_entries")
+    parsed = {f["path"]: _parse(f["path"]) for f in files}
+    want = sorted((p, *v) for p, v in parsed.items() if v and v[0] == 2026)
+    assert sorted(tuple(r) for r in jobs.filter_catalog(spark, root).collect()) == want
+    pdfs = [f["path"] for f in files if f["path"].lower().endswith(".pdf")]
+    ok = [parsed[p] for p in pdfs if parsed[p]]
+    want = (len(pdfs), len(pdfs) - len(ok), sum(v[0] != 2026 for v in ok), len({v[:5] for v in ok if v[0] == 2026}))
+    assert tuple(jobs.discovery_summary(spark, root).first()) == want
+
+    docs = [json.loads(e["entry_json"]) for e in sorted(entries, key=lambda e: e["entry_index"])]
+    complete = {e["entry_index"]: d for e, d in zip(sorted(entries, key=lambda e: e["entry_index"]), docs)
+                if all(_required_ok(d, n) for n in ("filename", "document_short", "document_full",
+                                                     "document_version"))}
+    want = [("filing", p, "|".join(str(x) for x in v[:5]), f"{v[0]}/{v[1]}_{v[2]}_{v[3]}_{v[4]}.pdf",
+             re.split(r"[/\\]", p)[-1]) for p, v in parsed.items() if v]
+    want += [("handbook", str(i), f"{d['document_short']}|{d['document_version']}",
+              f"{d['document_short'].lower()}/{d['document_version']}/{d['filename']}", d["filename"])
+             for i, d in complete.items()]
+    got = [tuple(r) for r in jobs.derive_document_paths(spark, root).collect()]
+    assert sorted(got) == sorted(want)
+
+    got = {r["entry_index"]: r for r in jobs.read_handbook_manifests(spark, root).collect()}
+    for e, d in zip(sorted(entries, key=lambda e: e["entry_index"]), docs):
+        r = got[e["entry_index"]]
+        for n in ("filename", "document_short", "document_full", "document_version"):
+            assert r[f"{n}_is_string"] == isinstance(d.get(n), str)
+            v = d.get(n)
+            assert r[n] == (None if v is None else v if isinstance(v, str) else json.dumps(v))
+        ry = d.get("reinsurance_year")
+        whole = isinstance(ry, (int, float)) and not isinstance(ry, bool) and float(ry).is_integer() \
+            and -32768 <= ry <= 32767
+        assert r["reinsurance_year"] == (int(ry) if whole else None)
