@@ -77,3 +77,29 @@ def test_upserts(spark, rows, code, null_safe, query):
     want = sorted((tuple(r[c] for c in df.columns) for r in _merge(target, incoming, lay.key, null_safe)), key=repr)
     got = sorted((tuple(r) for r in df.collect()), key=repr)
     assert got == want
+
+
+def test_approx_key_profile_accuracy(spark, rows):
+    root, lines = rows
+    got = {r["target_table"]: r for r in jobs.approx_key_profile(spark, root).collect()}
+    for lay in LAYOUTS:
+        per_key = defaultdict(int)
+        for _, _, _, ok, rec in typed_records_of(lines, lay.code):
+            if ok:
+                per_key[tuple(rec[k] for k in lay.key)] += 1
+        if not per_key:
+            assert lay.table not in got
+            continue
+        r = got[lay.table]
+        total = sum(per_key.values())
+        assert r["rows"] == total
+        assert abs(r["approx_distinct_keys"] - len(per_key)) <= 0.05 * len(per_key)
+        assert abs(r["approx_top_key_share"] - max(per_key.values()) / total) <= 0.01
+
+
+def test_outcome_summary(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    statuses = [r["status"] for r in jobs.load_record_archives(spark, root).collect()]
+    got = jobs.outcome_summary(spark, root).first().asDict()
+    assert got == {"total": len(statuses), **{s: statuses.count(s)
+                                             for s in ("success", "partial", "skipped", "failed", "error")}}
