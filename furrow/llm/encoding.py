@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import gc
+import os
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import chain
 
 import numpy as np
 
 # Distinct chunks that a task remembers; beyond it the memory starts afresh.
-MOST_CHUNKS = 400_000
+MOST_CHUNKS = 300_000
 # Words sent to the library in one line.
 WORDS_A_LINE = 500
 
@@ -44,13 +44,14 @@ class _Numbers(dict):
 class ChunkEncoder:
     """Encodes texts chunk by chunk.
 
-    ``encode`` gives the ids of each chunk in a list. A chunk is what stands between two single
+    ``encode`` gives the ids of each chunk as little-endian unsigned 32-bit integers. A chunk is what stands between two single
     spaces, together with the space before it (the first chunk of a text has none). With
     ``whole`` given, texts in which a chunk boundary might fall inside a run of white space are
     encoded by it in one piece, for tokenizers that keep such runs together.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], whole: Callable[[list[str]], list] | None = None) -> None:
+    def __init__(self, encode: Callable[[list[str]], list[bytes]],
+                 whole: Callable[[list[str]], list[bytes]] | None = None) -> None:
         self._encode, self._whole = encode, whole
         self._reset()
 
@@ -63,13 +64,14 @@ class ChunkEncoder:
         fresh, self._numbers.fresh = self._numbers.fresh, []
         if not fresh:
             return
-        found = self._encode([c[0] if isinstance(c, tuple) else " " + c for c in fresh])
-        counts = np.fromiter(map(len, found), np.int64, len(found))
+        found = self._encode([c[0] if type(c) is tuple else " " + c for c in fresh])
+        counts = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        unsure = np.zeros(len(fresh), bool)
+        unsure[[i for i, c in enumerate(fresh) if not c or c[0][:1].isspace() and type(c) is str]] = True
         self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(counts) - counts])
         self._counts = np.concatenate([self._counts, counts])
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum()))])
-        self._unsure = np.concatenate([self._unsure, np.fromiter(
-            (not isinstance(c, tuple) and (not c or c[0].isspace()) for c in fresh), bool, len(fresh))])
+        self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(found), "<u4")])
+        self._unsure = np.concatenate([self._unsure, unsure])
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
@@ -94,7 +96,7 @@ class ChunkEncoder:
         if self._whole and texts:
             unsure = np.flatnonzero(np.logical_or.reduceat(self._unsure[chunks], ends - sizes))
             for i, ids in zip(unsure, self._whole([texts[i] for i in unsure]) if len(unsure) else [], strict=True):
-                out[i] = np.array(ids, np.uint32)
+                out[i] = np.frombuffer(ids, "<u4")
         return out
 
 
@@ -105,6 +107,7 @@ def library_encoder(tokenizer_json: str) -> ChunkEncoder:
     a tail, each only once: such a vocabulary never merges the two. The words are sent in long lines;
     in their ids, each token that begins with a space begins a word.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
@@ -114,24 +117,23 @@ def library_encoder(tokenizer_json: str) -> ChunkEncoder:
     begins[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
     split = re.compile("( [A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)((?:[.,;:!?\n].*)?)", re.DOTALL).fullmatch
 
-    def plain(texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def plain(texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def words(texts: list[str]) -> list[list[int]]:
-        lines = plain(["".join(texts[i:i + WORDS_A_LINE]) for i in range(0, len(texts), WORDS_A_LINE)])
-        ids = [i for line in lines for i in line]
-        cuts = [*np.flatnonzero(begins[ids]).tolist(), len(ids)] if ids else [0]
+    def words(texts: list[str]) -> list[bytes]:
+        ids = b"".join(plain(["".join(texts[i:i + WORDS_A_LINE]) for i in range(0, len(texts), WORDS_A_LINE)]))
+        cuts = [*(4 * np.flatnonzero(begins[np.frombuffer(ids, "<u4")])).tolist(), len(ids)]
         return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    known: dict[str, list[int]] = {"": []}
+    known: dict[str, bytes] = {"": b""}
 
-    def encode(texts: list[str]) -> list[list[int]]:
+    def encode(texts: list[str]) -> list[bytes]:
         if len(known) > MOST_CHUNKS:
             known.clear()
-            known[""] = []
+            known[""] = b""
         parts = [m.groups() if (m := split(t)) else ("", t) for t in texts]
         for place, send in ((0, words), (1, plain)):
-            new = list({p[place]: None for p in parts if p[place] not in known})
+            new = [p for p in dict.fromkeys([p[place] for p in parts]) if p not in known]
             known.update(zip(new, send(new), strict=True))
         return [known[head] + known[tail] for head, tail in parts]
 

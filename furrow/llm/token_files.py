@@ -25,6 +25,8 @@ from furrow.llm.encoding import library_encoder
 SELECTORS = [(240, 0), (60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12),
              (4, 15), (3, 20), (2, 30), (1, 60)]
 ESCAPE = 15
+# Bytes of text whose documents share a block. A longer document has a block of its own.
+BLOCK_BYTES = 1 << 20
 BLOCK_SCHEMA = "shard int, block int, first long, doc_ids array<long>, counts array<long>, words binary"
 
 
@@ -44,8 +46,9 @@ def pack(ids: np.ndarray) -> np.ndarray:
             choice[narrow[:len(narrow) - count + 1][narrow[count - 1:] - narrow[:len(narrow) - count + 1] == count - 1]] = selector
     reach = np.array([c for c, _ in SELECTORS] + [1])[choice].tolist()
     starts, at = [], 0
+    add = starts.append
     while at < n:
-        starts.append(at)
+        add(at)
         at += reach[at]
     starts = np.array(starts, np.int64)
     chosen = choice[starts]
@@ -99,7 +102,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
         encode, shard, first = library_encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         schema = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("first", pa.int64()),
                             ("doc_ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())), ("words", pa.binary())])
-        for block, batch in enumerate(text_slices(batches)):
+        for block, batch in enumerate(text_slices(batches, most=BLOCK_BYTES)):
             ids = [np.append(x, np.uint32(end_id)) for x in encode(texts_of(batch))]
             counts = [len(x) for x in ids]
             yield pa.record_batch([[shard], [block], [first], [batch.column("doc_id").to_pylist()], [counts],

@@ -13,7 +13,6 @@ import json
 import unicodedata
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +70,7 @@ class WordPieces:
         for token, i in [*self.ids.items(), *special.items()]:
             self.tokens[i] = token
         self._letters = byte_letters()
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, bytes] = {}
 
     def _joins(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The rank of the merge of each pair, or NEVER."""
@@ -155,8 +154,8 @@ class WordPieces:
     def _spelt(self, word: str) -> str:
         return word if word.isascii() and word.isprintable() else "".join(map(self._letters.__getitem__, word.encode()))
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The ids of short texts that begin and end at white space."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of short texts that begin and end at white space, as little-endian 32-bit integers."""
         cut = []
         for text in texts:
             if text.isascii() and not any(map(text.__contains__, self.special)):
@@ -169,9 +168,9 @@ class WordPieces:
             self._known = {}
         known = self._known
         new = list({w: None for parts in cut for p in parts[::2] for w in p if w not in known})
-        known.update(zip(new, self.encode_words(new), strict=True))
-        return [[t for i, p in enumerate(parts) for t in ([self.special[p]] if i % 2 else chain.from_iterable(map(known.__getitem__, p)))]
-                for parts in cut]
+        known.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in self.encode_words(new)), strict=True))
+        return [b"".join(self.special[p].to_bytes(4, "little") if i % 2 else b"".join(map(known.__getitem__, p))
+                         for i, p in enumerate(parts)) for parts in cut]
 
 
 def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
