@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from furrow.session import new_work_dir
 
 # Bytes of text that a task handles at a time. A longer text is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 16 << 20
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
@@ -28,9 +28,9 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             start = stop
 
 
-def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
+def texts_of(batch: pa.RecordBatch, column: str = "text") -> pa.Array:
     """The texts of a batch; a null counts as an empty text."""
-    return [t or "" for t in batch.column(column).to_pylist()]
+    return pc.fill_null(batch.column(column), "")
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

@@ -1,111 +1,66 @@
-"""Token ids of many texts, with each distinct chunk between spaces encoded once per task."""
+"""Token ids of many texts, with each distinct chunk between spaces encoded once for a batch."""
 
 from __future__ import annotations
 
-import gc
 import os
-import re
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# Distinct chunks that a task remembers; beyond it the memory starts afresh.
-MOST_CHUNKS = 300_000
 # Words sent to the library in one line.
 WORDS_A_LINE = 500
 
+# Ids of consecutive texts, and how many each has.
+Runs = tuple[np.ndarray, np.ndarray]
 
-@contextmanager
-def no_collection() -> Iterator[None]:
-    """Pause the search for reference cycles, which would walk all remembered chunks again and again."""
-    was = gc.isenabled()
-    gc.disable()
-    try:
-        yield
-    finally:
-        gc.freeze()  # what is remembered by now
-        if was:
-            gc.enable()
 
+def gather(runs: Runs, order: np.ndarray) -> Runs:
+    """The runs in another order, each as often as it is named."""
+    ids, counts = runs
+    starts, sizes = (np.cumsum(counts) - counts)[order], counts[order]
+    before = np.cumsum(sizes) - sizes
+    return ids[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))], sizes
 
-class _Numbers(dict):
-    """Numbers chunks in the order of their first lookup."""
 
-    def __init__(self) -> None:
-        self.fresh: list = []
+def joined(*parts: Runs) -> Runs:
+    return np.concatenate([ids for ids, _ in parts]), np.concatenate([counts for _, counts in parts])
 
-    def __missing__(self, chunk: str | tuple[str]) -> int:
-        self[chunk] = n = len(self)
-        self.fresh.append(chunk)
-        return n
 
+def runs_of(found: list) -> Runs:
+    """Runs from a list of id lists."""
+    counts = np.fromiter(map(len, found), np.int64, len(found))
+    return np.fromiter((i for ids in found for i in ids), np.uint32, int(counts.sum())), counts
 
-class ChunkEncoder:
-    """Encodes texts chunk by chunk.
 
-    ``encode`` gives the ids of each chunk as little-endian unsigned 32-bit integers. A chunk is what stands between two single
-    spaces, together with the space before it (the first chunk of a text has none). With
-    ``whole`` given, texts in which a chunk boundary might fall inside a run of white space are
-    encoded by it in one piece, for tokenizers that keep such runs together.
-    """
+def encode_by_chunk(texts: pa.Array, encode: Callable[[pa.Array], Runs],
+                    encode_first: Callable[[pa.Array], Runs] | None = None) -> Runs:
+    """Encode texts by their chunks: what stands between two single spaces.
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]],
-                 whole: Callable[[list[str]], list[bytes]] | None = None) -> None:
-        self._encode, self._whole = encode, whole
-        self._reset()
-
-    def _reset(self) -> None:
-        self._numbers = _Numbers()
-        self._ids = np.zeros(0, np.uint32)
-        self._starts, self._counts, self._unsure = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
-
-    def _learn(self) -> None:
-        fresh, self._numbers.fresh = self._numbers.fresh, []
-        if not fresh:
-            return
-        found = self._encode([c[0] if type(c) is tuple else " " + c for c in fresh])
-        counts = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        unsure = np.zeros(len(fresh), bool)
-        unsure[[i for i, c in enumerate(fresh) if not c or c[0][:1].isspace() and type(c) is str]] = True
-        self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(counts) - counts])
-        self._counts = np.concatenate([self._counts, counts])
-        self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(found), "<u4")])
-        self._unsure = np.concatenate([self._unsure, unsure])
-
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        with no_collection():
-            return self._ids_of(texts)
-
-    def _ids_of(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self._numbers) > MOST_CHUNKS:
-            self._reset()
-        number, found, sizes = self._numbers.__getitem__, [], []
-        for text in texts:
-            first, *rest = text.split(" ")
-            found.append(number((first,)))
-            found.extend(map(number, rest))
-            sizes.append(1 + len(rest))
-        self._learn()
-        chunks, ends = np.array(found, np.int64), np.cumsum(sizes)
-        counts = self._counts[chunks]
-        before = np.concatenate([[0], np.cumsum(counts)])
-        ids = self._ids[np.repeat(self._starts[chunks] - before[:-1], counts) + np.arange(before[-1])]
-        out = np.split(ids, before[ends[:-1]]) if texts else []
-        if self._whole and texts:
-            unsure = np.flatnonzero(np.logical_or.reduceat(self._unsure[chunks], ends - sizes))
-            for i, ids in zip(unsure, self._whole([texts[i] for i in unsure]) if len(unsure) else [], strict=True):
-                out[i] = np.frombuffer(ids, "<u4")
-        return out
-
-
-def library_encoder(tokenizer_json: str) -> ChunkEncoder:
+    ``encode`` gets the distinct chunks. If the space before a chunk belongs to it, ``encode_first``
+    encodes the chunks that begin a text, which have none.
+    """
+    lists = pc.split_pattern(texts, " ")
+    chunks = lists.flatten().dictionary_encode()
+    places, offsets = chunks.indices.to_numpy().astype(np.int64), lists.offsets.to_numpy() - lists.offsets[0].as_py()
+    runs = encode(chunks.dictionary)
+    if encode_first and len(texts):
+        first = lists.flatten().take(pa.array(offsets[:-1])).dictionary_encode()
+        places[offsets[:-1]] = len(runs[1]) + first.indices.to_numpy()
+        runs = joined(runs, encode_first(first.dictionary))
+    ids, sizes = gather(runs, places)
+    ends = np.concatenate([[0], np.cumsum(sizes)])[offsets]
+    return ids, np.diff(ends)
+
+
+def library_encoder(tokenizer_json: str) -> Callable[[pa.Array], Runs]:
     """An encoder over the tokenizers library for a byte-level vocabulary, without added special tokens.
 
-    New chunks that are a plain Latin word with a tail of punctuation go to the library as a word and
-    a tail, each only once: such a vocabulary never merges the two. The words are sent in long lines;
-    in their ids, each token that begins with a space begins a word.
+    Such a vocabulary never merges a letter with the punctuation after it. So a chunk that is a plain
+    Latin word with a tail of punctuation goes to the library as a word and a tail, each only once.
+    The words are sent in long lines; in their ids, each token that begins with a space begins a word.
+    Texts with runs of white space that a chunk would cut go to the library whole.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
@@ -114,30 +69,53 @@ def library_encoder(tokenizer_json: str) -> ChunkEncoder:
     tokenizer.no_padding()
     vocabulary = tokenizer.get_vocab(with_added_tokens=True)
     begins = np.zeros(max(vocabulary.values()) + 1, bool)
-    begins[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
-    split = re.compile("( [A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)((?:[.,;:!?\n].*)?)", re.DOTALL).fullmatch
-
-    def plain(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def words(texts: list[str]) -> list[bytes]:
-        ids = b"".join(plain(["".join(texts[i:i + WORDS_A_LINE]) for i in range(0, len(texts), WORDS_A_LINE)]))
-        cuts = [*(4 * np.flatnonzero(begins[np.frombuffer(ids, "<u4")])).tolist(), len(ids)]
-        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
-
-    known: dict[str, bytes] = {"": b""}
-
-    def encode(texts: list[str]) -> list[bytes]:
-        if len(known) > MOST_CHUNKS:
-            known.clear()
-            known[""] = b""
-        parts = [m.groups() if (m := split(t)) else ("", t) for t in texts]
-        for place, send in ((0, words), (1, plain)):
-            new = [p for p in dict.fromkeys([p[place] for p in parts]) if p not in known]
-            known.update(zip(new, send(new), strict=True))
-        return [known[head] + known[tail] for head, tail in parts]
-
-    return ChunkEncoder(encode, whole=plain)
+    begins[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+    plain_word = "(?s)^(?P<word>[A-Za-zÀ-ÖØ-öø-ɏ]+)(?P<tail>(?:[.,;:!?\n].*)?)$"
+
+    def plain(texts: pa.Array | list[str]) -> Runs:
+        texts = texts if isinstance(texts, list) else texts.to_pylist()
+        found = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate([np.zeros(0, np.uint32), *found]), np.fromiter(map(len, found), np.int64, len(found))
+
+    def words(texts: list[str]) -> Runs:
+        ids, _ = plain([" " + " ".join(texts[i:i + WORDS_A_LINE]) for i in range(0, len(texts), WORDS_A_LINE)])
+        return ids, np.diff(np.append(np.flatnonzero(begins[ids]), len(ids)))
+
+    def chunks(distinct: pa.Array) -> Runs:
+        found = pc.extract_regex(distinct, plain_word)
+        odd = found.is_null().to_numpy(zero_copy_only=False)
+        word, tail = (pc.fill_null(found.field(i), "").dictionary_encode() for i in (0, 1))
+        others = distinct.filter(pa.array(odd)).to_pylist()
+        parts = joined(words([w for w in word.dictionary.to_pylist() if w]), plain(tail.dictionary),
+                       plain([" " + c for c in others]), (np.zeros(0, np.uint32), np.zeros(1, np.int64)))
+        # words are numbered without the empty one
+        there = np.array([bool(w) for w in word.dictionary.to_pylist()], bool)
+        number = np.where(there, np.cumsum(there) - 1, len(parts[1]) - 1)
+        pairs = np.stack([number[word.indices.to_numpy()], there.sum() + tail.indices.to_numpy()], axis=1)
+        pairs[odd] = np.stack([np.full(len(others), len(parts[1]) - 1),
+                               there.sum() + len(tail.dictionary) + np.arange(len(others))], axis=1)
+        ids, sizes = gather(parts, pairs.ravel())
+        return ids, sizes[::2] + sizes[1::2]
+
+    def encode(texts: pa.Array) -> Runs:
+        ids, counts = encode_by_chunk(texts, chunks, plain)
+        unsure = np.flatnonzero(pc.match_substring_regex(texts, CUT_SPACE).to_numpy(zero_copy_only=False))
+        if len(unsure):
+            order = np.arange(len(texts))
+            order[unsure] = len(texts) + np.arange(len(unsure))
+            return gather(joined((ids, counts), plain(texts.take(pa.array(unsure)))), order)
+        return ids, counts
+
+    return encode
+
+
+# A space that is followed by more white space or ends the text.
+CUT_SPACE = "[ ](?:[\\s\\v\\x{85}\\p{Z}\\x{1c}-\\x{1f}]|$)"
+
+
+def split_ids(runs: Runs) -> list[np.ndarray]:
+    """The ids of each text."""
+    return np.split(runs[0], np.cumsum(runs[1])[:-1]) if len(runs[1]) else []
 
 
 def read_vocabulary(path: str) -> str:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from furrow.llm.batches import stored, text_slices, texts_of
-from furrow.llm.encoding import library_encoder
+from furrow.llm.encoding import library_encoder, split_ids
 
 # Pieces that one task packs together. More would save less than a sequence in a thousand.
 POOL = 20_000
@@ -81,7 +81,7 @@ def cut(docs: DataFrame, tokenizer_json: str, end_id: int, most: int) -> DataFra
         encode = library_encoder(tokenizer_json)
         for batch in text_slices(batches):
             rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(texts_of(batch)), strict=True):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), split_ids(encode(texts_of(batch))), strict=True):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 cuts = [0, *range((len(ids) - 1) % most + 1, len(ids) + 1, most)]
                 rows += [(doc_id, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]

@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm.batches import task_count, text_slices, texts_of
-from furrow.llm.encoding import library_encoder
+from furrow.llm.encoding import library_encoder, split_ids
 
 # Selector by place: (ids in a word, bits of each).
 SELECTORS = [(240, 0), (60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12),
              (4, 15), (3, 20), (2, 30), (1, 60)]
 ESCAPE = 15
-# Bytes of text whose documents share a block. A longer document has a block of its own.
-BLOCK_BYTES = 1 << 20
+# Ids whose documents share a block. A document is never cut, so that a long one makes a longer block.
+BLOCK_IDS = 1 << 18
 BLOCK_SCHEMA = "shard int, block int, first long, doc_ids array<long>, counts array<long>, words binary"
 
 
@@ -102,12 +102,17 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
         encode, shard, first = library_encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         schema = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("first", pa.int64()),
                             ("doc_ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())), ("words", pa.binary())])
-        for block, batch in enumerate(text_slices(batches, most=BLOCK_BYTES)):
-            ids = [np.append(x, np.uint32(end_id)) for x in encode(texts_of(batch))]
-            counts = [len(x) for x in ids]
-            yield pa.record_batch([[shard], [block], [first], [batch.column("doc_id").to_pylist()], [counts],
-                                   [pack(np.concatenate(ids)).astype("<u8").tobytes()]], schema=schema)
-            first += sum(counts)
+        block = 0
+        for batch in text_slices(batches):
+            ids = [np.append(x, np.uint32(end_id)) for x in split_ids(encode(texts_of(batch)))]
+            counts, doc_ids = np.fromiter(map(len, ids), np.int64, len(ids)), batch.column("doc_id")
+            groups = (np.cumsum(counts) - counts) // BLOCK_IDS
+            cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(ids)]
+            for a, b in zip(cuts, cuts[1:]):
+                words = pack(np.concatenate(ids[a:b])).astype("<u8").tobytes()
+                yield pa.record_batch([[shard], [block], [first], [doc_ids[a:b].to_pylist()], [counts[a:b]], [words]], schema=schema)
+                first += int(counts[a:b].sum())
+                block += 1
 
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
      .repartitionByRange(task_count(docs), "doc_id").sortWithinPartitions("doc_id", "text")

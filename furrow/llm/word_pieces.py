@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.batches import text_slices, texts_of
-from furrow.llm.encoding import MOST_CHUNKS, ChunkEncoder
+from furrow.llm.encoding import Runs, encode_by_chunk, split_ids
 
 NEVER = np.iinfo(np.int64).max
 
@@ -70,7 +70,6 @@ class WordPieces:
         for token, i in [*self.ids.items(), *special.items()]:
             self.tokens[i] = token
         self._letters = byte_letters()
-        self._known: dict[str, bytes] = {}
 
     def _joins(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The rank of the merge of each pair, or NEVER."""
@@ -154,23 +153,21 @@ class WordPieces:
     def _spelt(self, word: str) -> str:
         return word if word.isascii() and word.isprintable() else "".join(map(self._letters.__getitem__, word.encode()))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of short texts that begin and end at white space, as little-endian 32-bit integers."""
+    def encode(self, texts: pa.Array) -> Runs:
+        """The ids of distinct short texts that begin and end at white space."""
         cut = []
-        for text in texts:
+        for text in texts.to_pylist():
             if text.isascii() and not any(map(text.__contains__, self.special)):
                 cut.append([[self._spelt(w) for w in self._words.findall(text.lower())]])
             else:
                 parts = self._special.split(text) if self._special else [text]
                 cut.append([p if i % 2 else [self._spelt(w) for w in self._words.findall(self._normal(p))]
                             for i, p in enumerate(parts)])
-        if len(self._known) > MOST_CHUNKS:
-            self._known = {}
-        known = self._known
-        new = list({w: None for parts in cut for p in parts[::2] for w in p if w not in known})
-        known.update(zip(new, (np.array(ids, "<u4").tobytes() for ids in self.encode_words(new)), strict=True))
-        return [b"".join(self.special[p].to_bytes(4, "little") if i % 2 else b"".join(map(known.__getitem__, p))
-                         for i, p in enumerate(parts)) for parts in cut]
+        new = list({w: None for parts in cut for p in parts[::2] for w in p})
+        known = dict(zip(new, (np.array(ids, "<u4").tobytes() for ids in self.encode_words(new)), strict=True))
+        found = [b"".join(self.special[p].to_bytes(4, "little") if i % 2 else b"".join(map(known.__getitem__, p))
+                          for i, p in enumerate(parts)) for parts in cut]
+        return np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
 
 
 def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -179,9 +176,9 @@ def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     A null or empty text has no ids. Repeated rows stay; other columns are ignored.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(WordPieces(tokenizer_json).encode)
+        encode = WordPieces(tokenizer_json).encode
         for batch in text_slices(batches):
-            ids = [x.astype("<u4").tobytes() for x in encoder(texts_of(batch))]
+            ids = [x.astype("<u4").tobytes() for x in split_ids(encode_by_chunk(texts_of(batch), encode))]
             yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
