@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import packing, token_files, word_pieces
+from furrow.llm import edit_fingerprints, packing, personal_data, token_files, word_pieces
 from furrow.llm.encoding import read_vocabulary
 from furrow.session import new_work_dir, read_table
 
@@ -44,3 +44,22 @@ def word_piece_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | N
     return word_pieces.decode(encoded, vocabulary).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def edited_document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint every document and its text after a large edit: how alike they are, and how alike
+    neighbours are."""
+    return edit_fingerprints.compare_with_edits(read_table(spark, root, "documents")).select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.hex("fingerprint").alias("fingerprint"),
+        F.hex("edited_fingerprint").alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts of the basic kinds, their digest, and all spans."""
+    found = personal_data.find(read_table(spark, root, "documents").select("doc_id", "text"))
+    basic = F.expr("filter(spans, s -> s.kind IN ('email', 'ip', 'card', 'phone'))")
+    counts = [F.size(F.expr(f"filter(spans, s -> s.kind = '{kind}')")).cast("long").alias(f"n_{kind}")
+              for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", "spans", basic.alias("basic"), *counts).select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone",
+        F.sha2(personal_data.joined("basic"), 256).alias("base_sha256"), personal_data.joined("spans").alias("spans"))
