@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import edit_fingerprints, packing, personal_data, token_files, word_pieces
+from furrow.llm import edit_fingerprints, packing, personal_data, quality_classifier, similarity_join, token_files, word_pieces
 from furrow.llm.encoding import read_vocabulary
 from furrow.session import new_work_dir, read_table
 
@@ -63,3 +63,22 @@ def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "spans", basic.alias("basic"), *counts).select(
         "doc_id", "n_email", "n_ip", "n_card", "n_phone",
         F.sha2(personal_data.joined("basic"), 256).alias("base_sha256"), personal_data.joined("spans").alias("spans"))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document is kept from training: a quarter of them, by a checksum of the id."""
+    return F.crc32(F.col(doc_id).cast("string")) % 4 == 2
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Score the quality of every document with a classifier trained on labelled ones; a quarter is held out."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    labels = read_table(spark, root, "labels").select("doc_id", "quality").where(~held_out())
+    model = quality_classifier.train(docs, labels)
+    return quality_classifier.score(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of similar texts that each document belongs to, and how many links it has."""
+    return similarity_join.link_similar(read_table(spark, root, "documents"))
