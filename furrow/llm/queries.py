@@ -11,7 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import edit_fingerprints, packing, personal_data, quality_classifier, similarity_join, token_files, word_pieces
+from furrow.llm import (
+    conversations,
+    edit_fingerprints,
+    license_scan,
+    packing,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    similarity_join,
+    token_files,
+    word_pieces,
+)
+from furrow.llm.batches import stored
 from furrow.llm.encoding import read_vocabulary
 from furrow.session import new_work_dir, read_table
 
@@ -82,3 +94,21 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of similar texts that each document belongs to, and how many links it has."""
     return similarity_join.link_similar(read_table(spark, root, "documents"))
+
+
+def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """The measures of every document, and whether the rules keep it."""
+    measured = quality_rules.measure(read_table(spark, root, "documents").select("doc_id", "text"))
+    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    votes = measured.select(*columns, quality_rules.votes().alias("votes"), quality_rules.failed().alias("base_failed"))
+    return quality_rules.judge(stored(votes, "votes")).select(*columns, "base_failed", "kept", "p_good", "votes")
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that each document names."""
+    return license_scan.scan(read_table(spark, root, "documents"))
+
+
+def rendered_conversations(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged conversation that is not the beginning of another, as one text."""
+    return conversations.render_maximal(read_table(spark, root, "conversations"))
