@@ -85,7 +85,7 @@ def estimate(counts: dict[str, int], steps: int = 100) -> tuple[float, list[dict
     """
     # a rule is trusted to mean what it votes: half of what is known of a text stays as its votes say at first,
     # or else the two kinds might drift to any other split of the corpus
-    first = {v: 0.05 if "b" in v else 0.95 for v in counts}
+    first = {v: 0.001 if "b" in v else 0.999 for v in counts}
     good = dict(first)
     total, before = sum(counts.values()), -1.0
     share, added = 0.0, [dict.fromkeys("gb-", 0.0) for _ in RULES]
