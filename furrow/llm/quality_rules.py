@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from furrow.llm.batches import stored
 
 WINDOW = 5  # words
+# What is held of a rule before its votes are seen: how often a vote against a text is right, and how many
+# times the rule's own votes this belief weighs. Most bad texts break one rule alone; without the belief,
+# nothing would tell such a rule from one that is wrong.
+PRECISION, TRUST = 0.95, 9
 _WHITE = " \t\n\x0b\x0c\r"
 _SYMBOLS = "#*$%&|<>"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -28,7 +32,7 @@ RULES = {
     "length": ("n_words < 10", "n_words >= 50"),
     "symbols": ("n_symbols > 0.2 * n_words", "n_symbols <= 0.02 * n_words"),
     "repetition": ("n_repeat_words > 0.2 * n_words", "n_repeat_words = 0"),
-    "lines": ("n_dup_lines > 0.3 * n_lines", "n_dup_lines = 0"),
+    "lines": ("n_dup_lines > 0.5 * n_lines", "n_dup_lines = 0"),
     "capitals": ("n_capitals > 0.4 * word_chars", "n_capitals <= 0.1 * word_chars"),
     "word_length": ("word_chars < 2.5 * n_words OR word_chars > 15 * n_words", "word_chars BETWEEN 3.5 * n_words AND 10 * n_words"),
     "vocabulary": ("n_words >= 50 AND n_distinct < 0.2 * n_words", "n_distinct >= 0.4 * n_words"),
@@ -81,27 +85,27 @@ def failed() -> Column:
 def estimate(counts: dict[str, int], steps: int = 100) -> tuple[float, list[dict[str, float]]]:
     """Fit the share of good texts and each rule's votes on both kinds to the counts of vote combinations.
 
-    Returns log-odds: of a text without votes, and what each rule's vote adds.
+    Returns log-odds: of a text without votes, and what each rule's vote adds; abstaining adds nothing.
     """
-    # a rule is trusted to mean what it votes: half of what is known of a text stays as its votes say at first,
-    # or else the two kinds might drift to any other split of the corpus
-    first = {v: 0.001 if "b" in v else 0.999 for v in counts}
-    good = dict(first)
+    good = {v: 0.001 if "b" in v else 0.999 for v in counts}
     total, before = sum(counts.values()), -1.0
     share, added = 0.0, [dict.fromkeys("gb-", 0.0) for _ in RULES]
     for _ in range(steps if total else 0):
         ones = sum(n * good[v] for v, n in counts.items())
         share = math.log((ones + 1) / (total - ones + 1))
         for rule, adds in enumerate(added):
-            for vote in "gb-":
+            for vote in "gb":
                 for_it = sum(n * good[v] for v, n in counts.items() if v[rule] == vote)
                 against = sum(n * (1 - good[v]) for v, n in counts.items() if v[rule] == vote)
+                if vote == "b":
+                    prior = TRUST * (for_it + against)
+                    for_it, against = for_it + (1 - PRECISION) * prior, against + PRECISION * prior
                 adds[vote] = math.log((for_it + 1) / (ones + 3)) - math.log((against + 1) / (total - ones + 3))
             # a rule is better than chance: its votes never speak for the other side
             adds["g"], adds["b"] = max(adds["g"], 0.0), min(adds["b"], 0.0)
         for v in counts:
             odds = share + sum(a[x] for a, x in zip(added, v))
-            good[v] = 0.5 * first[v] + 0.5 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
+            good[v] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
         if abs(ones - before) < 1e-6 * total:
             break
         before = ones
