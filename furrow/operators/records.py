@@ -116,6 +116,12 @@ _EDGE = _sql_text(EDGE_SPACE_CHARS)
 _PREFIX = _sql_text(NUMERIC_PREFIX)
 
 
+def number_sql(prefix: str, precision: int, scale: int) -> str:
+    """SQL text: a numeric prefix as a decimal. A cast gives NULL for a zero with a large exponent, such as 0E40."""
+    return (f"coalesce(try_cast(`{prefix}` AS DECIMAL({precision},{scale})), "
+            f"CASE WHEN `{prefix}` RLIKE '^[+-]?[.]?0[0.]*[eE]' THEN CAST(0 AS DECIMAL({precision},{scale})) END)")
+
+
 def _has_prefix_sql(f: Field) -> str:
     return f"coalesce(`{_p(f)}` <> '', false)"
 
@@ -132,7 +138,7 @@ def _value_sql(lay: Layout, f: Field) -> str:
         return f"nullif(`{_t(f)}`, '')"
     if f.kind == "short":
         return f"CASE WHEN {_whole_year_sql(f)} THEN CAST(`{_w(f)}` AS SMALLINT) END"
-    return f"try_cast(`{_p(f)}` AS DECIMAL({f.precision},{f.scale}))"
+    return number_sql(_p(f), f.precision, f.scale)
 
 
 def _reasons_sql(lay: Layout, f: Field) -> list[str]:
@@ -211,7 +217,7 @@ def numeric_values(lines: DataFrame, lay: Layout, names: dict[str, str]) -> Data
     step = step.select("file_name", "line_number",
                        *[F.regexp_extract(F.col(_t(f)), NUMERIC_PREFIX, 0).alias(_p(f)) for f in fields.values()])
     return step.select("file_name", "line_number",
-                       *[F.col(_p(fields[src])).try_cast("decimal(38,18)").alias(out) for src, out in names.items()])
+                       *[F.expr(number_sql(_p(fields[src]), 38, 18)).alias(out) for src, out in names.items()])
 
 
 def key_text(lay: Layout, values: dict[str, Column]) -> Column:

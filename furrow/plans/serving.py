@@ -173,13 +173,14 @@ def offer_unit_discounts(offers: DataFrame, discounts: DataFrame) -> DataFrame:
 
     Unbanded rows (NULL coverage level and bounds) are kept.
     """
-    o = offers.select(OFFER, RY, "unit_discount_id")
+    # offers without an id match nothing; left in, they would all be shuffled to one task
+    o = offers.select(OFFER, RY, "unit_discount_id").where("unit_discount_id IS NOT NULL")
     return o.join(discounts, ["unit_discount_id", RY], "inner")
 
 
 def offer_yield_history(offers: DataFrame, trends: DataFrame) -> DataFrame:
     """Raw, trended and detrended yield per offer and yield year."""
-    o = offers.select(OFFER, RY, "historical_yield_trend_id")
+    o = offers.select(OFFER, RY, "historical_yield_trend_id").where("historical_yield_trend_id IS NOT NULL")
     return o.join(trends, ["historical_yield_trend_id", RY], "inner")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from furrow.operators.merge import upsert
 from furrow.plans import documents as docs
 from furrow.sinks.warehouse import Warehouse
+from furrow.sources.listings import relative_path
 
 FILING_CATALOG = "spoi_documents"
 HANDBOOK_CATALOG = "handbooks"
@@ -31,11 +32,7 @@ def read_document_contents(spark: SparkSession, root: str, glob: str = "*") -> D
     """
     base = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
                 .option("pathGlobFilter", glob).load(root)
-    # binaryFile reports percent-encoded URIs; strip the scheme and the root to get the relative path
-    local_root = root.rstrip("/").removeprefix("file:") + "/"
-    rel = F.regexp_replace(F.url_decode(F.regexp_replace(F.col("path"), r"^file:", "")),
-                           "^" + r"\Q" + local_root + r"\E", "")
-    return base.select(rel.alias("path"), "content")
+    return base.select(relative_path(F.col("path"), root).alias("path"), "content")
 
 
 def store_documents(items: DataFrame, contents: DataFrame, warehouse: Warehouse | None) -> DataFrame:

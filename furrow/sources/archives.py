@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,14 +26,14 @@ from pyspark.sql import functions as F
 from furrow.functions.text import drop_trailing_cr, is_blank, record_type_of
 from furrow.layouts import LAYOUTS
 
-LINE_SCHEMA = "archive_name string, member_name string, member_index int, line_number bigint, line string"
+LINE_SCHEMA = "archive_name string, member_name string, member_index int, line_number bigint, line string, error string"
 MEMBER_SCHEMA = "path string, archive_name string, member_name string, member_index int, error string"
 _BATCH_LINES = 8192
 
 _ARROW_MEMBERS = pa.schema([("path", pa.string()), ("archive_name", pa.string()), ("member_name", pa.string()),
                             ("member_index", pa.int32()), ("error", pa.string())])
 _ARROW_LINES = pa.schema([("archive_name", pa.string()), ("member_name", pa.string()), ("member_index", pa.int32()),
-                          ("line_number", pa.int64()), ("line", pa.string())])
+                          ("line_number", pa.int64()), ("line", pa.string()), ("error", pa.string())])
 
 
 def archive_lines(manifest: DataFrame, lines: DataFrame, source: str = "adm") -> DataFrame:
@@ -90,26 +91,41 @@ def _lines_of(members: Iterator) -> Iterator[pa.RecordBatch]:
     for batch in members:
         rows = batch.to_pylist()
         for r in rows:
-            out = {"archive_name": [], "member_name": [], "member_index": [], "line_number": [], "line": []}
-            with zipfile.ZipFile(_open(r["path"])) as zf, zf.open(zf.infolist()[r["member_index"]]) as fh:
-                for n, raw in enumerate(io.TextIOWrapper(fh, encoding="utf-8", newline="\n"), start=1):
-                    out["archive_name"].append(r["archive_name"])
-                    out["member_name"].append(r["member_name"])
-                    out["member_index"].append(r["member_index"])
-                    out["line_number"].append(n)
-                    out["line"].append(raw[:-1] if raw.endswith("\n") else raw)
-                    if len(out["line"]) >= _BATCH_LINES:
-                        yield pa.RecordBatch.from_pydict(out, schema=_ARROW_LINES)
-                        out = {k: [] for k in out}
-            if out["line"]:
-                yield pa.RecordBatch.from_pydict(out, schema=_ARROW_LINES)
+            yield from _member_lines(r)
+
+
+def _member_lines(member: dict) -> Iterator[pa.RecordBatch]:
+    """A member's lines in batches; if it is damaged, the lines before the fault and then a row with the error."""
+    def batch(first: int, lines: list[str | None], error: str | None = None) -> pa.RecordBatch:
+        n = len(lines)
+        return pa.RecordBatch.from_pydict({
+            "archive_name": [member["archive_name"]] * n, "member_name": [member["member_name"]] * n,
+            "member_index": [member["member_index"]] * n, "line_number": [None] if error else list(range(first, first + n)),
+            "line": lines, "error": [error] * n}, schema=_ARROW_LINES)
+
+    lines, first = [], 1
+    try:
+        with zipfile.ZipFile(_open(member["path"])) as zf, zf.open(zf.infolist()[member["member_index"]]) as fh:
+            for raw in io.TextIOWrapper(fh, encoding="utf-8", errors="replace", newline="\n"):
+                lines.append(raw.removesuffix("\n"))
+                if len(lines) >= _BATCH_LINES:
+                    yield batch(first, lines)
+                    lines, first = [], first + len(lines)
+        fault = None
+    except (OSError, zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, NotImplementedError) as e:
+        fault = f"{type(e).__name__}: {e}"
+    if lines:
+        yield batch(first, lines)
+    if fault:
+        yield batch(0, [None], fault)
 
 
 def read_zip_archives(spark: SparkSession, archives: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Expand ZIP files into raw member lines; return (lines, archive errors).
+    """Expand ZIP files into raw member lines; return (lines, errors of archives and members).
 
     ``archives`` has ``path`` (a local path or a file-system URI that Arrow can
     open on the executors) and ``archive_name``.
+    Bytes that are not UTF-8 are replaced, and a damaged member gives an error row while the rest load.
     Lines keep every physical line (header included) so that the usual record
     rules apply downstream; members of unregistered types are not inflated.
     """
@@ -120,6 +136,8 @@ def read_zip_archives(spark: SparkSession, archives: DataFrame) -> tuple[DataFra
     # Members are the unit a ZIP can be read by: spread them one per task. The
     # member list is small (one row per member), so it is counted and kept once.
     wanted = wanted.checkpoint() if spark.sparkContext.getCheckpointDir() else wanted.persist()
-    n = max(1, min(wanted.count(), 100_000))
-    lines = wanted.repartition(n, "archive_name", "member_name").drop("error").mapInArrow(_lines_of, LINE_SCHEMA)
-    return lines, errors
+    n = max(1, wanted.count())
+    read = wanted.repartition(n, "archive_name", "member_name").drop("error").mapInArrow(_lines_of, LINE_SCHEMA)
+    damaged = read.filter(F.col("error").isNotNull())
+    return (read.filter(F.col("error").isNull()).drop("error"),
+            errors.withColumn("member_name", F.lit(None).cast("string")).unionByName(damaged.select("archive_name", "error", "member_name")))

@@ -9,6 +9,8 @@ extracted at once, zipped and exploded, and the match index kept as
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,7 +88,16 @@ def derive_file_locations(listed: DataFrame) -> DataFrame:
                          landing_path(F.col("source"), F.col("year"), F.col("filename")).alias("landing_path"))
 
 
-def read_landed_files(spark, root: str, glob: str = "*.zip") -> DataFrame:
+def relative_path(path: Column, root: str) -> Column:
+    """A file's path below ``root``, both with or without a file system in front. Names are taken as
+    they are: the file source reports them as plain text, not as encoded URIs."""
+    system = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+    folder = re.sub(system, "", root).rstrip("/") + "/"
+    plain = F.regexp_replace(path, system, "")
+    return F.when(F.startswith(plain, F.lit(folder)), F.substring(plain, len(folder) + 1, 1 << 30)).otherwise(plain)
+
+
+def read_landed_files(spark, root: str, glob: str = "*.[zZ][iI][pP]") -> DataFrame:
     """Landed files under ``root``: landing path relative to root, SHA-256 and real size.
 
     The digest is computed by Spark over the ``binaryFile`` content, one file per
@@ -94,8 +105,5 @@ def read_landed_files(spark, root: str, glob: str = "*.zip") -> DataFrame:
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
                  .option("pathGlobFilter", glob).load(root)
-    local_root = root.rstrip("/").removeprefix("file:") + "/"
-    rel = F.regexp_replace(F.url_decode(F.regexp_replace(F.col("path"), r"^file:", "")),
-                           "^" + r"\Q" + local_root + r"\E", "")
-    return files.select(rel.alias("landing_path"), F.sha2(F.col("content"), 256).alias("checksum"),
+    return files.select(relative_path(F.col("path"), root).alias("landing_path"), F.sha2(F.col("content"), 256).alias("checksum"),
                         F.length(F.col("content")).cast("bigint").alias("file_size_bytes"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation, localcontext
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -20,7 +20,8 @@ def _expected(text: str):
     if not m:
         return None
     try:
-        v = Decimal(m.group(0)).quantize(Decimal(1).scaleb(-18), rounding=ROUND_HALF_UP)
+        with localcontext(prec=80):  # the default of 28 digits is too short for 10 before and 18 after the point
+            v = Decimal(m.group(0)).quantize(Decimal(1).scaleb(-18), rounding=ROUND_HALF_UP)
     except InvalidOperation:
         return None
     return v if abs(v) < Decimal(10) ** 20 else None

@@ -39,3 +39,16 @@ def test_zip_members_round_trip(spark, small, tmp_path):
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     assert want.select(*got.columns).exceptAll(got).count() == 0
     assert [r["archive_name"] for r in errors.collect()] == ["missing.zip"]
+
+
+def test_a_damaged_member_does_not_stop_the_rest(spark, tmp_path):
+    path = tmp_path / "a.zip"
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_STORED) as zf:
+        # made-up members: one with a byte that is not UTF-8, one that is damaged below
+        zf.writestr("2026_A00030_X.txt", b"header\nna\xefve|1\r\n")
+        zf.writestr("2026_A01040_X.txt", b"header\nDAMAGED\n")
+    path.write_bytes(path.read_bytes().replace(b"DAMAGED", b"damaged"))
+    lines, errors = read_zip_archives(spark, spark.createDataFrame([(str(path), "a.zip")], "path string, archive_name string"))
+    good = lines.where("member_name LIKE '%A00030%'").orderBy("line_number").collect()
+    assert [(r["line_number"], r["line"]) for r in good] == [(1, "header"), (2, "na\ufffdve|1\r")]
+    assert [(r["member_name"], "CRC" in r["error"]) for r in errors.collect()] == [("2026_A01040_X.txt", True)]
