@@ -23,6 +23,8 @@ WINDOW = 5  # words
 # times the rule's own votes this belief weighs. Most bad texts break one rule alone; without the belief,
 # nothing would tell such a rule from one that is wrong.
 PRECISION, TRUST = 0.95, 9
+# The most that a vote for a text adds to its log-odds: a text without one fault may have any other.
+MOST_FOR = 0.1
 _WHITE = " \t\n\x0b\x0c\r"
 _SYMBOLS = "#*$%&|<>"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -102,7 +104,7 @@ def estimate(counts: dict[str, int], steps: int = 100) -> tuple[float, list[dict
                     for_it, against = for_it + (1 - PRECISION) * prior, against + PRECISION * prior
                 adds[vote] = math.log((for_it + 1) / (ones + 3)) - math.log((against + 1) / (total - ones + 3))
             # a rule is better than chance: its votes never speak for the other side
-            adds["g"], adds["b"] = max(adds["g"], 0.0), min(adds["b"], 0.0)
+            adds["g"], adds["b"] = min(max(adds["g"], 0.0), MOST_FOR), min(adds["b"], 0.0)
         for v in counts:
             odds = share + sum(a[x] for a, x in zip(added, v))
             good[v] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
