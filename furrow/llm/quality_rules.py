@@ -94,7 +94,8 @@ def estimate(counts: dict[str, int], steps: int = 100) -> tuple[float, list[dict
     share, added = 0.0, [dict.fromkeys("gb-", 0.0) for _ in RULES]
     for _ in range(steps if total else 0):
         ones = sum(n * good[v] for v, n in counts.items())
-        share = math.log((ones + 1) / (total - ones + 1))
+        # a text without votes against it stays, however bad the rest of the corpus
+        share = max(0.0, math.log((ones + 1) / (total - ones + 1)))
         for rule, adds in enumerate(added):
             for vote in "gb":
                 for_it = sum(n * good[v] for v, n in counts.items() if v[rule] == vote)
