@@ -73,3 +73,20 @@ def test_permanent_errors_are_reported_not_retried(spark, tmp_path):
     out = database.export_upsert(df, Flaky(path), "missing_table", ["k1", "k2"], parallelism=1,
                                  base_delay=0.01).collect()
     assert [r["status"] for r in out] == ["failed"] and "no such table" in out[0]["error"]
+
+
+def test_null_keys_are_replaced_and_integers_stay(spark, tmp_path):
+    path = str(tmp_path / "nulls.sqlite")
+    with sqlite3.connect(path) as conn:
+        conn.execute("CREATE TABLE t (k1 TEXT, k2 INTEGER, v, UNIQUE (k1, k2))")
+        conn.execute("INSERT INTO t VALUES ('a', 7, 'stored'), (NULL, 7, 'stored')")
+    df = spark.createDataFrame([("a", None, 2026), ("a", 7, None), (None, None, 1), (None, 7, 3)], "k1 string, k2 smallint, v smallint")
+    for _ in range(2):
+        out = database.export_upsert(df, Flaky(path), "t", ["k1", "k2"], parallelism=1, base_delay=0.01)
+        with sqlite3.connect(path) as conn:
+            conn.execute("UPDATE t SET v = 'later' WHERE k1 = 'a' AND k2 = 7")
+        assert out.count() == 1 and out.first()["rows"] == 4
+        with sqlite3.connect(path) as conn:  # reading the outcomes sent nothing again
+            rows = conn.execute("SELECT k1, k2, v FROM t").fetchall()
+        assert sorted(rows, key=repr) == sorted([("a", None, 2026), ("a", 7, "later"), (None, None, 1), (None, 7, 3)], key=repr)
+        assert all(type(r[2]) is not float for r in rows)
