@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,10 +79,16 @@ def coerce_numerics(spark: SparkSession, root: str) -> DataFrame:
                                                          "rate_differential_factor": "rate_differential_value"})
 
 
-def enforce_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Per coverage-differential line: valid flag and every rejection reason."""
-    typed = rec.typed_records(_lines(spark, root), CLD)
-    return typed.select("file_name", "line_number", "valid", "reasons")
+def enforce_schema(spark: SparkSession, root: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Per coverage-differential line: valid flag and every rejection reason.
+
+    Rejected lines go to the warehouse's quarantine table with their reasons.
+    """
+    wh = warehouse or _warehouse(spark, "schema")
+    typed = rec.typed_records(_lines(spark, root), CLD, keep_lines=True)
+    checked = _once(typed.select("file_name", "archive_name", "line_number", "valid", "reasons", "line"))
+    loading.quarantine(checked, CLD, wh)
+    return checked.select("file_name", "line_number", "valid", "reasons")
 
 
 def dedup_last_wins(spark: SparkSession, root: str) -> DataFrame:
@@ -241,9 +248,9 @@ def coverage_differentials(spark: SparkSession, root: str, state_code: str = "31
 
 def current_coverage_factors(spark: SparkSession, root: str) -> DataFrame:
     """Each offer's coverage-level factors from its most recent release."""
-    return serving.current_coverage_factors(_once(_factors(spark, root))).select(
-        "adm_insurance_offer_id", "coverage_level_percent", "coverage_type_code", "released_date",
-        "rate_differential_factor")
+    columns = ("adm_insurance_offer_id", "coverage_level_percent", "coverage_type_code", "released_date",
+               "rate_differential_factor")
+    return serving.current_coverage_factors(_once(_factors(spark, root).select(*columns))).select(*columns)
 
 
 def offer_release_history(spark: SparkSession, root: str) -> DataFrame:
@@ -576,11 +583,16 @@ def lookup_documents(spark: SparkSession, root: str, reinsurance_year: int = 202
 
 def ingest_handbooks(spark: SparkSession, root: str, document_short: str | None = None, dry_run: bool = False,
                      contents: DataFrame | None = None, warehouse: Warehouse | None = None,
-                     now: dt.datetime = RUN_TIME) -> DataFrame:
-    """The handbook catalog, or no rows (and no writes) when any manifest entry fails validation."""
+                     now: dt.datetime = RUN_TIME, on_errors: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """The handbook catalog, or no rows (and no writes) when any manifest entry fails validation.
+
+    ``on_errors`` is called with all validation errors if there are any.
+    """
     wh = None if dry_run else (warehouse or _warehouse(spark, "handbooks"))
     out = catalog.ingest_handbooks(_handbooks(spark, root), _document_files(spark, root), wh, now,
                                    document_short=document_short, contents=contents, dry_run=dry_run)
+    if on_errors is not None and not out["errors"].isEmpty():
+        on_errors(out["errors"])
     return out["catalog"].select("document_short", "document_full", "fcic_number", "document_version",
                                  "reinsurance_year", "storage_path", "source_filename", "file_size_bytes",
                                  "rma_source_url", "notes")
@@ -592,10 +604,13 @@ def refresh_serving_views(spark: SparkSession, root: str, warehouse: Warehouse |
     """Rebuild the filter-combination and county-coverage summaries of the loaded offers.
 
     Each view is written as a new version, so readers see the old or the new one,
-    never a partial one. Returns the county coverage view as stored.
+    never a partial one. The duration of each view's refresh is appended to the log
+    ``view_refreshes``. Returns the county coverage view as stored.
     """
     wh = warehouse or _warehouse(spark, "serving")
-    views.refresh_views(_offers(spark, root), wh)
+    columns = dict.fromkeys(serving.COMBINATION_DIMENSIONS + serving.COVERAGE_DIMENSIONS)
+    offers = _once(_offers(spark, root).select(*columns))
+    wh.append("view_refreshes", views.refresh_views(offers, wh))
     return wh.read(views.COVERAGE_VIEW)
 
 

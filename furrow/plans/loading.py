@@ -241,6 +241,15 @@ def classify_files(lines: DataFrame) -> DataFrame:
                     F.col("target_table").isNotNull().alias("supported"), "phase")
 
 
+def quarantine(typed: DataFrame, lay: Layout, warehouse: Warehouse, run_id: str | None = None) -> None:
+    """Append the rejected lines of ``typed`` to the quarantine table of their layout, with every reason."""
+    rejected = typed.filter(~F.col("valid")).select(
+        "file_name", "archive_name", "line_number", F.lit(lay.table).alias("target_table"),
+        "reasons", "line", F.lit(run_id).cast("string").alias("run_id"))
+    # one folder per table: concurrent appends to one folder would share a commit area
+    warehouse.append(f"quarantine/{lay.table}", rejected)
+
+
 def load_record_files(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, now: dt.datetime,
                       run_id: str, *, layouts: tuple[Layout, ...] = LAYOUTS, parallel_tables: int = 8,
                       staged: DataFrame | None = None, log_files: bool = False) -> DataFrame:
@@ -271,11 +280,7 @@ def load_record_files(spark: SparkSession, lines: DataFrame, warehouse: Warehous
         typed = spark.read.schema(typed.schema).parquet(typed_path)
         verdicts[lay.code] = typed.select("file_name", "archive_name", "line_number", "valid", key_text(
             lay, {k: F.col(k) for k in lay.key}).alias("key_text"))
-        rejected = typed.filter(~F.col("valid")).select(
-            "file_name", "archive_name", "line_number", F.lit(lay.table).alias("target_table"),
-            "reasons", "line", F.lit(run_id).alias("run_id"))
-        # one folder per table: concurrent appends to one folder would share a commit area
-        warehouse.append(f"quarantine/{lay.table}", rejected)
+        quarantine(typed, lay, warehouse, run_id)
         incoming = (dedup_last_wins(typed.filter(F.col("valid")), lay.key)
                     .select(*lay.output_columns, F.lit(now).cast("timestamp").alias("ingested_at")))
         stored = warehouse.read_or_none(lay.table)

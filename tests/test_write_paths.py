@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from furrow import jobs
@@ -39,12 +40,40 @@ def test_handbook_gate(spark):
     assert not wh2.exists(catalog.HANDBOOK_CATALOG) and not wh2.exists(catalog.DOCUMENT_STORE)
 
 
+@pytest.fixture
+def odd_handbooks(spark):
+    """A folder with a made-up manifest whose two entries name files that are not there."""
+    root = new_work_dir(spark, "odd-handbooks")
+    entries = [{"filename": f"{x}.pdf", "document_short": x, "document_full": f"{x} book", "document_version": "1"} for x in "AB"]
+    spark.createDataFrame([(i, json.dumps(e)) for i, e in enumerate(entries)], "entry_index bigint, entry_json string") \
+         .write.parquet(f"{root}/handbook_entries.parquet")
+    spark.createDataFrame([("handbooks/C.pdf", 5)], "path string, size_bytes bigint").write.parquet(f"{root}/document_files.parquet")
+    return root
+
+
 def test_view_refresh_versions(spark, small):
     wh = Warehouse(spark, new_work_dir(spark, "views-test"))
     first = jobs.refresh_serving_views(spark, small, warehouse=wh)
     second = jobs.refresh_serving_views(spark, small, warehouse=wh)
     assert wh.versions(views.COVERAGE_VIEW) == [1, 2] and wh.versions(views.COMBINATIONS_VIEW) == [1, 2]
     assert first.exceptAll(second).count() == 0 and first.count() == jobs.offer_coverage(spark, small).count()
+    log = wh.read_appended("view_refreshes").collect()
+    assert sorted(r["view"] for r in log) == 2 * [views.COMBINATIONS_VIEW] + 2 * [views.COVERAGE_VIEW]
+    assert all(r["duration_ms"] >= 0 for r in log)
+
+
+def test_rejected_lines_are_quarantined(spark, small):
+    wh = Warehouse(spark, new_work_dir(spark, "schema-test"))
+    rejected = jobs.enforce_schema(spark, small, warehouse=wh).where("NOT valid").select("file_name", "line_number", "reasons")
+    kept = wh.read_appended("quarantine/coverage_level_differential")
+    assert rejected.count() > 0 and kept.where("line IS NULL").isEmpty()
+    assert rejected.exceptAll(kept.select(*rejected.columns)).isEmpty() and kept.count() == rejected.count()
+
+
+def test_handbook_errors_reach_the_caller(spark, odd_handbooks):
+    told = []
+    assert jobs.ingest_handbooks(spark, odd_handbooks, dry_run=True, on_errors=told.append).isEmpty()
+    assert len(told) == 1 and told[0].count() == 2
 
 
 def test_archive_load_side_effects(spark, data_dir):
