@@ -1,7 +1,9 @@
 """Recognises licences by their sentences.
 
-Texts are cut into sentences, normalised to lower-case words. Known licence sentences become letters,
-so that a document turns into a short sequence of letters; anything between them is a gap. Ordered
+Texts are cut into pieces at line breaks and sentence ends, normalised to lower-case words, which also
+drops comment marks. A known licence sentence may run over several pieces, so that wrapped notices are
+found too. Known sentences become letters, so that a document turns into a short sequence of letters;
+anything between them but blank lines and list numbers is a gap. Ordered
 rules then name the licence of a run of letters. A longer notice is named before the shorter
 ones that it holds.
 
@@ -46,17 +48,29 @@ RULES = [
 CUES = "(?i)licen[sc]e|redistribut|copyright"
 
 
+
+
+def _pattern(words: str) -> str:
+    """A known sentence in pieces joined by bars: it fills whole pieces, and may follow a list number."""
+    return r"\|(?:[0-9]{1,2} )?" + words.replace(" ", "[ |]+") + r"(?=\|)"
+
+
 def scan(docs: DataFrame) -> DataFrame:
     """The licences that each text of ``docs`` (doc_id, text) names, one row for each row.
 
-    Returns doc_id, licenses (distinct names, sorted) and sentences (the numbers of the recognised
-    sentences in the text, from 0). A null or empty text names none. Other columns are ignored.
+    Returns doc_id, licenses (distinct names, sorted) and sentences (the numbers of the pieces of the text
+    in which recognised sentences begin, from 0). A null or empty text names none. Other columns are ignored.
     """
-    known = F.create_map(*[F.lit(x) for letter, words in SENTENCES.items() for x in (words, letter)])
     cut = docs.select("doc_id", F.when(F.col("text").rlike(CUES), F.split("text", r"(?<=[.!?;:])\s+|\n+")).alias("cut"))
-    letters = cut.select("doc_id", F.transform("cut", lambda s: F.when(s.rlike(CUES), F.coalesce(
-        F.try_element_at(known, F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))), F.lit("."))).otherwise(".")).alias("letters"))
-    found = letters.select("doc_id", F.coalesce(F.array_join("letters", ""), F.lit("")).alias("_left"), F.col("letters"))
+    pieces = cut.select("doc_id", F.concat(F.lit("|"), F.array_join(F.transform(
+        "cut", lambda s: F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))), "|"), F.lit("|")).alias("pieces"))
+    letters = F.col("pieces")
+    for letter, words in sorted(SENTENCES.items(), key=lambda x: -len(x[1])):
+        letters = F.regexp_replace(letters, _pattern(words), f"|{letter}")
+    letters = F.regexp_replace(letters, r"\|[0-9]{0,2}(?=\|)", "")
+    letters = F.translate(F.regexp_replace(letters, r"\|[a-z0-9 ]+(?=\|)", "|."), "|", "")
+    starts = F.regexp_replace("pieces", r"\|(?=" + "|".join(map(_pattern, SENTENCES.values())).replace(r"\|(?:", "(?:") + ")", "|!")
+    found = pieces.select("doc_id", F.coalesce(letters, F.lit("")).alias("_left"), F.split(starts, r"\|").alias("_pieces"))
     names = []
     for i, (rule, name) in enumerate(RULES):
         found = found.withColumn(f"_rule{i}", F.when(F.contains("_left", F.lit(rule)), F.lit(name))).withColumn(
@@ -64,5 +78,5 @@ def scan(docs: DataFrame) -> DataFrame:
         names.append(f"_rule{i}")
     return found.select(
         "doc_id", F.array_sort(F.array_distinct(F.array_compact(F.array(*names)))).alias("licenses"),
-        F.coalesce(F.expr("filter(transform(letters, (x, i) -> IF(x = '.', NULL, i)), i -> i IS NOT NULL)"),
+        F.coalesce(F.expr("filter(transform(_pieces, (x, i) -> IF(startswith(x, '!'), i - 1, NULL)), i -> i IS NOT NULL)"),
                    F.expr("CAST(array() AS array<int>)")).alias("sentences"))
