@@ -1,7 +1,7 @@
 """Quality rules under weak supervision.
 
-Each rule looks at a few measures of a text and votes for or against it, or abstains. No single vote
-decides. Expectation-maximisation estimates from the votes of the whole corpus alone how often each
+Each rule looks at a few measures of a text and votes for or against it, or abstains. Where most texts
+are good, a single vote against a text rejects it, even if its rule is often wrong. Expectation-maximisation estimates from the votes of the whole corpus alone how often each
 rule votes each way on good and on bad texts. With that, the votes on a text give the probability that
 it is good. Two plain limits stand beside the votes: texts of under ten words, and texts of which over
 a fifth is repeated, fail at once.
