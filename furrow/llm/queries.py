@@ -15,6 +15,7 @@ from furrow.llm import (
     conversations,
     edit_fingerprints,
     license_scan,
+    mixing,
     packing,
     personal_data,
     quality_classifier,
@@ -112,3 +113,10 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
 def rendered_conversations(spark: SparkSession, root: str) -> DataFrame:
     """Every logged conversation that is not the beginning of another, as one text."""
     return conversations.render_maximal(read_table(spark, root, "conversations"))
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix of all sources by weight takes."""
+    sized = stored(read_table(spark, root, "documents").select("doc_id", "source", *mixing.measures()), "sizes")
+    return mixing.take(sized, mixing.plan(sized)).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
