@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from furrow.llm import (
     conversations,
+    divergence,
     edit_fingerprints,
     license_scan,
     mixing,
@@ -120,3 +121,8 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     sized = stored(read_table(spark, root, "documents").select("doc_id", "source", *mixing.measures()), "sizes")
     return mixing.take(sized, mixing.plan(sized)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
+
+
+def source_divergences(spark: SparkSession, root: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and which terms set each apart."""
+    return divergence.audit(read_table(spark, root, "documents"))
