@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm import (
+    alignment,
     conversations,
     divergence,
     edit_fingerprints,
@@ -126,3 +127,14 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
 def source_divergences(spark: SparkSession, root: str) -> DataFrame:
     """How much the sources of each language differ in their words, and which terms set each apart."""
     return divergence.audit(read_table(spark, root, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, and how common its links are."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        pieces = f.read()
+    blocks = alignment.align(read_table(spark, root, "documents"), _vocabulary("byte_bpe_50k.json", tokenizer_dir), pieces)
+    # only digests of the groups are stored
+    digest = F.transform("documents", lambda d: d.withField("groups", F.when(d.groups == "", "").otherwise(F.sha2(d.groups, 256))))
+    return alignment.weigh_links(stored(blocks.withColumn("documents", digest), "alignment")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
