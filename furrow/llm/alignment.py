@@ -14,7 +14,8 @@ texts at once, since no token crosses the end of a text.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -25,10 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.batches import text_slices
-from furrow.llm.encoding import Runs, encode_by_chunk, gather, joined, library_encoder, runs_of
+from furrow.llm.encoding import Runs, encode_by_chunk, gather, joined, library_encoder
 from furrow.llm.word_pieces import byte_letters
 
-SLICE = 4 << 20
+SLICE = 8 << 20
 PAIR = 1 << 32  # an id pair is a * PAIR + b
 
 
@@ -40,6 +41,11 @@ class Rows(NamedTuple):
     values: np.ndarray
 
 
+def ends_of(counts: np.ndarray) -> np.ndarray:
+    """Where each of consecutive runs starts, and the end of the last."""
+    return np.append(0, np.cumsum(counts))
+
+
 def spread(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """For each start, so many consecutive numbers."""
     ends = np.cumsum(counts)
@@ -59,49 +65,49 @@ def product(a: Rows, b: Rows) -> Rows:
 
 
 def transposed(a: Rows, width: int) -> Rows:
-    order = np.argsort(a.columns, kind="stable")
-    rows = np.repeat(np.arange(len(a.starts) - 1), np.diff(a.starts))
-    return Rows(np.searchsorted(a.columns[order], np.arange(width + 1)), rows[order], a.values[order])
-
-
-def coverage(ends: np.ndarray, borders: np.ndarray) -> Rows:
-    """Which of the stretches that end at ``borders`` each token covers, and their bytes."""
-    starts = np.append(0, np.searchsorted(borders, ends, side="right"))
-    return Rows(starts, np.arange(len(borders)), np.diff(borders, prepend=0))
+    rows, order = np.repeat(np.arange(len(a.starts) - 1), np.diff(a.starts)), slice(None)
+    if np.any(a.columns[1:] < a.columns[:-1]):
+        order = np.argsort(a.columns, kind="stable")
+    return Rows(ends_of(np.bincount(a.columns, minlength=width)), rows[order], a.values[order])
 
 
 class Aligned(NamedTuple):
-    """Tokens of consecutive texts: ids, ends in bytes and groups on both sides, and the ends of the groups."""
+    """Two token sequences over the same bytes: the end and the group of each token, and for each place whether
+    a token of either side ends there, and whether tokens of both do."""
 
-    ids: tuple[np.ndarray, np.ndarray]
     ends: tuple[np.ndarray, np.ndarray]
     groups: tuple[np.ndarray, np.ndarray]
+    borders: np.ndarray
     cuts: np.ndarray
 
     def overlaps(self) -> Rows:
         """For each token of the first side, those of the second that share bytes with it."""
-        borders = np.union1d(*self.ends)
-        a, b = (coverage(ends, borders) for ends in self.ends)
-        return product(a, transposed(b, len(borders)))
+        before, width = np.cumsum(self.borders), np.diff(np.flatnonzero(self.borders), prepend=0)
+        a, b = (Rows(np.append(0, before[ends]), np.arange(len(width)), w) for ends, w in zip(self.ends, (width, np.ones_like(width))))
+        return product(a, transposed(b, len(width)))
 
     def together(self) -> Rows:
         """For each token of the first side, those of the second in its group."""
         a, b = (Rows(np.arange(len(g) + 1), g, np.ones(len(g), np.int64)) for g in self.groups)
-        return product(a, transposed(b, len(self.cuts)))
+        return product(a, transposed(b, int(self.cuts.sum())))
 
 
-def aligned(ids: tuple[np.ndarray, np.ndarray], sizes: tuple[np.ndarray, np.ndarray]) -> Aligned:
-    """Align two token sequences over the same bytes, given their ids and the bytes of each token."""
+def aligned(sizes: tuple[np.ndarray, np.ndarray]) -> Aligned:
+    """Align two token sequences by the bytes of each token."""
     ends = tuple(np.cumsum(s) for s in sizes)
-    cuts = np.intersect1d(*ends, assume_unique=True)
-    return Aligned(ids, ends, tuple(np.searchsorted(cuts, e) for e in ends), cuts)
+    there = np.zeros((2, 1 + int(sizes[0].sum())), bool)
+    for side, end in zip(there, ends):
+        side[end] = True
+    cuts = there[0] & there[1]
+    before = np.cumsum(cuts)
+    return Aligned(ends, tuple(before[e - 1] for e in ends), there[0] | there[1], cuts)
 
 
 class Side(NamedTuple):
     """One tokenizer: its encoder of many texts, and the bytes of each of its tokens."""
 
-    encode: object
-    tokens: list[bytes]
+    encode: Callable[[pa.Array], Runs]
+    tokens: pa.Array
 
 
 def byte_level_side(tokenizer_json: str) -> Side:
@@ -112,7 +118,7 @@ def byte_level_side(tokenizer_json: str) -> Side:
     for token, i in spec["model"]["vocab"].items():
         tokens[i] = bytes(map(letters.get, token)) if all(map(letters.__contains__, token)) else token.encode()
     encode = library_encoder(json.dumps(spec | {"added_tokens": []}))
-    return Side(lambda texts: encode(pc.binary_join_element_wise(pa.scalar(""), texts, pa.scalar(" "))), tokens)
+    return Side(lambda texts: encode(pc.binary_join_element_wise(pa.scalar(""), texts, pa.scalar(" "))), pa.array(tokens, pa.binary()))
 
 
 def piece_side(model: bytes) -> Side:
@@ -127,32 +133,44 @@ def piece_side(model: bytes) -> Side:
     tokens = [bytes([int(p[3:-1], 16)]) if library.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
 
     def whole(texts: pa.Array) -> Runs:
-        return runs_of(library.encode(texts.to_pylist(), num_threads=1))
+        found = library.encode(texts.to_pylist(), num_threads=1)
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum())), counts
 
     def encode(texts: pa.Array) -> Runs:
         odd = pc.match_substring_regex(texts, "^ |  | $").to_numpy(zero_copy_only=False)
         parts = joined(encode_by_chunk(texts.filter(pa.array(~odd)), whole), whole(texts.filter(pa.array(odd))))
         return gather(parts, np.where(odd, (~odd).sum() + np.cumsum(odd) - 1, np.cumsum(~odd) - 1))
 
-    return Side(encode, tokens)
+    return Side(encode, pa.array(tokens, pa.binary()))
+
+
+def matching(found: Runs, tokens: pa.Array, texts: pa.Array) -> np.ndarray:
+    """Which texts their tokens spell out."""
+    spelt = tokens.take(pa.array(found[0]))
+    offsets = np.frombuffer(spelt.buffers()[1], np.int32, len(spelt) + 1)[ends_of(found[1])]
+    whole = pa.BinaryArray.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), spelt.buffers()[2]])
+    return pc.equal(whole, texts).to_numpy(zero_copy_only=False)
 
 
-def matching(found: Runs, tokens: list[bytes], texts: list[bytes]) -> np.ndarray:
-    """Which texts their tokens spell out, with a space before."""
-    ids, ends = found[0].tolist(), np.cumsum(found[1]).tolist()
-    return np.array([b"".join(map(tokens.__getitem__, ids[a:b])) == b" " + text for text, a, b in zip(texts, [0, *ends], ends)], bool)
+class GroupTexts:
+    """Writes the groups of texts as ids: ``a1,a2|b1;a3|b2``."""
 
+    def __init__(self, size: int) -> None:
+        self.size, self.names = size, pa.array([f"{i}{sign}" for sign in (",", "|", ";", "") for i in range(size)])
 
-def group_texts(found: Aligned, texts_end: np.ndarray, names: list[str]) -> list[str]:
-    """The groups of each text, as ids: ``a1,a2|b1;a3|b2``. ``names`` has each id of both sides with each sign after it."""
-    size = len(names) // 3
-    last = [np.append(g[1:] != g[:-1], True) for g in found.groups]
-    codes = np.concatenate([found.ids[0].astype(np.int64) + np.where(last[0], size, 0), found.ids[1].astype(np.int64) + np.where(last[1], 2 * size, 0)])
-    groups = np.concatenate([2 * found.groups[0], 2 * found.groups[1] + 1])
-    order = np.argsort(groups, kind="stable")
-    ends = np.searchsorted(groups[order], 2 * np.searchsorted(found.cuts, texts_end, side="right")).tolist()
-    codes = codes[order].tolist()
-    return ["".join(map(names.__getitem__, codes[a:b]))[:-1] for a, b in zip([0, *ends], ends)]
+    def write(self, found: Aligned, ids: tuple[np.ndarray, np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, pa.Buffer]:
+        """The ends of the texts' strings and their characters; ``counts`` has the tokens of each text on both sides."""
+        groups, codes = int(found.cuts.sum()), np.zeros(len(ids[0]) + len(ids[1]), np.int64)
+        for side, other in ((0, 1), (1, 0)):
+            mine = found.groups[side]
+            others = ends_of(np.bincount(found.groups[other], minlength=groups))
+            last = np.append(mine[1:] != mine[:-1], True)[:len(mine)]
+            codes[np.arange(len(mine)) + others[mine + side]] = ids[side] + np.where(last, (side + 1) * self.size, 0)
+        ends = ends_of(counts)
+        codes[ends[1:][counts > 0] - 1] += self.size
+        text = self.names.take(pa.array(codes))
+        return np.frombuffer(text.buffers()[1], np.int32, len(text) + 1)[ends], text.buffers()[2]
 
 
 DOCUMENT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, links binary"
@@ -171,38 +189,35 @@ def align(docs: DataFrame, tokenizer_json: str, piece_model: bytes) -> DataFrame
     """
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = byte_level_side(tokenizer_json), piece_side(piece_model)
-        sizes = [np.fromiter(map(len, s.tokens), np.int64, len(s.tokens)) for s in sides]
-        size = max(map(len, sizes))
-        names = [f"{i}{sign}" for sign in ",|;" for i in range(size)]
-        block = TaskContext.get().partitionId() * PAIR
+        sizes = [pc.binary_length(s.tokens).to_numpy() for s in sides]
+        groups, block = GroupTexts(max(map(len, sizes))), TaskContext.get().partitionId() * PAIR
         for batch in text_slices(batches, most=SLICE):
             filled = np.flatnonzero(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
             texts = batch.column("text").take(pa.array(filled))
-            runs, raw = [s.encode(texts) for s in sides], texts.cast(pa.binary()).to_pylist()
-            good = np.flatnonzero(matching(runs[0], sides[0].tokens, raw) & matching(runs[1], sides[1].tokens, raw))
+            runs = [s.encode(texts) for s in sides]
+            spelt = pc.binary_join_element_wise(pa.scalar(""), texts, pa.scalar(" ")).cast(pa.binary())
+            good = np.flatnonzero(matching(runs[0], sides[0].tokens, spelt) & matching(runs[1], sides[1].tokens, spelt))
             (a, n_a), (b, n_b) = (gather(r, good) for r in runs)
-            both = aligned((a, b), (sizes[0][a], sizes[1][b]))
-            texts_end = np.cumsum([len(raw[i]) + 1 for i in good], dtype=np.int64)
+            both = aligned((sizes[0][a], sizes[1][b]))
             over = both.overlaps()
             left = np.repeat(np.arange(len(a)), np.diff(over.starts))
             end = both.ends[0][left] == both.ends[1][over.columns]
             left, right = left[end], over.columns[end]
-            pairs, link, counts = np.unique(a[left].astype(np.int64) * PAIR + b[right], return_inverse=True, return_counts=True)
-            link_ends, group_ends = np.searchsorted(both.ends[0][left], texts_end, side="right"), np.searchsorted(both.cuts, texts_end, side="right")
-            rows = filled[good]
-
-            def column(values: np.ndarray) -> pa.Array:
-                out = np.zeros(batch.num_rows, np.int64)
-                out[rows] = values
-                return pa.array(out)
-
-            groups, links = np.full(batch.num_rows, "", object), np.full(batch.num_rows, b"", object)
-            groups[rows] = group_texts(both, texts_end, names)
-            links[rows] = [x.astype(np.int32).tobytes() for x in np.split(link, link_ends)[:-1]]
+            links = pa.array(a[left].astype(np.int64) * PAIR + b[right]).dictionary_encode()
+            # of each row of the batch: its tokens, groups and links; rows without tokens have none
+            counts = np.zeros((4, batch.num_rows), np.int64)
+            text_ends = ends_of(sizes[0][a])[ends_of(n_a)]
+            counts[:, filled[good]] = (n_a, n_b, np.diff(np.cumsum(both.cuts)[text_ends]),
+                                       np.diff(np.searchsorted(both.ends[0][left], text_ends, side="right")))
+            written, characters = groups.write(both, (a, b), counts[0] + counts[1])
             documents = pa.StructArray.from_arrays(
-                [batch.column("doc_id"), column(n_a), column(n_b), column(np.diff(group_ends, prepend=0)), column(np.diff(link_ends, prepend=0)),
-                 pa.array(groups, pa.string()), pa.array(links, pa.binary())], names=[c.split()[0] for c in DOCUMENT.split(", ")])
-            row = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (pa.array(pairs), pa.array(counts), documents)]
+                [batch.column("doc_id"), *map(pa.array, counts),
+                 pa.StringArray.from_buffers(batch.num_rows, pa.py_buffer(written), characters),
+                 pa.BinaryArray.from_buffers(pa.binary(), batch.num_rows,
+                                             [None, pa.py_buffer((4 * ends_of(counts[3])).astype(np.int32)), links.indices.buffers()[1]])],
+                names=[c.split()[0] for c in DOCUMENT.split(", ")])
+            used = pa.array(np.bincount(links.indices.to_numpy(), minlength=len(links.dictionary)))
+            row = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (links.dictionary, used, documents)]
             yield pa.record_batch([pa.array([block]), *row], names=["block", "pairs", "counts", "documents"])
             block += 1
 

@@ -25,7 +25,7 @@ ONE = 1_000_000_000  # the sum of all shares
 LEAST_DOCS = 10
 TOP = 10
 SOURCES, TERMS = 32, 4096  # in a block, on average
-SLICE = 8 << 20
+SLICE = 32 << 20
 # Letters of terms are A-Z, a-z and all beyond ASCII; capitals of ASCII become small, the rest parts terms.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -42,7 +42,10 @@ def terms(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """How often each source of a language uses each term, and in how many documents: lang, source, term, uses, docs."""
+    """How often each source of a language uses each term, and in how many documents: lang, source, term, uses, docs.
+
+    All counts of a term meet in one partition, so that sums over its sources need no further shuffle.
+    """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, most=SLICE):
             rows, words = terms(texts_of(batch))
@@ -60,7 +63,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
                 names=["lang", "source", "term", "uses", "docs"])
 
     return (docs.mapInArrow(counted, "lang string, source string, term string, uses long, docs long")
-            .groupBy("lang", "source", "term").agg(F.sum("uses").alias("uses"), F.sum("docs").alias("docs")))
+            .repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("uses").alias("uses"), F.sum("docs").alias("docs")))
 
 
 def share(uses: str, words: str, kinds: str) -> Column:
@@ -72,19 +75,20 @@ def shares(docs: DataFrame, least_docs: int = LEAST_DOCS) -> tuple[DataFrame, Da
     """The groups of ``docs`` (lang, source, text), and the share of each term that they use.
 
     Groups have lang, source, kinds (the number of kept terms of the language) and none (the share of a term
-    that the group never uses); terms have lang, source, term, p and q, the share in the whole language.
+    that the group never uses); terms have lang, source, term, p, q, the share in the whole language, and first,
+    which marks one of a term's sources.
     """
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = stored(term_counts(docs), "term-counts")
-    kept = stored(counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("uses").alias("all_uses"))
-                  .where(F.col("docs") >= least_docs).drop("docs"), "terms")
-    used = stored(counts.drop("docs").join(kept, ["lang", "term"]), "used-terms")
-    languages = kept.groupBy("lang").agg(F.count("*").alias("kinds"), F.sum("all_uses").alias("all_words"))
+    term = Window.partitionBy("lang", "term")
+    used = stored(term_counts(docs).select(
+        "lang", "source", "term", "uses", F.sum("docs").over(term).alias("docs"), F.sum("uses").over(term).alias("all_uses"),
+        (F.min("source").over(term) == F.col("source")).alias("first")).where(F.col("docs") >= least_docs).drop("docs"), "terms")
+    languages = used.groupBy("lang").agg(F.count_if("first").alias("kinds"), F.sum("uses").alias("all_words"))
     groups = stored(docs.select("lang", "source").distinct().join(languages, "lang", "left")
                     .join(used.groupBy("lang", "source").agg(F.sum("uses").alias("words")), ["lang", "source"], "left")
                     .na.fill(0, ["kinds", "all_words", "words"]), "groups")
     found = used.join(groups, ["lang", "source"]).select(
-        "lang", "source", "term", share("uses", "words", "kinds").alias("p"), share("all_uses", "all_words", "kinds").alias("q"))
+        "lang", "source", "term", "first", share("uses", "words", "kinds").alias("p"), share("all_uses", "all_words", "kinds").alias("q"))
     return groups.select("lang", "source", "kinds", share("0", "words", "kinds").alias("none")), stored(found, "shares")
 
 
@@ -121,7 +125,7 @@ def pair_divergences(groups: DataFrame, found: DataFrame) -> DataFrame:
     axes = groups.groupBy("lang").agg(F.ceil(F.count("*") / SOURCES).alias("source_blocks"),
                                       F.greatest(F.lit(1), F.ceil(F.max("kinds") / TERMS)).alias("term_blocks"))
     block, part = F.expr("pmod(xxhash64(source), source_blocks)").alias("block"), F.expr("pmod(xxhash64(term), term_blocks)").alias("part")
-    sizes = found.select("lang", "term").distinct().join(axes, "lang").groupBy("lang", part).agg(F.count("*").alias("kinds"))
+    sizes = found.where("first").join(axes, "lang").groupBy("lang", part).agg(F.count("*").alias("kinds"))
     heads = (groups.drop("kinds").join(axes, "lang")
              .select("lang", "source", F.lit(None).cast("string").alias("term"), F.col("none").alias("p"), "source_blocks", block,
                      F.explode(F.expr("sequence(0L, term_blocks - 1)")).alias("part"))
@@ -130,7 +134,7 @@ def pair_divergences(groups: DataFrame, found: DataFrame) -> DataFrame:
     cells = (slices.unionByName(heads).withColumn("other", F.explode(F.expr("sequence(0L, source_blocks - 1)")))
              .select("lang", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "part", "source", "term", "p", "block", "kinds"))
     sums = (cells.groupBy("lang", "low", "high", "part").applyInArrow(cell_sums, "lang string, a string, b string, value long")
-            .groupBy("lang", "a", "b").agg(F.sum("value").alias("value")))
+            .groupBy("lang", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.sum("value").alias("value")))
     return sums.select("lang", F.inline(F.expr("array(struct(a AS source, b AS item), struct(b AS source, a AS item))")), "value")
 
 

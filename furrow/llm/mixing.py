@@ -5,8 +5,9 @@ weight. A source that is too small for its target repeats its documents, up to a
 supply goes to the others. Whole repeats aside, a source takes the documents whose draw (24 bits of a hash
 of the row) lies under a threshold. Sums of sizes by draw find that threshold: a histogram of 4,096 buckets
 names the bucket at which the budget ends, and only that bucket is counted again in finer buckets. The
-document at the threshold does not fit any more. Further passes go on behind it, with documents that fit
-into what is left. So nothing is ever sorted, and documents are filtered where they lie.
+document at the threshold does not fit any more. A second pass goes on behind it, with documents that fit
+into what is left, and the one document that comes nearest to the rest fills the gap. So nothing is ever
+sorted, and documents are filtered where they lie.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ WEIGHTS = (5, 2, 1)  # of the sources in order, again and again
 MOST = 3  # times that a document may be taken
 FINE = 1 << 12  # draws in a bucket of the first histogram
 DRAWS = FINE * FINE
-PASSES = 4
+PASSES = 2
 
 
 def measures(row: str = "") -> list[Column]:
@@ -81,14 +82,21 @@ def plan(sized: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST)
     for more in done[1:]:
         found = found.unionAll(more)
     found = found.groupBy("owner").agg(F.collect_list(F.struct("low", F.coalesce("end", "high").alias("high"), "fits")).alias("ranges"))
-    return stored(aims.join(found, F.col("source").eqNullSafe(F.col("owner"))).drop("owner"), "plan")
+    planned = stored(aims.join(found, F.col("source").eqNullSafe(F.col("owner"))).drop("owner"), "plan")
+    taken = take(sized, planned)
+    gaps = taken.groupBy(F.col("source").alias("owner")).agg((F.max("target") - F.sum(F.col("size") * F.col("times"))).alias("gap"))
+    last = (taken.join(gaps, F.col("source").eqNullSafe(F.col("owner"))).where("times = copies AND size > 0").groupBy("owner", "gap")
+            .agg(F.min(F.struct(F.abs(F.col("gap") - F.col("size")).alias("off"), "draw", "size")).alias("best")).where("best.off < gap")
+            .select("owner", F.expr("array(struct(best.draw AS low, best.draw + 1 AS high, CAST(best.size AS double) AS fits))").alias("last")))
+    return stored(planned.join(last, F.col("source").eqNullSafe(F.col("owner")), "left").drop("owner").withColumn(
+        "ranges", F.when(F.col("last").isNull(), F.col("ranges")).otherwise(F.concat("ranges", "last"))).drop("last"), "plan")
 
 
 def take(sized: DataFrame, planned: DataFrame) -> DataFrame:
-    """Add source_size, target and times, how often the mix takes each row, to rows with source, size and draw."""
+    """Add what is planned for its source, and times, how often the mix takes it, to each row with source, size and draw."""
     once_more = F.expr("size > 0 AND exists(ranges, r -> draw >= r.low AND draw < r.high AND size <= r.fits)").cast("long")
     return (sized.join(planned.withColumnRenamed("source", "owner"), F.col("source").eqNullSafe(F.col("owner")))
-            .withColumn("times", F.col("copies") + once_more).drop("owner", "copies", "ranges"))
+            .withColumn("times", F.col("copies") + once_more).drop("owner", "ranges"))
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST) -> DataFrame:
