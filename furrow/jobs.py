@@ -32,6 +32,11 @@ YIELDS = layout("A01100")
 RUN_TIME = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
 
+def _stamp(now: dt.datetime) -> str:
+    """The batch of a log's rows: a run at a time replaces what the same run left there."""
+    return now.strftime("%Y%m%dT%H%M%S%f")
+
+
 def _lines(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_table(prepare(spark), root, "adm_lines"))
 
@@ -87,7 +92,7 @@ def enforce_schema(spark: SparkSession, root: str, warehouse: Warehouse | None =
     wh = warehouse or _warehouse(spark, "schema")
     typed = rec.typed_records(_lines(spark, root), CLD, keep_lines=True)
     checked = _once(typed.select("file_name", "archive_name", "line_number", "valid", "reasons", "line"))
-    loading.quarantine(checked, CLD, wh)
+    loading.quarantine(checked, CLD, wh, uuid.uuid4().hex)
     return checked.select("file_name", "line_number", "valid", "reasons")
 
 
@@ -147,14 +152,22 @@ def load_record_files(spark: SparkSession, root: str, warehouse: Warehouse | Non
                          "rows_rejected", "rows_upserted")
 
 
+def load_landing_folder(spark: SparkSession, landing_root: str, warehouse: Warehouse | None = None,
+                        now: dt.datetime = RUN_TIME) -> DataFrame:
+    """Load the text files and ZIP archives below a folder; size, digest and counts of each file and member."""
+    wh = warehouse or _warehouse(spark, "landing")
+    return loading.load_folder(prepare(spark), landing_root, wh, now, run_id=uuid.uuid4().hex).drop("error")
+
+
 def load_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per archive member and per archive: rows processed, upserted and rejected."""
-    lines = _lines(spark, root)
+    lines = _lines(spark, root).where("archive_name IS NOT NULL")
     return loading.load_summary(lines, staging.stage_record_lines(lines))
 
 
 def _members(spark: SparkSession, root: str) -> DataFrame:
-    lines = _lines(spark, root)
+    """The members of the archives that a load of the requests reads."""
+    lines = loading.requested_lines(read_table(spark, root, "load_requests"), read_table(spark, root, "file_manifest"), _lines(spark, root))
     return loading.member_load_counts(lines, staging.stage_record_lines(lines))
 
 
@@ -184,17 +197,11 @@ def outcome_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def append_ingestion_log(spark: SparkSession, root: str, warehouse: Warehouse | None = None,
                          now: dt.datetime = RUN_TIME) -> DataFrame:
-    """Append one audit row per loaded archive of a run to the ingestion log; return the log.
-
-    The run is appended twice under one run id, as a replayed batch would be: the
-    log keeps one row per archive.
-    """
+    """Append one audit row per loaded archive of a run to the ingestion log; return the log."""
     wh = warehouse or _warehouse(spark, "audit")
     members = _members(spark, root).checkpoint()
     rows = loading.ingestion_log_rows(_outcomes(spark, root, members), members).checkpoint()
-    run_id = uuid.uuid4().hex
-    for _ in range(2):
-        loading.append_ingestion_log(rows, wh, run_id, now, now)
+    loading.append_ingestion_log(rows, wh, uuid.uuid4().hex, now, now)
     return wh.read_appended("ingestion_log").select("source", "filename", "record_type", "rows_processed",
                                                     "rows_upserted", "status", "error_message")
 
@@ -439,7 +446,7 @@ def scan_sources(spark: SparkSession, root: str, warehouse: Warehouse | None = N
     """
     wh = warehouse or _warehouse(spark, "scans")
     out = changes.scan_sources(_listed(spark, root), _manifest(spark, root))
-    wh.append("scan_log", changes.scan_record(out, now))
+    wh.append("scan_log", changes.scan_record(out, now), _stamp(now))
     return out.select("source", "year", "filename", "remote_date", "remote_size", "change")
 
 
@@ -568,7 +575,7 @@ def ingest_filings(spark: SparkSession, root: str, year: int | None = None, dry_
                                  dry_run=dry_run)
     if wh is not None:
         # the run's counts: files scanned, unparseable, outside the year, surviving keys
-        wh.append("ingest_reports", out["summary"].withColumn("ingested_at", F.lit(now).cast("timestamp")))
+        wh.append("ingest_reports", out["summary"].withColumn("ingested_at", F.lit(now).cast("timestamp")), _stamp(now))
     return out["catalog"].select(*documents.FILING_KEY, "filing_date", "storage_path", "file_size_bytes",
                                  "source_filename")
 
@@ -586,11 +593,13 @@ def ingest_handbooks(spark: SparkSession, root: str, document_short: str | None
                      now: dt.datetime = RUN_TIME, on_errors: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """The handbook catalog, or no rows (and no writes) when any manifest entry fails validation.
 
-    ``on_errors`` is called with all validation errors if there are any.
+    All validation errors go to the warehouse's log ``handbook_errors``, and to ``on_errors`` if it is given.
     """
     wh = None if dry_run else (warehouse or _warehouse(spark, "handbooks"))
     out = catalog.ingest_handbooks(_handbooks(spark, root), _document_files(spark, root), wh, now,
                                    document_short=document_short, contents=contents, dry_run=dry_run)
+    if wh is not None:
+        wh.append("handbook_errors", out["errors"], _stamp(now))
     if on_errors is not None and not out["errors"].isEmpty():
         on_errors(out["errors"])
     return out["catalog"].select("document_short", "document_full", "fcic_number", "document_version",
@@ -610,7 +619,7 @@ def refresh_serving_views(spark: SparkSession, root: str, warehouse: Warehouse |
     wh = warehouse or _warehouse(spark, "serving")
     columns = dict.fromkeys(serving.COMBINATION_DIMENSIONS + serving.COVERAGE_DIMENSIONS)
     offers = _once(_offers(spark, root).select(*columns))
-    wh.append("view_refreshes", views.refresh_views(offers, wh))
+    wh.append("view_refreshes", views.refresh_views(offers, wh), uuid.uuid4().hex)
     return wh.read(views.COVERAGE_VIEW)
 
 

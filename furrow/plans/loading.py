@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from furrow.layouts import LAYOUTS, Layout, registry_rows
 from furrow.operators.dedup import dedup_last_wins
-from furrow.operators.merge import upsert_null_safe
 from furrow.operators.ordering import global_rank
 from furrow.operators.records import (
     key_text,
@@ -29,8 +28,10 @@ from furrow.operators.records import (
     typed_records,
     with_record_type,
 )
-from furrow.session import shared_dir
+from furrow.session import new_work_dir, shared_dir
+from furrow.sinks import keyed
 from furrow.sinks.warehouse import Warehouse
+from furrow.sources import archives, landing
 
 
 def loaded_table(lines: DataFrame, lay: Layout, *, with_position: bool = False) -> DataFrame:
@@ -195,14 +196,11 @@ def ingestion_log_rows(outcomes: DataFrame, members: DataFrame) -> DataFrame:
 
 def append_ingestion_log(log_rows: DataFrame, warehouse: Warehouse, run_id: str,
                          started_at: dt.datetime, completed_at: dt.datetime) -> DataFrame:
-    """Append audit rows keyed by (run_id, filename); a replayed run adds nothing new."""
+    """Append a run's audit rows; a replayed run replaces its own."""
     rows = log_rows.select("*", F.lit(run_id).alias("run_id"),
                            F.lit(started_at).cast("timestamp").alias("started_at"),
                            F.lit(completed_at).cast("timestamp").alias("completed_at"))
-    existing = warehouse.read_appended("ingestion_log")
-    if existing is not None:
-        rows = rows.join(existing.select("run_id", "filename"), ["run_id", "filename"], "left_anti")
-    warehouse.append("ingestion_log", rows)
+    warehouse.append("ingestion_log", rows, run_id)
     return rows
 
 
@@ -241,52 +239,39 @@ def classify_files(lines: DataFrame) -> DataFrame:
                     F.col("target_table").isNotNull().alias("supported"), "phase")
 
 
-def quarantine(typed: DataFrame, lay: Layout, warehouse: Warehouse, run_id: str | None = None) -> None:
-    """Append the rejected lines of ``typed`` to the quarantine table of their layout, with every reason."""
+def quarantine(typed: DataFrame, lay: Layout, warehouse: Warehouse, run_id: str) -> None:
+    """Add the rejected lines of ``typed`` to the quarantine table of their layout, with every reason."""
     rejected = typed.filter(~F.col("valid")).select(
         "file_name", "archive_name", "line_number", F.lit(lay.table).alias("target_table"),
         "reasons", "line", F.lit(run_id).cast("string").alias("run_id"))
-    # one folder per table: concurrent appends to one folder would share a commit area
-    warehouse.append(f"quarantine/{lay.table}", rejected)
+    # one folder per table: concurrent writes to one folder would share a commit area
+    warehouse.append(f"quarantine/{lay.table}", rejected, run_id)
 
 
-def load_record_files(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, now: dt.datetime,
-                      run_id: str, *, layouts: tuple[Layout, ...] = LAYOUTS, parallel_tables: int = 8,
-                      staged: DataFrame | None = None, log_files: bool = False) -> DataFrame:
-    """Load lines into one typed table per record type, upserting into stored tables.
-
-    The lines are staged once, partitioned by record type, so that each table's
-    plan reads only its own partition instead of rescanning every line. Each
-    layout is typed once: the typed rows are written to a staging folder split by
-    validity, rejected rows go from there to the quarantine table with their
-    reasons, and valid rows are deduplicated (last per key in file and line
-    order) and merged into the stored table with NULL-equal keys, keeping each
-    key's first ``ingested_at``. Lookups load before core tables. With
-    ``log_files``, one audit row per loaded stand-alone file is appended to the
-    ingestion log. Returns the per-file counts.
-    """
-    from furrow.plans.staging import stage_record_lines
+def load_tables(spark: SparkSession, staged: DataFrame, warehouse: Warehouse, now: dt.datetime, run_id: str, *,
+                layouts: tuple[Layout, ...] = LAYOUTS, parallel_tables: int = 8, newest: bool = False) -> list[DataFrame]:
+    """Load lines staged by record type into one typed table per type; returns the verdict on each line.
 
-    if staged is None:
-        staged = stage_record_lines(lines)
+    Each layout is typed once: the typed rows are written to a staging folder split by validity. Rejected rows go
+    from there to the quarantine table with their reasons. Of the valid rows, the last one per key in file and line
+    order is merged into the stored table (see :mod:`furrow.sinks.keyed`; ``newest`` as there). Lookups load before core tables. A run that was stopped at
+    any point can be repeated under its ``run_id``.
+    """
     verdicts: dict[str, DataFrame] = {}
 
     def load_one(lay: Layout) -> None:
         typed_path = f"{warehouse.root}/_typed/{run_id}/{lay.table}"
         typed = typed_records(staged.filter(F.col("record_type") == lay.code).drop("record_type"), lay,
                               keep_lines=True)
-        typed.write.partitionBy("valid").parquet(typed_path)
+        typed.write.mode("overwrite").partitionBy("valid").parquet(typed_path)
         # the written schema (with a boolean partition column), also when a type has no lines
         typed = spark.read.schema(typed.schema).parquet(typed_path)
         verdicts[lay.code] = typed.select("file_name", "archive_name", "line_number", "valid", key_text(
             lay, {k: F.col(k) for k in lay.key}).alias("key_text"))
         quarantine(typed, lay, warehouse, run_id)
         incoming = (dedup_last_wins(typed.filter(F.col("valid")), lay.key)
-                    .select(*lay.output_columns, F.lit(now).cast("timestamp").alias("ingested_at")))
-        stored = warehouse.read_or_none(lay.table)
-        merged = incoming if stored is None else upsert_null_safe(stored, incoming, lay.key,
-                                                                   keep_stored=("ingested_at",))
-        warehouse.write(lay.table, merged)
+                    .select(*lay.output_columns, *keyed.POSITION, F.lit(now).cast("timestamp").alias("ingested_at")))
+        keyed.merge(warehouse, lay.table, incoming, lay.key, newest=newest, parts=1 if lay.phase == 1 else keyed.PARTS)
 
     # A record type without lines has nothing to upsert: its table is left as it is.
     present = present_record_types(staged)
@@ -298,13 +283,61 @@ def load_record_files(spark: SparkSession, lines: DataFrame, warehouse: Warehous
         with ThreadPoolExecutor(max_workers=max(1, min(len(batch), parallel_tables))) as pool:
             for done in [pool.submit(load_one, lay) for lay in batch]:
                 done.result()
+    return [verdicts[lay.code] for lay in layouts]
+
+
+def load_record_files(spark: SparkSession, lines: DataFrame, warehouse: Warehouse, now: dt.datetime,
+                      run_id: str, *, layouts: tuple[Layout, ...] = LAYOUTS, parallel_tables: int = 8,
+                      log_files: bool = False) -> DataFrame:
+    """Load lines into one typed table per record type (see :func:`load_tables`); returns the per-file counts.
+
+    The lines are staged once, partitioned by record type, so that each table's plan reads only its own
+    partition instead of rescanning every line. With ``log_files``, one audit row per loaded stand-alone file
+    is appended to the ingestion log.
+    """
+    from furrow.plans.staging import stage_record_lines
+
+    verdicts = load_tables(spark, stage_record_lines(lines), warehouse, now, run_id, layouts=layouts, parallel_tables=parallel_tables)
     # the counts come from the typed rows written above, not from typing the lines again
-    counts = counts_from_verdicts(lines, [verdicts[lay.code] for lay in layouts])
+    counts = counts_from_verdicts(lines, verdicts)
     if log_files:
         append_ingestion_log(file_log_rows(counts), warehouse, run_id, now, now)
     return counts
 
 
+def load_folder(spark: SparkSession, root: str, warehouse: Warehouse, now: dt.datetime, run_id: str) -> DataFrame:
+    """Load the text files and ZIP archives below a landing folder into the typed tables, and account for each.
+
+    Returns one row per text file and archive member: archive_name (NULL for a text file), file_name, size_bytes and
+    sha256 of its uncompressed bytes, record_type, supported, rows_processed, rows_rejected, rows_upserted and error.
+    Files of unregistered types have zeros. A file, archive or member that can't be read has an error, a damaged archive
+    without a member's name; the rest still loads. A text file whose name Spark's scan passes over has an error too.
+    """
+    files = landing.list_folder(spark, root)
+    archived = F.col("file_name").rlike(r"(?i)\.zip$")
+    hashed = landing.hash_files(files.where(~archived))
+    texts = files.where(~archived).join(hashed, "landing_path").select(
+        F.lit(None).cast("string").alias("archive_name"), "file_name", F.coalesce("file_size_bytes", "size_bytes").alias("size_bytes"), F.col("checksum").alias("sha256"),
+        F.coalesce("error", F.when(F.col("file_name").rlike("^[_.]"), F.lit("not loaded: the name begins with _ or a dot"))).alias("error"))
+    members, accounts = archives.read_archive_members(spark, files.where(archived).select("path", F.col("file_name").alias("archive_name")))
+    accounts = accounts.withColumnRenamed("member_name", "file_name")
+    units = new_work_dir(spark, "landed-units")
+    texts.unionByName(accounts).write.parquet(units)
+
+    columns = ["file_name", "archive_name", "line_number", "line", "record_type"]
+    lines = landing.read_text_lines(spark, root).select(*columns).unionByName(members.withColumnRenamed("member_name", "file_name").select(*columns))
+    verdicts = load_tables(spark, lines, warehouse, now, run_id)
+    found = with_record_type(spark.read.parquet(units))
+    if verdicts:
+        counts = _counts(reduce(DataFrame.unionByName, verdicts), ["archive_name", "file_name"]).withColumnsRenamed({"archive_name": "a", "file_name": "f"})
+        found = found.join(counts, F.col("archive_name").eqNullSafe(F.col("a")) & (F.col("file_name") == F.col("f")), "left")
+    else:
+        found = found.select("*", *[F.lit(None).cast("bigint").alias(c) for c in ("rows_processed", "rows_rejected", "rows_upserted")])
+    return found.select("archive_name", "file_name", "size_bytes", "sha256", "record_type",
+                        F.coalesce(F.col("record_type").isin([lay.code for lay in LAYOUTS]), F.lit(False)).alias("supported"),
+                        _zero("rows_processed"), _zero("rows_rejected"), _zero("rows_upserted"), "error")
+
+
 def file_log_rows(counts: DataFrame) -> DataFrame:
     """Audit rows of a record-file load: one per loaded (supported) file, 'success' or 'partial'."""
     loaded = counts.filter(F.col("supported"))
@@ -353,6 +386,12 @@ def counts_from_verdicts(lines: DataFrame, verdicts: list[DataFrame]) -> DataFra
                         _zero("rows_processed"), _zero("rows_rejected"), _zero("rows_upserted"))
 
 
+def requested_lines(requests: DataFrame, manifest: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of the archives that are requested, known and not parsed yet: all that a load has to read."""
+    wanted = manifest.where("NOT parsed").join(requests.select("manifest_key"), "manifest_key", "left_semi")
+    return lines.join(wanted.select(F.col("filename").alias("archive_name")).distinct(), "archive_name", "left_semi")
+
+
 def load_archives(spark: SparkSession, requests: DataFrame, manifest: DataFrame, lines: DataFrame,
                   warehouse: Warehouse, now: dt.datetime, run_id: str) -> DataFrame:
     """Load requested archives: typed tables, one log row per loaded archive, manifest marks.
@@ -361,20 +400,18 @@ def load_archives(spark: SparkSession, requests: DataFrame, manifest: DataFrame,
     lines has failed. The members of the remaining archives are loaded (lookups
     before core tables; one member's rejects do not stop the others), one audit
     row per archive is appended, and only archives without a rejected line are
-    marked parsed in a new manifest version. Returns one outcome row per key.
+    marked parsed in a new manifest version. Only lines of these archives are
+    staged, and each is typed once. Returns one outcome row per key.
     """
     from furrow.plans.staging import stage_record_lines
 
-    staged = stage_record_lines(lines.filter(F.col("archive_name").isNotNull()))
+    lines = requested_lines(requests, manifest, lines)
     shared_dir(spark)
-    # one row per member and per requested key: materialized once, so the table
-    # loads, the log and the manifest marks below do not each recount every member
-    members = member_load_counts(lines, staged).checkpoint()
+    verdicts = load_tables(spark, stage_record_lines(lines), warehouse, now, run_id)
+    # one row per member and per requested key: materialized once, so that the log
+    # and the manifest marks below do not each recount every member
+    members = unit_counts_from_verdicts(lines, verdicts).where("supported").checkpoint()
     outcomes = archive_outcomes(requests, manifest, lines, members).checkpoint()
-    loaded = outcomes.filter(F.col("status").isin("success", "partial")).select(
-        F.col("filename").alias("archive_name")).distinct()
-    load_record_files(spark, lines.join(loaded, "archive_name", "left_semi"), warehouse, now, run_id,
-                      staged=staged.join(loaded, "archive_name", "left_semi"))
     append_ingestion_log(ingestion_log_rows(outcomes, members), warehouse, run_id, now, now)
     warehouse.write("file_manifest", mark_parsed(manifest, outcomes, now))
     return outcomes

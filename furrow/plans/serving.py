@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators.merge import upsert as merge_upsert
 from furrow.operators.merge import upsert_null_safe as merge_upsert_null_safe
+from furrow.sinks.warehouse import Warehouse
 
 OFFER = "adm_insurance_offer_id"
 RY = "reinsurance_year"
@@ -230,3 +231,24 @@ def merged_with_origin(target: DataFrame, incoming: DataFrame, key: Sequence[str
     """The result of merging ``incoming`` into ``target``, with an ``origin`` column."""
     merge = merge_upsert_null_safe if null_safe else merge_upsert
     return merge(target, incoming, key, origin=True)
+
+
+def offer_sheets(labelled: DataFrame, prices: DataFrame, rates: DataFrame, dates: DataFrame, factors: DataFrame, history: DataFrame) -> DataFrame:
+    """One wide row for each labelled offer: names, the facts of its latest releases, and how many factors and yields it has."""
+    from furrow.plans.releases import newest_rows
+    out = labelled.select(OFFER, *GEOGRAPHY, "state_name", "county_name", "commodity_name", "plan_name")
+    for facts, columns in ((prices, ("projected_price", "harvest_price")), (rates, ("reference_rate", "exponent_value", "fixed_rate", "base_rate")),
+                           (dates, ("sales_closing_date", "final_planting_date", "acreage_reporting_date"))):
+        out = out.join(newest_rows(facts).select(OFFER, *columns), OFFER, "left")
+    for rows, name in ((current_coverage_factors(factors), "coverage_factors"), (history, "yield_years")):
+        out = out.join(rows.groupBy(OFFER).agg(F.count("*").alias(name)), OFFER, "left")
+    return out.na.fill(0, ["coverage_factors", "yield_years"])
+
+
+def publish(warehouse: Warehouse, table: str, rows: DataFrame, place: Sequence[str]) -> None:
+    """Write a table for lookups by ``place``: range-partitioned and sorted by it.
+
+    Each file then holds a narrow range of places, so a filter on them skips all other files and row groups by their
+    statistics. Readers see the old version of the table or the whole new one.
+    """
+    warehouse.write(table, rows.repartitionByRange(*place).sortWithinPartitions(*place))

@@ -2,9 +2,10 @@
 
 Each table lives in ``<root>/<table>/v<NNNNNNNN>/``. A write goes to the next
 version folder; readers take the highest version that has Spark's ``_SUCCESS``
-marker, so they never see a half-written table and are never blocked. Older
-versions stay in place until an operator prunes them. There is one writer per
-table at a time.
+marker, so they never see a half-written table and are never blocked. A version may hold
+some parts of its table only (folders named ``part=...``); the rest is then in
+earlier versions. Older versions stay in place until an operator prunes them.
+There is one writer per table at a time.
 """
 
 from __future__ import annotations
@@ -49,7 +50,19 @@ class Warehouse:
         return f"{self.root}/{table}/v{version:08d}"
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        return self.spark.read.parquet(*self.part_folders(table).values() or [self.path(table)])
+
+    def part_folders(self, table: str) -> dict[str, str]:
+        """The newest folder of each part of a table that is stored in parts."""
+        found: dict[str, str] = {}
+        for version in reversed(self.versions(table)):
+            fs, p = self._fs(self.path(table, version))
+            names = [st.getPath().getName().removeprefix("part=") for st in fs.listStatus(p) if st.getPath().getName().startswith("part=")]
+            for name in names:
+                found.setdefault(name, f"{self.path(table, version)}/part={name}")
+            if not names or len(found) == int(names[0].split("-")[-1]):
+                break
+        return found
 
     def read_or_none(self, table: str) -> DataFrame | None:
         return self.read(table) if self.exists(table) else None
@@ -58,18 +71,18 @@ class Warehouse:
         """Write ``df`` as the next version of ``table`` and return its folder."""
         vs = self.versions(table)
         target = f"{self.root}/{table}/v{(vs[-1] + 1) if vs else 1:08d}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("overwrite")  # of what a stopped write may have left there
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
         return target
 
-    def append(self, table: str, df: DataFrame) -> None:
-        """Append-only tables (logs) add files to one folder and never rewrite earlier rows."""
-        df.write.mode("append").parquet(f"{self.root}/{table}/log")
+    def append(self, table: str, df: DataFrame, batch: str | int) -> None:
+        """Add the rows of a batch to an append-only table (a log); adding the batch again replaces them."""
+        df.write.mode("overwrite").parquet(f"{self.root}/{table}/log/batch=b-{batch}")
 
     def read_appended(self, table: str) -> DataFrame | None:
         fs, p = self._fs(f"{self.root}/{table}/log")
         if not fs.exists(p):
             return None
-        return self.spark.read.parquet(f"{self.root}/{table}/log")
+        return self.spark.read.parquet(f"{self.root}/{table}/log").drop("batch")

@@ -4,17 +4,18 @@ Two entry points:
 
 * :func:`archive_lines` works on lines already expanded (the ``adm_lines``
   table, where a member's rows carry its archive's name) and the manifest.
-* :func:`read_zip_archives` expands real ZIP files. ZIP members cannot be
+* :func:`read_archive_members` expands real ZIP files. ZIP members cannot be
   split, so the unit of parallelism is the (archive, member) pair: a first pass
   lists members, Spark spreads the pairs over tasks, and each task streams its
-  member's lines with ``zipfile`` in bounded Arrow batches, never holding a whole
-  member in memory. Members of unregistered types are skipped before they are
-  inflated.
+  members with ``zipfile`` in bounded Arrow batches, never holding a whole
+  member in memory.
 """
 
 from __future__ import annotations
 
+import hashlib
 import io
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -24,16 +25,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.text import drop_trailing_cr, is_blank, record_type_of
-from furrow.layouts import LAYOUTS
+from furrow.layouts import BY_CODE, LAYOUTS, RECORD_TYPE_PATTERN
+from furrow.session import new_work_dir
 
-LINE_SCHEMA = "archive_name string, member_name string, member_index int, line_number bigint, line string, error string"
+LINE_SCHEMA = ("archive_name string, member_name string, member_index int, line_number bigint, line string, "
+               "size_bytes bigint, sha256 string, error string, record_type string")
 MEMBER_SCHEMA = "path string, archive_name string, member_name string, member_index int, error string"
 _BATCH_LINES = 8192
+# What reading a damaged, encrypted or missing archive raises; Arrow's own errors are values or system errors.
+UNREADABLE = (OSError, ValueError, EOFError, RuntimeError, NotImplementedError, zipfile.BadZipFile, zlib.error)
 
 _ARROW_MEMBERS = pa.schema([("path", pa.string()), ("archive_name", pa.string()), ("member_name", pa.string()),
                             ("member_index", pa.int32()), ("error", pa.string())])
 _ARROW_LINES = pa.schema([("archive_name", pa.string()), ("member_name", pa.string()), ("member_index", pa.int32()),
-                          ("line_number", pa.int64()), ("line", pa.string()), ("error", pa.string())])
+                          ("line_number", pa.int64()), ("line", pa.string()), ("size_bytes", pa.int64()),
+                          ("sha256", pa.string()), ("error", pa.string()), ("record_type", pa.string())])
 
 
 def archive_lines(manifest: DataFrame, lines: DataFrame, source: str = "adm") -> DataFrame:
@@ -58,86 +64,106 @@ def archive_lines(manifest: DataFrame, lines: DataFrame, source: str = "adm") ->
     return found.unionByName(missing)
 
 
-def _members_of(paths: Iterator) -> Iterator[pa.RecordBatch]:
-    for batch in paths:
-        for archive_path, archive_name in zip(batch.column("path").to_pylist(), batch.column("archive_name").to_pylist()):
-            names, idx = [], []
-            try:
-                with zipfile.ZipFile(_open(archive_path)) as zf:
-                    for i, info in enumerate(zf.infolist()):
-                        if not info.is_dir() and info.filename.lower().endswith(".txt"):
-                            names.append(info.filename)
-                            idx.append(i)
-                err = None
-            except (OSError, zipfile.BadZipFile) as e:
-                err = f"{type(e).__name__}: {e}"
-            if err is not None:
-                names, idx = [None], [None]
-            yield pa.RecordBatch.from_pydict({
-                "path": [archive_path] * len(names), "archive_name": [archive_name] * len(names),
-                "member_name": names, "member_index": idx, "error": [err] * len(names)}, schema=_ARROW_MEMBERS)
-
-
-def _open(path: str):
-    """A seekable binary file for a local path or a file-system URI (hdfs://, s3://, ...)."""
-    if "://" not in path:
-        return open(path.removeprefix("file:"), "rb")
+def file_system(path: str):
+    """The Arrow file system of a local path or a URI (hdfs://, s3://, ...), and the path in it, taken as it is."""
     from pyarrow import fs
-    filesystem, inner = fs.FileSystem.from_uri(path)
-    return filesystem.open_input_file(inner)
+    remote = None if path.startswith("file:") else re.match("([A-Za-z][A-Za-z0-9+.-]*://[^/]*)(.*)", path, re.DOTALL)
+    if not remote:
+        return fs.LocalFileSystem(), re.sub("^file:(//)?", "", path)
+    system, base = fs.FileSystem.from_uri(remote[1] + "/")
+    return system, base.rstrip("/") + remote[2]
+
+
+def open_file(path: str):
+    """A seekable binary file for a path of :func:`file_system`."""
+    system, inner = file_system(path)
+    return system.open_input_file(inner)
+
+
+def tasks_for(spark: SparkSession) -> int:
+    """How many tasks share files of unknown sizes: a few for each core, so that no core waits long for the last."""
+    return 4 * spark.sparkContext.defaultParallelism
+
+
+class _Digested(io.RawIOBase):
+    """A member's bytes on their way to a reader, counted and hashed."""
 
+    def __init__(self, member) -> None:
+        self.member, self.size, self.digest = member, 0, hashlib.sha256()
 
-def _lines_of(members: Iterator) -> Iterator[pa.RecordBatch]:
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        data = self.member.read(len(buffer))
+        buffer[:len(data)] = data
+        self.digest.update(data)
+        self.size += len(data)
+        return len(data)
+
+
+def _members_of(archives: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in archives:
+        for path, archive_name in zip(batch.column("path").to_pylist(), batch.column("archive_name").to_pylist()):
+            try:
+                with open_file(path) as file, zipfile.ZipFile(file) as zf:
+                    found = [(i, info.filename, None) for i, info in enumerate(zf.infolist())
+                             if not info.is_dir() and info.filename.lower().endswith(".txt")]
+            except UNREADABLE as e:
+                found = [(None, None, f"{type(e).__name__}: {e}")]
+            yield pa.RecordBatch.from_pylist([{"path": path, "archive_name": archive_name, "member_index": i, "member_name": name, "error": error}
+                                              for i, name, error in found], schema=_ARROW_MEMBERS)
+
+
+def _contents_of(members: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in members:
-        rows = batch.to_pylist()
-        for r in rows:
-            yield from _member_lines(r)
+        for member in batch.to_pylist():
+            yield from _member_contents(member)
 
 
-def _member_lines(member: dict) -> Iterator[pa.RecordBatch]:
-    """A member's lines in batches; if it is damaged, the lines before the fault and then a row with the error."""
-    def batch(first: int, lines: list[str | None], error: str | None = None) -> pa.RecordBatch:
-        n = len(lines)
-        return pa.RecordBatch.from_pydict({
-            "archive_name": [member["archive_name"]] * n, "member_name": [member["member_name"]] * n,
-            "member_index": [member["member_index"]] * n, "line_number": [None] if error else list(range(first, first + n)),
-            "line": lines, "error": [error] * n}, schema=_ARROW_LINES)
+def _member_contents(member: dict) -> Iterator[pa.RecordBatch]:
+    """A member's lines in batches, then a row without a line that accounts for it: its size and digest, or the error
+    that stopped its reading. Members of unregistered types give the last row only."""
+    def batch(rows: list[dict]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{k: member[k] for k in ("archive_name", "member_name", "member_index")} | r for r in rows], schema=_ARROW_LINES)
 
-    lines, first = [], 1
+    code = re.search(RECORD_TYPE_PATTERN, member["member_name"] or "")
+    code, first, lines = code and code[0] in BY_CODE and code[0], 1, []
+    account = {"error": member["error"]}
     try:
-        with zipfile.ZipFile(_open(member["path"])) as zf, zf.open(zf.infolist()[member["member_index"]]) as fh:
-            for raw in io.TextIOWrapper(fh, encoding="utf-8", errors="replace", newline="\n"):
-                lines.append(raw.removesuffix("\n"))
-                if len(lines) >= _BATCH_LINES:
-                    yield batch(first, lines)
-                    lines, first = [], first + len(lines)
-        fault = None
-    except (OSError, zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, NotImplementedError) as e:
-        fault = f"{type(e).__name__}: {e}"
+        if not member["error"]:
+            with open_file(member["path"]) as file, zipfile.ZipFile(file) as zf, zf.open(zf.infolist()[member["member_index"]]) as inner:
+                content = _Digested(inner)
+                reader = io.BufferedReader(content, 1 << 20)
+                if code:
+                    for raw in io.TextIOWrapper(reader, encoding="utf-8", errors="replace", newline="\n"):
+                        lines.append({"line_number": first + len(lines), "line": raw.removesuffix("\n"), "record_type": code})
+                        if len(lines) >= _BATCH_LINES:
+                            yield batch(lines)
+                            lines, first = [], first + len(lines)
+                else:
+                    while reader.read(1 << 20):
+                        pass
+                account = {"size_bytes": content.size, "sha256": content.digest.hexdigest()}
+    except UNREADABLE as e:
+        account = {"error": f"{type(e).__name__}: {e}"}
     if lines:
-        yield batch(first, lines)
-    if fault:
-        yield batch(0, [None], fault)
+        yield batch(lines)
+    yield batch([account | {"record_type": "account"}])
 
 
-def read_zip_archives(spark: SparkSession, archives: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Expand ZIP files into raw member lines; return (lines, errors of archives and members).
+def read_archive_members(spark: SparkSession, archives: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Expand ZIP files once, to a staged copy of their lines by record type; return (lines, accounts).
 
-    ``archives`` has ``path`` (a local path or a file-system URI that Arrow can
-    open on the executors) and ``archive_name``.
-    Bytes that are not UTF-8 are replaced, and a damaged member gives an error row while the rest load.
-    Lines keep every physical line (header included) so that the usual record
-    rules apply downstream; members of unregistered types are not inflated.
+    ``archives`` has ``path`` (a local path or a file-system URI that Arrow can open on the executors) and
+    ``archive_name``. Lines are those of members of registered types, headers included: archive_name, member_name,
+    member_index, line_number, line and record_type. Each text member has one row of accounts: archive_name,
+    member_name, size_bytes and sha256 of its uncompressed bytes, and error. A damaged member keeps the lines before
+    the fault; a damaged archive has one row without a member. Bytes that are not UTF-8 are replaced.
     """
-    codes = [lay.code for lay in LAYOUTS]
-    members = archives.select("path", "archive_name").mapInArrow(_members_of, MEMBER_SCHEMA)
-    errors = members.filter(F.col("error").isNotNull()).select("archive_name", "error")
-    wanted = members.filter(F.col("error").isNull() & record_type_of(F.col("member_name")).isin(codes))
-    # Members are the unit a ZIP can be read by: spread them one per task. The
-    # member list is small (one row per member), so it is counted and kept once.
-    wanted = wanted.checkpoint() if spark.sparkContext.getCheckpointDir() else wanted.persist()
-    n = max(1, wanted.count())
-    read = wanted.repartition(n, "archive_name", "member_name").drop("error").mapInArrow(_lines_of, LINE_SCHEMA)
-    damaged = read.filter(F.col("error").isNotNull())
-    return (read.filter(F.col("error").isNull()).drop("error"),
-            errors.withColumn("member_name", F.lit(None).cast("string")).unionByName(damaged.select("archive_name", "error", "member_name")))
+    members = archives.select("path", "archive_name").repartition(tasks_for(spark)).mapInArrow(_members_of, MEMBER_SCHEMA)
+    staged = new_work_dir(spark, "archive-members")
+    members.repartition(tasks_for(spark)).mapInArrow(_contents_of, LINE_SCHEMA).write.partitionBy("record_type").parquet(staged)
+    found = spark.read.schema(LINE_SCHEMA).parquet(staged)
+    return (found.where("record_type <> 'account'").select("archive_name", "member_name", "member_index", "line_number", "line", "record_type"),
+            found.where("record_type = 'account'").select("archive_name", "member_name", "size_bytes", "sha256", "error"))

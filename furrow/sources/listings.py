@@ -97,13 +97,7 @@ def relative_path(path: Column, root: str) -> Column:
     return F.when(F.startswith(plain, F.lit(folder)), F.substring(plain, len(folder) + 1, 1 << 30)).otherwise(plain)
 
 
-def read_landed_files(spark, root: str, glob: str = "*.[zZ][iI][pP]") -> DataFrame:
-    """Landed files under ``root``: landing path relative to root, SHA-256 and real size.
-
-    The digest is computed by Spark over the ``binaryFile`` content, one file per
-    value (files must be under 2 GB).
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
-                 .option("pathGlobFilter", glob).load(root)
-    return files.select(relative_path(F.col("path"), root).alias("landing_path"), F.sha2(F.col("content"), 256).alias("checksum"),
-                        F.length(F.col("content")).cast("bigint").alias("file_size_bytes"))
+def read_landed_files(spark, root: str, names: str = r"(?i).*\.zip") -> DataFrame:
+    """Landed files under ``root``: landing path relative to root, SHA-256 and real size, whatever their size."""
+    from furrow.sources.landing import hash_files, list_folder
+    return hash_files(list_folder(spark, root, names)).where("error IS NULL").select("landing_path", "checksum", "file_size_bytes")

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from furrow.layouts import LAYOUTS
-from furrow.sources.archives import read_zip_archives
+from furrow.sources.archives import read_archive_members
 
 
 def test_zip_members_round_trip(spark, small, tmp_path):
@@ -31,14 +31,14 @@ def test_zip_members_round_trip(spark, small, tmp_path):
         paths.append((str(path), arch))
     paths.append((str(tmp_path / "missing.zip"), "missing.zip"))
     listing = spark.createDataFrame(paths, "path string, archive_name string")
-    lines, errors = read_zip_archives(spark, listing)
+    lines, accounts = read_archive_members(spark, listing)
     got = lines.select("archive_name", F.col("member_name").alias("file_name"), "line_number", "line")
     codes = [lay.code for lay in LAYOUTS]
     want = spark.read.parquet(f"{small}/adm_lines.parquet").filter(
         F.col("archive_name").isNotNull() & F.regexp_extract("file_name", r"A\d{5}", 0).isin(codes))
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     assert want.select(*got.columns).exceptAll(got).count() == 0
-    assert [r["archive_name"] for r in errors.collect()] == ["missing.zip"]
+    assert [(r["archive_name"], r["member_name"]) for r in accounts.where("error IS NOT NULL").collect()] == [("missing.zip", None)]
 
 
 def test_a_damaged_member_does_not_stop_the_rest(spark, tmp_path):
@@ -48,7 +48,8 @@ def test_a_damaged_member_does_not_stop_the_rest(spark, tmp_path):
         zf.writestr("2026_A00030_X.txt", b"header\nna\xefve|1\r\n")
         zf.writestr("2026_A01040_X.txt", b"header\nDAMAGED\n")
     path.write_bytes(path.read_bytes().replace(b"DAMAGED", b"damaged"))
-    lines, errors = read_zip_archives(spark, spark.createDataFrame([(str(path), "a.zip")], "path string, archive_name string"))
+    lines, accounts = read_archive_members(spark, spark.createDataFrame([(str(path), "a.zip")], "path string, archive_name string"))
     good = lines.where("member_name LIKE '%A00030%'").orderBy("line_number").collect()
     assert [(r["line_number"], r["line"]) for r in good] == [(1, "header"), (2, "na\ufffdve|1\r")]
-    assert [(r["member_name"], "CRC" in r["error"]) for r in errors.collect()] == [("2026_A01040_X.txt", True)]
+    found = {r["member_name"]: (r["size_bytes"], r["error"] and "CRC" in r["error"]) for r in accounts.collect()}
+    assert found == {"2026_A00030_X.txt": (16, None), "2026_A01040_X.txt": (None, True)}
