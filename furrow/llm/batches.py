@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,22 @@ from pyspark.sql import DataFrame
 
 from furrow.session import new_work_dir
 
+class remembered:
+    """A function that keeps its results. Unlike those of functools, it travels to workers by value, without
+    them, so that workers need no installed copy of this package."""
+
+    def __init__(self, function: Callable) -> None:
+        self.function, self.results = function, {}
+
+    def __call__(self, *arguments):
+        if arguments not in self.results:
+            self.results[arguments] = self.function(*arguments)
+        return self.results[arguments]
+
+    def __reduce__(self):
+        return type(self), (self.function,)
+
+
 # Bytes of text that a task handles at a time. A longer text is handled alone.
 SLICE_BYTES = 16 << 20
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -22,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.batches import stored, task_count, text_slices, texts_of
+from furrow.llm.batches import remembered, stored, task_count, text_slices, texts_of
 
 SAMPLES = 256  # steps that a fingerprint keeps
 PERIOD = 4096  # steps after which the shared random bits repeat
@@ -39,7 +38,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@cache
+@remembered
 def stays() -> np.ndarray:
     """How many steps a walk stays on a character of each class that it reaches at each step."""
     moves = (mixed(np.arange(CLASSES * PERIOD)) & np.uint64(1)).astype(bool).reshape(CLASSES, PERIOD)
@@ -50,7 +49,7 @@ def stays() -> np.ndarray:
     return out.ravel()
 
 
-@cache
+@remembered
 def characters() -> tuple[np.ndarray, np.ndarray]:
     """For the low 16 bits of a character: where its class begins in ``stays()``, and its byte in a fingerprint."""
     marks = mixed(np.arange(1 << 16) + (1 << 50))
@@ -58,7 +57,7 @@ def characters() -> tuple[np.ndarray, np.ndarray]:
             ((marks >> np.uint64(32)) % np.uint64(255) + np.uint64(1)).astype(np.uint8))
 
 
-@cache
+@remembered
 def sampled(length_class: int) -> np.ndarray:
     """The steps that a length class samples: those with the least random numbers, ascending."""
     steps = np.arange(max(SAMPLES, math.ceil(2 * 2 ** (length_class / 4))))
@@ -112,7 +111,7 @@ def _walk(texts: list[str]) -> list[bytes]:
     return out
 
 
-@cache
+@remembered
 def _shared(short: int, long: int) -> tuple[np.ndarray, np.ndarray]:
     _, a, b = np.intersect1d(sampled(short), sampled(long), assume_unique=True, return_indices=True)
     return a, b

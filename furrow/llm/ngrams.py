@@ -5,11 +5,12 @@ A word is a run of bytes without ASCII white space.
 
 from __future__ import annotations
 
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
+from furrow.llm.batches import remembered
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 SPACES = b"\t\n\v\f\r "
 
@@ -21,7 +22,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@cache
+@remembered
 def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     ups, downs = np.full(length, _BASE, np.uint64), np.full(length, pow(_BASE, -1, 1 << 64), np.uint64)
     ups[0] = downs[0] = 1

@@ -55,8 +55,7 @@ def packed_sequences(spark: SparkSession, root: str, tokenizer_dir: str | None =
 def word_piece_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode all documents with a word-end vocabulary: digests of ids and decoded text."""
     vocabulary = _vocabulary("word_bpe_49k.json", tokenizer_dir)
-    encoded = word_pieces.encode(read_table(spark, root, "documents"), vocabulary)
-    return word_pieces.decode(encoded, vocabulary).select(
+    return word_pieces.encode(read_table(spark, root, "documents"), vocabulary, decoded=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +19,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.batches import text_slices, texts_of
+from furrow.llm.batches import remembered, text_slices, texts_of
 from furrow.llm.encoding import Runs, encode_by_chunk, split_ids
 
 NEVER = np.iinfo(np.int64).max
+SLICE = 4 << 20
 
 
-@cache
+@remembered
 def byte_letters() -> list[str]:
     """The printable character that stands for each byte in a byte-level vocabulary: itself where it is
     printable in Latin-1, else the next one from U+0100."""
@@ -35,6 +35,16 @@ def byte_letters() -> list[str]:
     return [chr(b if b in shown else next(others)) for b in range(256)]
 
 
+def token_names(tokenizer_json: str) -> list[str]:
+    """The name of each id of a vocabulary file, special tokens included."""
+    spec = json.loads(tokenizer_json)
+    ids = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    names = [""] * (max(ids.values()) + 1)
+    for token, i in ids.items():
+        names[i] = token
+    return names
+
+
 class WordPieces:
     """The encoder of one vocabulary file: byte-level words in lower case that end with a suffix."""
 
@@ -66,9 +76,6 @@ class WordPieces:
         self._special = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         steps = spec["pre_tokenizer"]["pretokenizers"]
         self._words = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split"))
-        self.tokens = [""] * (max([size - 1, *special.values()]) + 1)
-        for token, i in [*self.ids.items(), *special.items()]:
-            self.tokens[i] = token
         self._letters = byte_letters()
 
     def _joins(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -170,27 +177,33 @@ class WordPieces:
         return np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
 
 
-def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+def texts_from(ids: pa.Array, names: list[str]) -> pa.Array:
+    """The decoded texts of arrays of ids: their tokens, special ones too, with spaces between."""
+    return pa.array([" ".join(map(names.__getitem__, np.frombuffer(x or b"", "<u4").tolist())) for x in ids.to_pylist()], pa.string())
+
+
+def encode(docs: DataFrame, tokenizer_json: str, decoded: bool = False) -> DataFrame:
     """The ids of each text of ``docs`` (doc_id, text): little-endian unsigned 32-bit integers.
 
-    A null or empty text has no ids. Repeated rows stay; other columns are ignored.
+    A null or empty text has no ids. Repeated rows stay; other columns are ignored. With ``decoded``, the same
+    tasks also decode the ids, as ``decode`` does, so that each core needs one worker for both.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordPieces(tokenizer_json).encode
-        for batch in text_slices(batches):
-            ids = [x.astype("<u4").tobytes() for x in split_ids(encode_by_chunk(texts_of(batch), encode))]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+        encode, names = WordPieces(tokenizer_json).encode, token_names(tokenizer_json) if decoded else None
+        for batch in text_slices(batches, most=SLICE):
+            ids = pa.array([x.astype("<u4").tobytes() for x in split_ids(encode_by_chunk(texts_of(batch), encode))], pa.binary())
+            found = {"doc_id": batch.column("doc_id"), "ids": ids} | ({"decoded": texts_from(ids, names)} if decoded else {})
+            yield pa.record_batch([*found.values()], names=[*found])
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(encoded, "doc_id long, ids binary"))
+            .mapInArrow(encoded, "doc_id long, ids binary" + ", decoded string" * decoded))
 
 
 def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
-    """Add the decoded text to rows of ``encode``: the tokens, special ones too, with spaces between."""
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = WordPieces(tokenizer_json).tokens.__getitem__
-        for batch in text_slices(batches, "ids"):
-            texts = [" ".join(map(token, np.frombuffer(x or b"", "<u4").tolist())) for x in batch.column("ids").to_pylist()]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "decoded"])
-
-    return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, ids binary, decoded string")
+    """Add the decoded text to rows of ``encode``."""
+    def with_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = token_names(tokenizer_json)
+        for batch in text_slices(batches, "ids", SLICE):
+            yield pa.record_batch([*batch.columns, texts_from(batch.column("ids"), names)], names=["doc_id", "ids", "decoded"])
+
+    return encoded.select("doc_id", "ids").mapInArrow(with_text, "doc_id long, ids binary, decoded string")
