@@ -11,19 +11,23 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.batches import remembered, text_slices, texts_of
-from furrow.llm.encoding import Runs, encode_by_chunk, split_ids
+from furrow.llm.encoding import Runs, encode_by_chunk
 
 NEVER = np.iinfo(np.int64).max
-SLICE = 4 << 20
+SLICE = 16 << 20
+PUNCTUATION = tuple(".,;:!?")
 
 
 @remembered
@@ -35,14 +39,14 @@ def byte_letters() -> list[str]:
     return [chr(b if b in shown else next(others)) for b in range(256)]
 
 
-def token_names(tokenizer_json: str) -> list[str]:
-    """The name of each id of a vocabulary file, special tokens included."""
+def token_names(tokenizer_json: str) -> pa.Array:
+    """The name of each id of a vocabulary file, special tokens included: first all with a space behind them, then all without."""
     spec = json.loads(tokenizer_json)
     ids = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
     names = [""] * (max(ids.values()) + 1)
     for token, i in ids.items():
         names[i] = token
-    return names
+    return pa.array([f"{n} " for n in names] + names, pa.string())
 
 
 class WordPieces:
@@ -53,7 +57,9 @@ class WordPieces:
         model = spec["model"]
         self.end = model["end_of_word_suffix"] or ""
         self.ids: dict[str, int] = dict(model["vocab"])
-        self.longest = max(len(t) for t in self.ids)
+        self.longest: dict[str, int] = {}  # token by its first three letters
+        for t in self.ids:
+            self.longest[t[:3]] = max(self.longest.get(t[:3], 0), len(t))
         size = max(self.ids.values()) + 1
         self.left, self.right = np.full(size, -1), np.full(size, -1)
         self.rank = np.full(size, -1, np.int64)
@@ -104,11 +110,13 @@ class WordPieces:
 
     def propose(self, word: str) -> list[int]:
         """The longest tokens from left to right; letters of bytes always have one."""
-        ids, at, n = [], 0, len(word)
+        ids, at, n, get, whole = [], 0, len(word), self.ids.get, word + self.end
         while at < n:
-            stop = min(n, at + self.longest)
-            while (token := self.ids.get(word[at:stop] + self.end if stop == n else word[at:stop])) is None:
+            stop = min(n, at + self.longest.get(word[at:at + 3], 2))
+            token = get(whole[at:]) if stop == n else get(word[at:stop])
+            while token is None:
                 stop -= 1
+                token = get(word[at:stop])
             ids.append(token)
             at = stop
         return ids
@@ -162,24 +170,43 @@ class WordPieces:
 
     def encode(self, texts: pa.Array) -> Runs:
         """The ids of distinct short texts that begin and end at white space."""
-        cut = []
+        cut: list[str | list] = []  # a word, or parts: lists of words, and special tokens between them
         for text in texts.to_pylist():
-            if text.isascii() and not any(map(text.__contains__, self.special)):
-                cut.append([[self._spelt(w) for w in self._words.findall(text.lower())]])
-            else:
-                parts = self._special.split(text) if self._special else [text]
-                cut.append([p if i % 2 else [self._spelt(w) for w in self._words.findall(self._normal(p))]
-                            for i, p in enumerate(parts)])
-        new = list({w: None for parts in cut for p in parts[::2] for w in p})
-        known = dict(zip(new, (np.array(ids, "<u4").tobytes() for ids in self.encode_words(new)), strict=True))
-        found = [b"".join(self.special[p].to_bytes(4, "little") if i % 2 else b"".join(map(known.__getitem__, p))
-                          for i, p in enumerate(parts)) for parts in cut]
+            if text.isascii():
+                if text.isalpha():
+                    cut.append(text.lower())
+                    continue
+                if text[-1:] in PUNCTUATION and text[:-1].isalpha():
+                    cut.append([[text[:-1].lower(), text[-1]]])
+                    continue
+                if not any(map(text.__contains__, self.special)):
+                    cut.append([list(map(self._spelt, self._words.findall(text.lower())))])
+                    continue
+            parts = self._special.split(text) if self._special else [text]
+            cut.append([p if i % 2 else [self._spelt(w) for w in self._words.findall(self._normal(p))]
+                        for i, p in enumerate(parts)])
+        new = list(dict.fromkeys(chain.from_iterable((c,) if type(c) is str else chain.from_iterable(c[::2]) for c in cut)))
+        known = {w: array("I", ids).tobytes() for w, ids in zip(new, self.encode_words(new), strict=True)}
+        found = [known[c] if type(c) is str else b"".join(self.special[p].to_bytes(4, "little") if i % 2 else b"".join(map(known.__getitem__, p))
+                                                          for i, p in enumerate(c)) for c in cut]
         return np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
 
 
-def texts_from(ids: pa.Array, names: list[str]) -> pa.Array:
-    """The decoded texts of arrays of ids: their tokens, special ones too, with spaces between."""
-    return pa.array([" ".join(map(names.__getitem__, np.frombuffer(x or b"", "<u4").tolist())) for x in ids.to_pylist()], pa.string())
+def packed(runs: Runs) -> pa.Array:
+    """The ids of each text as little-endian unsigned 32-bit integers."""
+    offsets = np.append(0, 4 * np.cumsum(runs[1])).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(runs[1]), [None, pa.py_buffer(offsets), pa.py_buffer(runs[0].astype("<u4"))])
+
+
+def texts_from(ids: pa.Array, names: pa.Array) -> pa.Array:
+    """The decoded texts of packed ids: their tokens, special ones too, with spaces between."""
+    flat = np.frombuffer(b"".join(x or b"" for x in ids.to_pylist()), "<u4").astype(np.int64)
+    counts = pc.fill_null(pc.binary_length(ids), 0).to_numpy(zero_copy_only=False) // 4
+    ends = np.append(0, np.cumsum(counts))
+    flat[ends[1:][counts > 0] - 1] += len(names) // 2
+    text = names.take(pa.array(flat))
+    offsets = np.frombuffer(text.buffers()[1], np.int32, len(text) + 1)[ends]
+    return pa.StringArray.from_buffers(len(ids), pa.py_buffer(offsets), text.buffers()[2])
 
 
 def encode(docs: DataFrame, tokenizer_json: str, decoded: bool = False) -> DataFrame:
@@ -191,7 +218,7 @@ def encode(docs: DataFrame, tokenizer_json: str, decoded: bool = False) -> DataF
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, names = WordPieces(tokenizer_json).encode, token_names(tokenizer_json) if decoded else None
         for batch in text_slices(batches, most=SLICE):
-            ids = pa.array([x.astype("<u4").tobytes() for x in split_ids(encode_by_chunk(texts_of(batch), encode))], pa.binary())
+            ids = packed(encode_by_chunk(texts_of(batch), encode))
             found = {"doc_id": batch.column("doc_id"), "ids": ids} | ({"decoded": texts_from(ids, names)} if decoded else {})
             yield pa.record_batch([*found.values()], names=[*found])
 
