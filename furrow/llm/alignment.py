@@ -29,7 +29,7 @@ from furrow.llm.batches import text_slices
 from furrow.llm.encoding import Runs, encode_by_chunk, gather, joined, library_encoder
 from furrow.llm.word_pieces import byte_letters
 
-SLICE = 2 << 20
+SLICE = 3 << 20
 PAIR = 1 << 32  # an id pair is a * PAIR + b
 
 
