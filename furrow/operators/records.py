@@ -239,7 +239,9 @@ def layout_verdicts(lines: DataFrame, lay: Layout, *, with_dependents: bool = Fa
             f"'{lay.table}' AS target_table", f"{lay.phase} AS phase", "reasons", "valid",
             f"{_json_of(lay.key)} AS key_text"]
     if with_dependents:
-        cols.append(f"{_json_of(lay.dependents)} AS dependents_text")
+        # two hashes that agree only if all dependent columns do; a hash passes over NULLs, so their places go in too
+        values = ", ".join([f"`{c}`" for c in lay.dependents] + [f"isnull(`{c}`)" for c in lay.dependents])
+        cols += [f"xxhash64({values}) AS dependents_a", f"xxhash64(1, {values}) AS dependents_b"]
     return typed.selectExpr(*cols)
 
 
@@ -258,7 +260,7 @@ def line_verdicts(lines: DataFrame, *, with_dependents: bool = False) -> DataFra
     """Every data line of every registered type, typed by its own layout.
 
     Columns: file_name, archive_name, line_number, record_type, target_table,
-    phase, reasons, valid, key_text (and dependents_text). The union keeps each
+    phase, reasons, valid, key_text (and dependents_a and dependents_b). The union keeps each
     layout's typing in its own small generated code; one expression holding all
     25 layouts would exceed the JVM's method size limit and run interpreted.
     Each branch reads only files whose name carries its record type; on staged

@@ -33,42 +33,40 @@ def key_collisions(lines: DataFrame, lay: Layout, hidden: Sequence[str]) -> Data
 def profile_keys(lines: DataFrame) -> DataFrame:
     """Per target table: rows, distinct keys, repeated keys and keys whose dependents vary.
 
-    A key varies exactly when the smallest and greatest text form of its dependent
-    columns differ, so the per-key step needs only min and max, not a distinct
-    count. Both steps are partial aggregations; invalid rows count nowhere.
+    A key varies when the smallest and greatest hash of its dependent columns differ
+    (in either of two hashes), so the per-key step needs only min and max of numbers,
+    not a distinct count. Both steps are partial aggregations; invalid rows count nowhere.
     """
     v = line_verdicts(lines, with_dependents=True)
     valid = F.col("valid")
     per_key = v.groupBy("target_table", "key_text").agg(
         F.count_if(valid).alias("n"),
-        F.min(F.when(valid, F.col("dependents_text"))).alias("dmin"),
-        F.max(F.when(valid, F.col("dependents_text"))).alias("dmax"),
+        *[f(F.when(valid, F.col(f"dependents_{h}"))).alias(f"{h}_{name}") for h in "ab" for name, f in (("min", F.min), ("max", F.max))],
     )
     return per_key.groupBy("target_table").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.count_if(F.col("n") > 0).cast("bigint").alias("distinct_keys"),
         F.count_if(F.col("n") > 1).cast("bigint").alias("repeated_keys"),
-        F.count_if(F.col("dmin") != F.col("dmax")).cast("bigint").alias("varying_keys"),
+        F.count_if(F.expr("a_min <> a_max OR b_min <> b_max")).cast("bigint").alias("varying_keys"),
     ).filter(F.col("rows") > 0)
 
 
 def approx_key_profile(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per target table: exact rows, HyperLogLog distinct keys and the top key's share.
 
-    The distinct estimate ships only sketches through the shuffle. The top share
-    counts 64-bit key hashes with map-side combining; collisions can only raise a
-    count, by a negligible amount.
+    Both estimates ship only sketches through the shuffle, never a row per key. The
+    top share comes from a sketch of frequent items with 4,096 places, whose counts are
+    off by less than a thousandth of all rows.
     """
     v = line_verdicts(lines).withColumn("_h", F.when(F.col("valid"), F.xxhash64("key_text")))
     sketch = v.groupBy("target_table").agg(
         F.count_if(F.col("valid")).cast("bigint").alias("rows"),
         F.approx_count_distinct("_h", rsd).cast("double").alias("approx_distinct_keys"),
+        F.expr("approx_top_k(_h, 1, 4096) FILTER (WHERE valid)").alias("top"),
     )
-    per_hash = v.groupBy("target_table", "_h").agg(F.count_if(F.col("valid")).alias("n"))
-    top = per_hash.groupBy("target_table").agg(F.max("n").alias("top_n"))
-    return sketch.filter(F.col("rows") > 0).join(top, "target_table").select(
+    return sketch.filter(F.col("rows") > 0).select(
         "target_table", "rows", "approx_distinct_keys",
-        (F.col("top_n") / F.col("rows")).cast("double").alias("approx_top_key_share"))
+        (F.expr("top[0].count") / F.col("rows")).cast("double").alias("approx_top_key_share"))
 
 
 def rejected_reasons(lines: DataFrame, *, first_only: bool = False) -> DataFrame:

@@ -107,9 +107,19 @@ HANDBOOK_REQUIRED = ("filename", "document_short", "document_full", "document_ve
 HANDBOOK_OPTIONAL = ("fcic_number", "reinsurance_year", "rma_source_url", "notes")
 
 
+def _is_number(v: Column, name: str) -> Column:
+    kind = F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
+    return kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+
+
 def _json_text(v: Column, name: str) -> Column:
-    """The field as text: strings unquoted, numbers in their JSON text; JSON null or absent is NULL."""
-    return F.variant_get(v, f"$.{name}", "string")
+    """The field as text: strings unquoted, numbers in their JSON text; JSON null or absent is NULL.
+
+    A parsed number no longer tells 1.10 from 1.1, so its text is taken from the entry. Within a string the quotes
+    around a name would be escaped, so the name with its quotes is found as a field only.
+    """
+    written = F.regexp_extract("entry_json", rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(_is_number(v, name), written).otherwise(F.variant_get(v, f"$.{name}", "string"))
 
 
 def _is_string(v: Column, name: str) -> Column:
@@ -124,12 +134,9 @@ def parse_handbook_entries(entries: DataFrame) -> DataFrame:
     a whole JSON number in smallint range.
     """
     v = F.parse_json(F.col("entry_json"))
-    base = entries.select("entry_index", v.alias("_v"))
-    ry = F.variant_get(F.col("_v"), "$.reinsurance_year", "variant")
-    ry_type = F.schema_of_variant(ry)
+    base = entries.select("entry_index", "entry_json", v.alias("_v"))
     ry_num = F.try_variant_get(F.col("_v"), "$.reinsurance_year", "decimal(38,10)")
-    numeric = ry_type.startswith("DECIMAL") | ry_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-    whole_year = numeric & (ry_num == F.floor(ry_num)) & ry_num.between(-32768, 32767)
+    whole_year = _is_number(F.col("_v"), "reinsurance_year") & (ry_num == F.floor(ry_num)) & ry_num.between(-32768, 32767)
     cols = [F.col("entry_index")]
     for name in HANDBOOK_REQUIRED + HANDBOOK_OPTIONAL:
         if name == "reinsurance_year":

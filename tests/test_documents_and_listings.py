@@ -130,3 +130,13 @@ def test_manifest_json_round_trip(spark, small, tmp_path):
     assert back.exceptAll(manifest.select(*manifests.MANIFEST_COLUMNS)).count() == 0
     assert manifest.select(*manifests.MANIFEST_COLUMNS).exceptAll(back).count() == 0
     assert manifests.read_file_manifests(spark, [str(tmp_path / "absent")]).count() == 0
+
+
+def test_numbers_keep_their_json_text(spark):
+    from furrow.sources.manifests import parse_handbook_entries
+    # made-up entries; the notes quote a field with another number
+    texts = ['{"notes": "\\"fcic_number\\": 9", "fcic_number": 1.10, "document_version" : 25.0, "reinsurance_year": 2026}',
+             '{"fcic_number": -1e5, "document_version": "1.10", "notes": null, "reinsurance_year": 2026.5}']
+    rows = parse_handbook_entries(spark.createDataFrame(list(enumerate(texts)), "entry_index bigint, entry_json string")).orderBy("entry_index").collect()
+    assert [(r["fcic_number"], r["document_version"], r["notes"], r["reinsurance_year"]) for r in rows] == [
+        ("1.10", "25.0", '"fcic_number": 9', 2026), ("-1e5", "1.10", None, None)]
