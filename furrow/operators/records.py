@@ -240,7 +240,7 @@ def layout_verdicts(lines: DataFrame, lay: Layout, *, with_dependents: bool = Fa
             f"{_json_of(lay.key)} AS key_text"]
     if with_dependents:
         # two hashes that agree only if all dependent columns do; a hash passes over NULLs, so their places go in too
-        values = ", ".join([f"`{c}`" for c in lay.dependents] + [f"isnull(`{c}`)" for c in lay.dependents])
+        values = ", ".join([f"`{c}`" for c in lay.dependents] + [f"isnull(`{c}`)" for c in lay.dependents] or ["0"])
         cols += [f"xxhash64({values}) AS dependents_a", f"xxhash64(1, {values}) AS dependents_b"]
     return typed.selectExpr(*cols)
 
