@@ -8,6 +8,10 @@ by an inserted or deleted character soon fall into step again.
 A walk over a long text has many steps, so a fingerprint keeps a fixed number of them. The sampled
 steps depend on the text's length class alone, and a longer class samples the same steps as a shorter
 one as far as it can. So texts of different lengths can be compared.
+
+Similar texts are found by bands: a few sampled places that two fingerprints share bring them together.
+Each text is first compared with one hub of each band. Texts that still meet across groups are then
+compared in full, block by block.
 """
 
 from __future__ import annotations
@@ -22,12 +26,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.batches import remembered, stored, task_count, text_slices, texts_of
+from furrow.llm.similarity_join import MEETING, groups_of, ties, whole_meetings
 
 SAMPLES = 256  # steps that a fingerprint keeps
 PERIOD = 4096  # steps after which the shared random bits repeat
 CLASSES = 64  # of characters that share their random bits
 CHUNK = 4 << 20  # characters walked over at a time
 LEAST_ID = -(1 << 63)  # stands for a null id
+BANDS, PLACES = 24, 6  # two fingerprints that agree in 0.8 of their places miss all bands once in 1,500 times
+NEAR = 2  # length classes that texts may lie apart; at 0.8 their lengths differ by a quarter at most
+BLOCK = 1024  # texts of a band that meet those of one other block in a task
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -200,40 +208,124 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     return with_next(docs).mapInArrow(compared, schema)
 
 
-def similar_documents(docs: DataFrame, threshold: float = 0.8, bands: int = 24, places: int = 8) -> DataFrame:
-    """Link documents whose fingerprints agree in at least ``threshold`` of their places.
+def in_class(prints: np.ndarray, kind: int) -> np.ndarray:
+    """The characters of fingerprints, one in each row, at the steps that a length class samples; no text is of a longer class."""
+    out = np.zeros((len(prints), SAMPLES), np.uint8)
+    for own in np.unique(prints[:, 0]).tolist():
+        rows, (mine, theirs) = np.flatnonzero(prints[:, 0] == own), _shared(own - 1, kind)
+        out[rows[:, None], theirs] = prints[rows[:, None], mine + 1]
+    return out
+
+
+def agreement(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """``likeness`` for each pair of rows of one length class."""
+    return ((x == y) & (x > 0)).sum(axis=1) / np.maximum(1, ((x > 0) | (y > 0)).sum(axis=1))
+
+
+def rows_of(prints: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(prints.to_pylist()), np.uint8).reshape(-1, SAMPLES + 1)
+
+
+@remembered
+def band_places(kind: int) -> np.ndarray:
+    """The places that make up each band of a length class, among those that the walks of its texts reach."""
+    reached = np.searchsorted(sampled(kind), 1.6 * 2 ** (kind / 4))
+    return (mixed(np.arange(BANDS * PLACES) + (1 << 41)) % np.uint64(max(1, reached))).astype(np.int64).reshape(BANDS, PLACES)
 
-    Each band is a few sampled places of the fingerprint. Documents that agree in all places of a band
-    meet there; each is compared with the least doc_id of its meeting, so that a group of copies of any
-    size takes one comparison for each of its members. Returns doc_id, other (the lesser id) and likeness,
-    once for each linked pair. Empty texts are left out; a document meets those of its own length class
-    and of the next longer one.
+
+def band_keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each fingerprint and its key in each band of its own length class and the next longer ones.
+
+    A key holds the characters of the band, the band's number (5 bits) and the length class (7 bits)."""
+    own, found = prints[:, 0].astype(np.int64) - 1, [(np.zeros(0, np.int64),) * 2]
+    for kind in np.unique(own[:, None] + np.arange(NEAR + 1)).tolist():
+        rows = np.flatnonzero((own <= kind) & (own >= kind - NEAR))
+        places = in_class(prints[rows], kind)[:, band_places(kind)].astype(np.int64)
+        letters = (places << (8 * np.arange(PLACES))).sum(axis=2)
+        at, band = np.nonzero(letters)
+        found.append((rows[at], letters[at, band] << 12 | band << 7 | kind))
+    return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
+
+
+def group_similar(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Group documents by their fingerprints, given as ``prints`` (doc_id, fingerprint): one row for each doc_id.
+
+    Returns doc_id and class_id, the least doc_id of its group. Two documents are linked if their fingerprints
+    share a band and agree in at least ``threshold`` of their places; groups are what such links connect. Empty
+    texts are alone. Rows with one id count as one document; those without an id are left out.
     """
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, most=CHUNK):
-            rows = []
-            for doc_id, own in zip(batch.column("doc_id").to_pylist(), fingerprints(texts_of(batch).to_pylist())):
-                for kind in (own[0], own[0] + 1) if own[0] else ():
-                    # the same steps as a text of the longer class samples
-                    symbols = np.zeros(SAMPLES, np.uint8)
-                    mine, theirs = _shared(own[0] - 1, kind - 1)
-                    symbols[theirs] = np.frombuffer(own, np.uint8)[1:][mine]
-                    for band in range(bands):
-                        key = symbols[mixed(np.arange(places) + band * places) % np.uint64(SAMPLES)]
-                        if key.any():
-                            rows.append((doc_id, own, bytes([kind, band]) + key.tobytes()))
-            ids, prints, keys = zip(*rows) if rows else ((), (), ())
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(prints, pa.binary()), pa.array(keys, pa.binary())],
-                                  names=["doc_id", "fingerprint", "band"])
+        for batch in batches:
+            values = rows_of(batch.column("fingerprint"))
+            rows, keys = band_keys(values)
+            yield pa.record_batch([batch.column("text_id").take(pa.array(rows)), pa.array(values[rows, 0].astype(np.int32) - 1), pa.array(keys)],
+                                  names=["text_id", "own", "band"])
 
     @F.pandas_udf("double")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([likeness(bytes(x), bytes(y)) for x, y in zip(a, b)], dtype=float)
-
-    met = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-                 .mapInArrow(banded, "doc_id long, fingerprint binary, band binary"), "bands")
-    hubs = met.groupBy("band").agg(F.min(F.struct("doc_id", "fingerprint")).alias("hub"))
-    return (met.join(hubs, "band").where("hub.doc_id < doc_id")
-            .groupBy("doc_id", F.col("hub.doc_id").alias("other"))
-            .agg(F.first("fingerprint").alias("a"), F.first("hub.fingerprint").alias("b"))
-            .select("doc_id", "other", alike("a", "b").alias("likeness")).where(F.col("likeness") >= threshold))
+        x, y = rows_of(pa.array(a, pa.binary())), rows_of(pa.array(b, pa.binary()))
+        out, longer = np.zeros(len(x)), np.maximum(x[:, 0], y[:, 0])
+        for kind in np.unique(longer).tolist():
+            at = np.flatnonzero(longer == kind)
+            out[at] = agreement(in_class(x[at], kind - 1), in_class(y[at], kind - 1))
+        return pd.Series(out)
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in whole_meetings(batches):
+            found: list[tuple[int, int]] = []
+            for i, j in zip(starts, np.append(starts[1:], table.num_rows)):
+                found += links_across(table.slice(i, j - i), threshold)
+            yield pa.record_batch([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    ids = prints.select(F.col("doc_id").cast("long").alias("doc_id"), "fingerprint").where("doc_id IS NOT NULL")
+    texts = stored(ids.where("NOT startswith(fingerprint, X'00')").groupBy("fingerprint").agg(F.min("doc_id").alias("text_id")), "prints")
+    bands = stored(texts.mapInArrow(banded, "text_id long, own int, band long"), "bands")
+    kind = F.col("band").bitwiseAND(127)
+    # a pair meets in the class of its longer text; that text is the hub
+    hubs = bands.groupBy("band").agg(F.min(F.struct(F.col("own") < kind, "text_id")).alias("hub"), F.count("*").alias("count"))
+    hubs = hubs.where("count > 1 AND NOT hub.col1").select("band", F.col("hub.text_id").alias("hub"))
+    met = stored(bands.join(hubs, "band"), "met")
+    sides = [texts.select(F.col("text_id").alias(s), F.col("fingerprint").alias(f"print_{s}")) for s in ("text", "hub")]
+    pairs = met.where("text_id <> hub").select(F.col("text_id").alias("text"), "hub").distinct()
+    near = pairs.join(sides[0], "text").join(sides[1], "hub").where(alike("print_text", "print_hub") >= threshold).select("text", "hub")
+    bonds = stored(ties(near), "ties")
+    groups = groups_of(bonds)
+
+    now = met.join(groups, F.col("text_id") == F.col("node"), "left").select("band", "text_id", "own", F.coalesce("group", "text_id").alias("group"))
+    sizes = now.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("group").alias("least"),
+                                    F.max("group").alias("most")).where("least < most").select("band", "blocks")
+    dealt = (now.join(sizes, "band").withColumn("block", F.expr("CAST(pmod(xxhash64(text_id), blocks) AS int)"))
+             .select("*", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
+             .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "text_id", "group")
+             .join(texts, "text_id"))
+    rest = stored(dealt.repartition(*MEETING).sortWithinPartitions(*MEETING, "text_id").mapInArrow(linked, "a long, b long"), "links")
+    if not rest.isEmpty():
+        groups = groups_of(bonds.unionAll(rest))
+    members = ids.join(texts, "fingerprint", "left").join(groups, F.col("text_id") == F.col("node"), "left")
+    return members.groupBy("doc_id").agg(F.min(F.coalesce("group", "text_id", "doc_id")).alias("class_id"))
+
+
+def links_across(meeting: pa.Table, threshold: float) -> list[tuple[int, int]]:
+    """Links between the groups of the texts that meet in a band: all texts of two blocks, or those of one."""
+    band, low, high, block, ids, group = (meeting.column(c).to_numpy() for c in (*MEETING, "block", "text_id", "group"))
+    kind, group, prints, found = int(band[0]) & 127, group.copy(), rows_of(meeting.column("fingerprint")), []
+    symbols, longest, within = in_class(prints, kind), prints[:, 0] == kind + 1, low[0] == high[0]
+    for i in range(len(ids) - 1):
+        later = slice(i + 1, None)
+        others = i + 1 + np.flatnonzero((group[later] != group[i]) & (longest[later] | longest[i]) & (within | (block[later] != block[i])))
+        similar = others[agreement(symbols[i][None], symbols[others]) >= threshold]
+        if len(similar):
+            joined, first = np.unique(group[similar], return_index=True)
+            found += [(int(ids[i]), int(ids[j])) for j in similar[first]]
+            group[np.isin(group, joined)] = group[i]
+    return found
+
+
+def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Group ``docs`` (doc_id, text) by the likeness of their fingerprints, as ``group_similar`` does. A null text counts as empty."""
+    def printed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, most=CHUNK):
+            yield pa.record_batch([batch.column("doc_id"), pa.array(fingerprints(texts_of(batch).to_pylist()), pa.binary())], names=["doc_id", "fingerprint"])
+
+    return group_similar(stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        printed, "doc_id long, fingerprint binary"), "fingerprints"), threshold)

@@ -40,7 +40,7 @@ _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _DIGITS = re.compile(r"[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_URL = re.compile(r"://[^\s\"'<>]+")
+_URL = re.compile(r"[^\s\"'<>]+")
 _VALUE = re.compile(r"(?:[ _-]?(?:id|key|number|no\.?))?[ ]?[=:#][ ]?[\"']?([A-Za-z0-9_+/.-]{6,})")
 _KEY = re.compile(r"[A-Za-z0-9]{12,}")
 
@@ -63,7 +63,7 @@ def automaton() -> ahocorasick.Automaton:
 
 def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[str, int, int]]:
     """All personal data of a text as (kind, start, end) in code points, by start and then kind."""
-    spans, done = [], dict.fromkeys((*KINDS, "key"), 0)
+    spans, done, address = [], dict.fromkeys((*KINDS, "key"), 0), 0
     for last, (kind, size) in anchors.iter(text):
         at = last + 1 - size
         if kind == "digit":
@@ -92,11 +92,13 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[tuple[str, int
                 if 10 <= sum(map(str.isdigit, match[0])) <= 15:
                     spans.append(("phone", at, match.end()))
         elif kind == "url" and at >= done["url"]:
-            start, match = at, _URL.match(text, at)
+            if at >= address:  # else the anchor lies in a run of characters whose end is known
+                address = _URL.match(text, at).end()
+            start = at
             while start > done["url"] and text[start - 1].isascii() and text[start - 1].isalpha():
                 start -= 1
-            if match and start < at:
-                end = at + len(match[0].rstrip(".,;:!?)"))
+            if start < at and address > at + 3:
+                end = at + len(text[at:address].rstrip(".,;:!?)"))
                 done["url"] = end
                 if "@" in text[at:end]:
                     spans.append(("url", start, end))

@@ -61,11 +61,12 @@ def word_piece_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | N
 
 
 def edited_document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprint every document and its text after a large edit: how alike they are, and how alike
-    neighbours are."""
-    return edit_fingerprints.compare_with_edits(read_table(spark, root, "documents")).select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.hex("fingerprint").alias("fingerprint"),
-        F.hex("edited_fingerprint").alias("edited_fingerprint"), "near_edited", "near_next")
+    """Fingerprint every document and its text after a large edit: how alike they are, how alike
+    neighbours are, and the group of documents with similar fingerprints."""
+    found = stored(edit_fingerprints.compare_with_edits(read_table(spark, root, "documents")).withColumn("edited", F.sha2("edited", 256)), "compared")
+    return found.join(edit_fingerprints.group_similar(found), "doc_id", "left").select(
+        "doc_id", "n_chars", F.col("edited").alias("edited_sha256"), F.hex("fingerprint").alias("fingerprint"),
+        F.hex("edited_fingerprint").alias("edited_fingerprint"), "near_edited", "near_next", "class_id")
 
 
 def personal_data_report(spark: SparkSession, root: str) -> DataFrame:

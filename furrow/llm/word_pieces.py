@@ -9,6 +9,7 @@ runs for all pairs of many words at once. Only words with a failing pair are mer
 
 from __future__ import annotations
 
+import heapq
 import json
 import unicodedata
 from array import array
@@ -28,6 +29,7 @@ from furrow.llm.encoding import Runs, encode_by_chunk
 NEVER = np.iinfo(np.int64).max
 SLICE = 16 << 20
 PUNCTUATION = tuple(".,;:!?")
+LONG = 256  # letters of a word that is merged alone
 
 
 @remembered
@@ -68,6 +70,7 @@ class WordPieces:
         keys = pairs[:, 0] * size + pairs[:, 1]
         order = np.argsort(keys, kind="stable")
         self._keys, self._ranks, self._size = keys[order], order, size
+        self._ranked: dict[int, int] | None = None  # the same by pair, once a long word needs it
         self.result = last = pairs[:, 2]
         self.left[last], self.right[last], self.rank[last] = pairs[:, 0], pairs[:, 1], np.arange(len(pairs))
         # a token is sound if its own text merges into it alone, through the merge recorded for it
@@ -150,6 +153,28 @@ class WordPieces:
         ends = np.cumsum(np.bincount(np.concatenate([o for o, _ in done]), minlength=len(words))).tolist()
         return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
+    def merge_long(self, word: str) -> list[int]:
+        """What ``merge`` gives for one word, in time that hardly grows faster than the word: waiting joins stand in a heap."""
+        ids = [*map(self.ids.__getitem__, word[:-1]), self.ids[word[-1] + self.end]]
+        before, after = [*range(-1, len(ids) - 1)], [*range(1, len(ids)), -1]
+        ranks = self._joins(np.array(ids[:-1]), np.array(ids[1:])).tolist()
+        waiting = [(rank, i, ids[i], ids[i + 1]) for i, rank in enumerate(ranks) if rank != NEVER]
+        heapq.heapify(waiting)
+        if self._ranked is None:
+            self._ranked = dict(zip(self._keys.tolist(), self._ranks.tolist()))
+        while waiting:
+            rank, i, a, b = heapq.heappop(waiting)
+            j = after[i]
+            if ids[i] != a or j < 0 or ids[j] != b:
+                continue  # one of the two has joined another since
+            ids[i], ids[j], after[i] = int(self.result[rank]), -1, after[j]
+            if after[i] >= 0:
+                before[after[i]] = i
+            for x, y in ((before[i], i), (i, after[i])):
+                if x >= 0 and y >= 0 and (rank := self._ranked.get(ids[x] * self._size + ids[y])) is not None:
+                    heapq.heappush(waiting, (rank, x, ids[x], ids[y]))
+        return [i for i in ids if i >= 0]
+
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """The ids of words in byte letters."""
         found = [self.propose(w) for w in words]
@@ -158,8 +183,12 @@ class WordPieces:
         owner = np.repeat(np.arange(len(found)), sizes)
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         failing = sorted({*owner[inner[~self.compatible(flat[inner], flat[inner + 1])]].tolist(), *owner[~self.sound[flat]].tolist()})
-        for i, ids in zip(failing, self.merge([words[i] for i in failing]) if failing else [], strict=True):
+        short = [i for i in failing if len(words[i]) <= LONG]
+        for i, ids in zip(short, self.merge([words[i] for i in short]) if short else [], strict=True):
             found[i] = ids
+        for i in failing:
+            if len(words[i]) > LONG:
+                found[i] = self.merge_long(words[i])
         return found
 
     def _normal(self, text: str) -> str:
