@@ -31,10 +31,17 @@ def drop_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of similar texts: the one with the least doc_id. Documents without an id stay."""
-    groups = similarity_join.link_similar(docs)
-    others = groups.where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of similar texts: the one with the least doc_id; a row without an id only if none has one.
+
+    ``docs`` is a stored table, so that its rows keep their numbers. Texts without a word are alone.
+    """
+    rows = docs.select("*", F.monotonically_increasing_id().alias("_row"))
+    groups = similarity_join.link_similar(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "class_id")
+    members = rows.select("_row", "doc_id").join(groups, "_row")
+    # only groups of several rows lose any
+    kept = members.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    others = members.join(kept, "class_id").where("_row <> first._row").select("_row")
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
