@@ -20,7 +20,7 @@ from furrow.layouts import layout
 from furrow.operators import records as rec
 from furrow.operators.dedup import dedup_last_wins as _dedup_last_wins
 from furrow.operators.ordering import global_rank
-from furrow.plans import changes, documents, loading, profiling, serving, staging, views
+from furrow.plans import changes, documents, loading, profiling, serving, staging, views, updates
 from furrow.sinks import catalog
 from furrow.sinks.warehouse import Warehouse
 from furrow.sources import archives, listings, manifests
@@ -190,6 +190,21 @@ def load_record_archives(spark: SparkSession, root: str, warehouse: Warehouse |
                       "rows_rejected")
 
 
+def apply_daily_archives(spark: SparkSession, root: str, warehouse: Warehouse | None = None,
+                         now: dt.datetime = RUN_TIME) -> DataFrame:
+    """Apply all archives to the stored tables one after another: the rows that each added, changed or merely repeated."""
+    lines = _lines(spark, root).unionByName(read_table(spark, root, "adm_fact_lines"))
+    return updates.apply_archives(spark, lines, warehouse or _warehouse(spark, "daily"), now, run_id=uuid.uuid4().hex)
+
+
+def sync_archives(spark: SparkSession, root: str, published: str, landing_root: str, warehouse: Warehouse | None = None,
+                  now: dt.datetime = RUN_TIME) -> DataFrame:
+    """Land, register and load the listed actuarial archives that changed or are not loaded yet; one outcome per file name."""
+    listed = listings.extract_listings(read_table(prepare(spark), root, "listing_pages"))
+    return updates.sync_archives(spark, listed, _manifest(spark, root), published, landing_root, warehouse or _warehouse(spark, "sync"), now,
+                                 run_id=uuid.uuid4().hex)
+
+
 def outcome_summary(spark: SparkSession, root: str) -> DataFrame:
     """Total archive-load outcomes and the count of each status."""
     return loading.outcome_summary(_outcomes(spark, root))

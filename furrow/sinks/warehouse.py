@@ -81,8 +81,17 @@ class Warehouse:
         """Add the rows of a batch to an append-only table (a log); adding the batch again replaces them."""
         df.write.mode("overwrite").parquet(f"{self.root}/{table}/log/batch=b-{batch}")
 
+    def has_batch(self, table: str, batch: str | int) -> bool:
+        """Whether the rows of a batch were added in full."""
+        fs, p = self._fs(f"{self.root}/{table}/log/batch=b-{batch}/_SUCCESS")
+        return fs.exists(p)
+
     def read_appended(self, table: str) -> DataFrame | None:
         fs, p = self._fs(f"{self.root}/{table}/log")
         if not fs.exists(p):
             return None
         return self.spark.read.parquet(f"{self.root}/{table}/log").drop("batch")
+
+    def read_batches(self, table: str, prefix: str) -> DataFrame:
+        """The rows of those batches of an append-only table whose names begin with ``prefix``."""
+        return self.spark.read.parquet(f"{self.root}/{table}/log/batch=b-{prefix}*")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -67,6 +68,36 @@ def hash_files(files: DataFrame) -> DataFrame:
             .mapInArrow(hashed, "landing_path string, file_size_bytes bigint, checksum string, error string"))
 
 
+def fetch_files(files: DataFrame) -> DataFrame:
+    """Copy files in chunks from ``origin`` to ``target`` (paths or URIs); the result has the columns of :func:`hash_files`.
+
+    A file appears at its target only when it is whole; one that can't be copied gives an error. The copies are made when the
+    result is read, so write it once.
+    """
+    def fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for origin, target, landing_path in zip(*(batch.column(c).to_pylist() for c in ("origin", "target", "landing_path"))):
+                digest, size, error = hashlib.sha256(), 0, None
+                system, path = file_system(target)
+                partial = f"{path}.{uuid.uuid4().hex}.part"
+                try:
+                    with open_file(origin) as file:
+                        system.create_dir(path.rpartition("/")[0], recursive=True)
+                        with system.open_output_stream(partial) as out:
+                            while chunk := file.read(CHUNK):
+                                digest.update(chunk)
+                                size += len(chunk)
+                                out.write(chunk)
+                    system.move(partial, path)
+                except OSError as e:
+                    error = f"{type(e).__name__}: {e}"
+                yield pa.RecordBatch.from_pylist([{"landing_path": landing_path, "file_size_bytes": None if error else size,
+                                                   "checksum": None if error else digest.hexdigest(), "error": error}], schema=_DIGESTS)
+
+    return (files.select("origin", "target", "landing_path").repartition(tasks_for(files.sparkSession))
+            .mapInArrow(fetched, "landing_path string, file_size_bytes bigint, checksum string, error string"))
+
+
 def plain_path(uri: Column) -> Column:
     """The path of a file that a scan names by an encoded URI."""
     return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
