@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.batches import remembered, stored, task_count, text_slices, texts_of
-from furrow.llm.similarity_join import MEETING, groups_of, ties, whole_meetings
+from furrow.llm.similarity_join import MEETING, groups_of, whole_meetings
 
 SAMPLES = 256  # steps that a fingerprint keeps
 PERIOD = 4096  # steps after which the shared random bits repeat
@@ -288,7 +288,8 @@ def group_similar(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
     sides = [texts.select(F.col("text_id").alias(s), F.col("fingerprint").alias(f"print_{s}")) for s in ("text", "hub")]
     pairs = met.where("text_id <> hub").select(F.col("text_id").alias("text"), "hub").distinct()
     near = pairs.join(sides[0], "text").join(sides[1], "hub").where(alike("print_text", "print_hub") >= threshold).select("text", "hub")
-    bonds = stored(ties(near), "ties")
+    # one link for each text; groups that this leaves apart meet below
+    bonds = stored(near.groupBy(F.col("text").alias("a")).agg(F.min("hub").alias("b")), "bonds")
     groups = groups_of(bonds)
 
     now = met.join(groups, F.col("text_id") == F.col("node"), "left").select("band", "text_id", "own", F.coalesce("group", "text_id").alias("group"))
@@ -298,7 +299,7 @@ def group_similar(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
              .select("*", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
              .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "text_id", "group")
              .join(texts, "text_id"))
-    rest = stored(dealt.repartition(*MEETING).sortWithinPartitions(*MEETING, "text_id").mapInArrow(linked, "a long, b long"), "links")
+    rest = stored(dealt.repartition(*MEETING).sortWithinPartitions(*MEETING, "text_id").mapInArrow(linked, "a long, b long"), "links").distinct()
     if not rest.isEmpty():
         groups = groups_of(bonds.unionAll(rest))
     members = ids.join(texts, "fingerprint", "left").join(groups, F.col("text_id") == F.col("node"), "left")
@@ -306,17 +307,17 @@ def group_similar(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def links_across(meeting: pa.Table, threshold: float) -> list[tuple[int, int]]:
-    """Links between the groups of the texts that meet in a band: all texts of two blocks, or those of one."""
-    band, low, high, block, ids, group = (meeting.column(c).to_numpy() for c in (*MEETING, "block", "text_id", "group"))
-    kind, group, prints, found = int(band[0]) & 127, group.copy(), rows_of(meeting.column("fingerprint")), []
+    """Pairs of groups with similar texts that meet in a band: all texts of two blocks, or those of one."""
+    band, low, high, block, given = (meeting.column(c).to_numpy() for c in (*MEETING, "block", "group"))
+    kind, group, prints, found = int(band[0]) & 127, given.copy(), rows_of(meeting.column("fingerprint")), []
     symbols, longest, within = in_class(prints, kind), prints[:, 0] == kind + 1, low[0] == high[0]
-    for i in range(len(ids) - 1):
+    for i in range(len(group) - 1):
         later = slice(i + 1, None)
         others = i + 1 + np.flatnonzero((group[later] != group[i]) & (longest[later] | longest[i]) & (within | (block[later] != block[i])))
         similar = others[agreement(symbols[i][None], symbols[others]) >= threshold]
         if len(similar):
             joined, first = np.unique(group[similar], return_index=True)
-            found += [(int(ids[i]), int(ids[j])) for j in similar[first]]
+            found += [(int(given[i]), int(given[j])) for j in similar[first]]
             group[np.isin(group, joined)] = group[i]
     return found
 
