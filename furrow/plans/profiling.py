@@ -56,7 +56,8 @@ def approx_key_profile(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
 
     Both estimates ship only sketches through the shuffle, never a row per key. The
     top share comes from a sketch of frequent items with 4,096 places, whose counts are
-    off by less than a thousandth of all rows.
+    off by less than a thousandth of all rows. Where no key stands out from that, the sketch
+    names none; the share is then that of a single row.
     """
     v = line_verdicts(lines).withColumn("_h", F.when(F.col("valid"), F.xxhash64("key_text")))
     sketch = v.groupBy("target_table").agg(
@@ -66,7 +67,7 @@ def approx_key_profile(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
     )
     return sketch.filter(F.col("rows") > 0).select(
         "target_table", "rows", "approx_distinct_keys",
-        (F.expr("top[0].count") / F.col("rows")).cast("double").alias("approx_top_key_share"))
+        (F.coalesce(F.expr("get(top, 0).count"), F.lit(1)) / F.col("rows")).cast("double").alias("approx_top_key_share"))
 
 
 def rejected_reasons(lines: DataFrame, *, first_only: bool = False) -> DataFrame:

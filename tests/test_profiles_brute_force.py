@@ -10,6 +10,7 @@ import pytest
 
 from furrow import jobs
 from furrow.layouts import LAYOUTS, layout
+from furrow.plans.profiling import approx_key_profile
 from test_against_brute_force import brute_force_table, typed_records_of
 
 
@@ -103,3 +104,17 @@ def test_outcome_summary(spark, data_dir):
     got = jobs.outcome_summary(spark, root).first().asDict()
     assert got == {"total": len(statuses), **{s: statuses.count(s)
                                              for s in ("success", "partial", "skipped", "failed", "error")}}
+
+
+def test_a_profile_without_frequent_keys(spark):
+    """Made-up factors, each with a key of its own, so that none stands out."""
+    lay, count = layout("A01040"), 20_000
+    fields = {f.position: {"reinsurance_year": "2026", "commodity_year": "2026", "coverage_level_percent": "0.5", "released_date": "20260101"}.get(f.name, "1")
+              for f in lay.kept}
+    place = lay.field("adm_insurance_offer_id").position
+    text = "|".join("%d" if i == place else fields.get(i, "") for i in range(max(fields) + 1))
+    lines = spark.range(2, count + 2).selectExpr("'2026_A01040_made_up.txt' AS file_name", "CAST(NULL AS string) AS archive_name", "id AS line_number",
+                                                 f"format_string('{text}', id) AS line")
+    (found,) = approx_key_profile(lines).collect()
+    assert found["rows"] == count and abs(found["approx_distinct_keys"] - count) <= 0.05 * count
+    assert 0 < found["approx_top_key_share"] <= 0.01
