@@ -29,7 +29,7 @@ from furrow.llm.batches import text_slices
 from furrow.llm.encoding import Runs, encode_by_chunk, gather, joined, library_encoder
 from furrow.llm.word_pieces import byte_letters
 
-SLICE = 3 << 20
+SLICE = 1 << 20  # a worker needs about 100 bytes for each byte of a slice
 PAIR = 1 << 32  # an id pair is a * PAIR + b
 
 

@@ -49,11 +49,16 @@ def texts_of(batch: pa.RecordBatch, column: str = "text") -> pa.Array:
     return pc.fill_null(batch.column(column), "")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+# For tables with rows of megabytes: Parquet else gathers a hundred rows before it looks at their size,
+# and a scan decodes a whole row group at once.
+LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+
+
+def stored(df: DataFrame, purpose: str, **options: int) -> DataFrame:
     """Write a DataFrame to the cluster's shared folder and read it back, so that later steps
-    neither repeat its work nor depend on the executors that did it."""
+    neither repeat its work nor depend on the executors that did it. ``options`` are the writer's."""
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -26,7 +26,7 @@ from furrow.llm import (
     token_files,
     word_pieces,
 )
-from furrow.llm.batches import stored
+from furrow.llm.batches import LARGE_ROWS, stored
 from furrow.llm.encoding import read_vocabulary
 from furrow.session import new_work_dir, read_table
 
@@ -136,5 +136,5 @@ def aligned_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = N
     blocks = alignment.align(read_table(spark, root, "documents"), _vocabulary("byte_bpe_50k.json", tokenizer_dir), pieces)
     # only digests of the groups are stored
     digest = F.transform("documents", lambda d: d.withField("groups", F.when(d.groups == "", "").otherwise(F.sha2(d.groups, 256))))
-    return alignment.weigh_links(stored(blocks.withColumn("documents", digest), "alignment")).select(
+    return alignment.weigh_links(stored(blocks.withColumn("documents", digest), "alignment", **LARGE_ROWS)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
