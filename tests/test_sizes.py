@@ -25,7 +25,7 @@ def made_up(spark, rows: int):
 
 
 def test_lines_of_one_row_group_are_dealt_to_many_tasks(spark, small_tasks):
-    assert len(spread(made_up(spark, 40_000)).groupBy(F.spark_partition_id()).agg(F.max("line")).collect()) >= 8
+    assert len(spread(made_up(spark, 160_000)).groupBy(F.spark_partition_id()).agg(F.max("line")).collect()) >= 8
 
 
 def test_several_tasks_write_a_large_part(spark, small_tasks):
