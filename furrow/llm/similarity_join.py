@@ -5,10 +5,9 @@ signatures propose pairs: texts that agree in all values of a band meet there. A
 then compared a few values at a time, and the pair is dropped as soon as the posterior probability
 that it reaches the threshold falls below a tolerance. What remains is verified on the texts.
 
-Texts with the same words in the same order are joined first and count as one. A large group of near
-copies never turns into all its pairs: each member is compared with a few hubs of each band, texts
-that meet most others. Rounds with other hubs follow until one finds nothing to link. What then still
-meets across groups is compared in full, block by block, so that no pair of different groups stays untried.
+Texts with the same words in the same order are joined first and count as one. All different texts that share
+a band are compared, block by block, so that every link is counted and only texts move, never pairs. Both
+the bands and the tolerance are chosen so that a pair at the threshold is lost less than once in ten million times.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from collections.abc import Iterator
 from math import comb
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,14 +25,13 @@ from furrow.llm.batches import stored, text_slices, texts_of
 from furrow.llm.ngrams import Words
 
 RUN = 5  # words
-BANDS, BAND = 24, 4  # a pair at 0.8 misses all bands once in 300,000 times
+BANDS, BAND = 40, 4  # a pair at 0.8 misses all bands once in a billion times
 VALUES = BANDS * BAND
 STEP = 16  # signature values compared at a time
-TOLERANCE = 0.001
-HALVES = 3  # random halves of the texts that give each band more hubs in a round
+TOLERANCE = 1e-9
 SLICE = 2 << 20
 BLOCK = 1024  # texts of a band that meet those of one other block in a task
-GATHERED = 8192  # rows that a task gathers before it compares them
+GATHERED, GATHERED_BYTES = 8192, 16 << 20  # rows, or their bytes, that a task gathers before it compares them
 PAIRS = 1 << 18  # compared at a time
 _SPACE = re.compile("[\t-\r ]+")
 
@@ -132,17 +129,6 @@ def groups_of(links: DataFrame) -> DataFrame:
             now = stored(now.join(further, F.col("group") == F.col("other")).select("node", F.col("further").alias("group")), "groups")
 
 
-def ties(links: DataFrame) -> DataFrame:
-    """Fewer links with the same groups, from verified ``links`` (text, hub).
-
-    A text that is similar to several hubs joins them all. It keeps the link to the least of them, and that one
-    is linked to the others: mostly the same few pairs of hubs for all texts of a group.
-    """
-    hubs = links.groupBy("text").agg(F.array_sort(F.collect_set("hub")).alias("hubs"))
-    return hubs.select(F.inline(F.expr(
-        "array_append(transform(slice(hubs, 2, size(hubs)), h -> struct(hubs[0] AS a, h AS b)), struct(hubs[0] AS a, text AS b))"))).distinct()
-
-
 MEETING = ["band", "low", "high"]  # a band, and the two blocks of its texts that are compared
 
 
@@ -155,7 +141,7 @@ def whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table
     held: list[pa.RecordBatch] = []
     for batch in batches:
         held.append(batch)
-        if sum(x.num_rows for x in held) >= GATHERED:
+        if sum(x.num_rows for x in held) >= GATHERED or sum(x.nbytes for x in held) >= GATHERED_BYTES:
             table = pa.Table.from_batches(held)
             starts = first_rows(table)
             if len(starts) > 1:
@@ -166,10 +152,25 @@ def whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table
         yield table, first_rows(table)
 
 
-def untried_pairs(table: pa.Table, starts: np.ndarray, least: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of likely pairs of different groups. A pair counts only in the first of the bands that it shares."""
+def first_shared(values: np.ndarray, band: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which of the pairs of rows a and b, met in band[a], share no band before it."""
+    halves = values.view(np.uint64)  # of the bands
+    left, found = np.arange(len(a)), []
+    for i in range(BANDS):
+        here = band[a[left]] == i
+        found.append(left[here])
+        left = left[~here]
+        x, y = a[left], b[left]
+        left = left[(halves[x, 2 * i] != halves[y, 2 * i]) | (halves[x, 2 * i + 1] != halves[y, 2 * i + 1])]
+        if not len(left):
+            break
+    return np.concatenate(found)
+
+
+def likely_pairs(table: pa.Table, starts: np.ndarray, least: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of likely pairs. A pair counts only in the first of the bands that it shares."""
     values = values_of(table.column("signature"))
-    band, low, high, block, group = (table.column(c).to_numpy() for c in (*MEETING, "block", "group"))
+    low, high, block, number = (table.column(c).to_numpy() for c in ("low", "high", "block", "number"))
     n, found = table.num_rows, [(np.zeros(0, np.int64),) * 2]
     later = np.repeat(np.append(starts[1:], n), np.diff(np.append(starts, n))) - np.arange(n) - 1
     total, at = np.append(0, np.cumsum(later)), 0
@@ -178,13 +179,12 @@ def untried_pairs(table: pa.Table, starts: np.ndarray, least: dict[int, int]) ->
         a = np.repeat(np.arange(at, stop), later[at:stop])
         b = a + 1 + np.arange(len(a)) - (total[a] - total[at])
         # two texts of one block meet where the block meets itself
-        apart = (group[a] != group[b]) & ((low[a] == high[a]) | (block[a] != block[b]))
+        apart = (low[a] == high[a]) | (block[a] != block[b])
         a, b = a[apart], b[apart]
+        here = first_shared(values, number, a, b)
+        a, b = a[here], b[here]
         likely = matches(values, a, b, least) >= 0
-        a, b = a[likely], b[likely]
-        shared = (values[a] == values[b]).reshape(-1, BANDS, BAND).all(axis=2)
-        here = shared.any(axis=1) & (shared.argmax(axis=1) == band[a] % 32)
-        found.append((a[here], b[here]))
+        found.append((a[likely], b[likely]))
         at = stop
     return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
 
@@ -201,28 +201,33 @@ def verified(runs: list[np.ndarray], partners: list[np.ndarray], threshold: floa
             continue
         own = names[first[a]:first[a] + sizes[a]]
         mine[own] = True
-        both = np.array([np.count_nonzero(mine[names[first[b]:first[b] + sizes[b]]]) for b in others])
+        if 8 * len(others) > len(runs):
+            both = np.add.reduceat(mine[names], first, dtype=np.int64)[others]
+        else:
+            both = np.array([np.count_nonzero(mine[names[first[b]:first[b] + sizes[b]]]) for b in others])
         mine[own] = False
         similar = others[both / (sizes[a] + sizes[others] - both) >= threshold]
         if len(similar):
             count[a] += len(similar)
             count[similar] += 1
-            joined = np.unique(group[np.append(similar, a)])
-            group[np.isin(group, joined)] = joined[0]
+            if (group[similar] != group[a]).any():
+                joined = np.unique(group[np.append(similar, a)])
+                group[np.isin(group, joined)] = joined[0]
     return group, count
 
 
-def link_rest(met: DataFrame, near: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
-    """Compare all texts of different groups that share a band of ``met`` (band, text_id, group).
+def link_met(bands: DataFrame, near: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
+    """Compare all texts that share one of ``bands`` (band, number, text_id, count: how many texts it has).
 
     A band's texts are dealt to blocks, and each two blocks meet in one task; only texts move, never pairs.
     Returns a, b and partners: text a belongs to the group of b, and was verified as similar to so many texts.
+    No pair is counted twice.
     """
     least = least_matches(threshold)
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_meetings(batches):
-            a, b = untried_pairs(table, starts, least)
+            a, b = likely_pairs(table, starts, least)
             order = np.argsort(a, kind="stable")
             a, b, ids = a[order], b[order], table.column("text_id").to_numpy()
             rows = np.union1d(a, b)
@@ -247,11 +252,10 @@ def link_rest(met: DataFrame, near: DataFrame, bodies: DataFrame, threshold: flo
                 there = np.flatnonzero(count)
                 yield pa.record_batch([pa.array(ids[there]), pa.array(ids[group[there]]), pa.array(count[there])], names=["a", "b", "partners"])
 
-    sizes = met.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("group").alias("least"),
-                                    F.max("group").alias("most")).where("least < most").select("band", "blocks")
-    dealt = (met.join(sizes, "band").withColumn("block", F.expr("CAST(pmod(xxhash64(text_id), blocks) AS int)"))
-             .select("band", "text_id", "group", "block", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
-             .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "text_id", "group")
+    dealt = (bands.withColumn("blocks", F.expr("CAST(ceil(count / %d) AS int)" % BLOCK))
+             .withColumn("block", F.expr("CAST(pmod(xxhash64(text_id), blocks) AS int)"))
+             .select("band", "number", "text_id", "block", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
+             .select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "number", "text_id")
              .join(near.select("text_id", "signature"), "text_id"))
     pairs = stored(dealt.repartition(*MEETING).sortWithinPartitions(*MEETING, "text_id").mapInArrow(
         likely, "band long, low int, high int, text_id long, partners array<long>"), "pairs")
@@ -264,80 +268,26 @@ def link_similar(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Group ``docs`` (doc_id, text) by similarity: one row for each row with a doc_id.
 
     Returns doc_id, class_id (the least doc_id of the group) and n_links: the other documents with the
-    same words, plus the different texts that were verified as similar to this one. Texts that already share a
-    group are not compared any more, so that a member of a large group is linked to some similar members, not to each. A null, empty or white text is linked to
+    same words, plus all different texts that are similar to this one. A null, empty or white text is linked to
     nothing. Repeated ids count as one document and keep their rows. Other columns are ignored.
     """
-    least = least_matches(threshold)
-
-    @F.pandas_udf("int")
-    def compared(a: pd.Series, b: pd.Series) -> pd.Series:
-        rows = np.arange(len(a))
-        return pd.Series(matches(values_of(pa.array([*a, *b], pa.binary())), rows, rows + len(a), least))
-
-    @F.pandas_udf("double")
-    def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([jaccard(x, y) for x, y in zip(a, b)], dtype=float)
-
     found = stored(sketches(docs), "sketches")
     texts = found.groupBy("words").agg(F.min(F.struct("doc_id", "signature")).alias("own"), F.count_distinct("doc_id").alias("copies"))
     texts = stored(texts.select("words", F.col("own.doc_id").alias("text_id"), "own.signature", "copies"), "texts")
     bands = texts.select("text_id", F.posexplode(F.array(*[
-        F.xxhash64(F.lit(i), F.substring("signature", 4 * BAND * i + 1, 4 * BAND)) for i in range(BANDS)])).alias("band", "value"))
-    # the last five bits of a band's key are its number
-    bands = bands.select("text_id", F.shiftleft(F.xxhash64("band", "value"), 5).bitwiseOR(F.col("band").cast("long")).alias("band"))
-    shared = bands.groupBy("band").count().where("count > 1")
-    met = stored(bands.join(shared, "band"), "bands")
-    # how many others a text meets in all its bands: hubs are those that meet most
-    central = met.groupBy("text_id").agg(F.sum("count").alias("central"))
-    near = stored(texts.join(central, "text_id").select("text_id", "signature", "central"), "near")
-    bodies = stored(docs.select(F.col("doc_id").cast("long").alias("text_id"), "text")
-                    .join(near.select("text_id"), "text_id", "left_semi").dropDuplicates(["text_id"]), "bodies")
-    met = stored(met.join(near.select("text_id", "central"), "text_id")
-                 .select("band", "text_id", "central", F.col("text_id").alias("group")), "met")
-
-    spark = docs.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
-    tried, been, bonds = links, None, links
-    groups = spark.createDataFrame([], "node long, group long")
-    turn = 0
-    while True:
-        # the hubs of a band: the text that meets most others among all, and that of random halves of the texts
-        own = F.struct("central", "text_id", "group")
-        halves = [F.max(F.when(F.xxhash64("text_id", F.lit(turn * HALVES + i)) % 2 == 0, own)) for i in range(HALVES)]
-        hubs = stored(met.groupBy("band").agg(F.array_distinct(F.array_compact(F.array(F.max(own), *halves))).alias("hubs"),
-                                                  F.min("group").alias("low"), F.max("group").alias("high"))
-                      .where("low < high").select("band", F.explode("hubs").alias("hub")), "hubs")
-        now = hubs.select("band", F.col("hub.text_id").alias("text_id"))
-        been = been.unionAll(now) if been else now
-        pairs = (met.join(hubs, "band").where("group <> hub.group")
-                 .groupBy(F.least("text_id", "hub.text_id").alias("a"), F.greatest("text_id", "hub.text_id").alias("b"))
-                 .agg(F.min("hub.text_id").alias("hub")))
-        pairs = pairs.join(tried, ["a", "b"], "left_anti") if turn else pairs
-        sides = [near.select(F.col("text_id").alias(s), F.col("signature").alias(f"signature_{s}")) for s in "ab"]
-        pairs = stored(pairs.join(sides[0], "a").join(sides[1], "b")
-                       .select("a", "b", "hub", compared("signature_a", "signature_b").alias("matches")), "pairs")
-        likely = pairs.where("matches >= 0")
-        words = [bodies.select(F.col("text_id").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab"]
-        new = stored(likely.select("a", "b", "hub").join(words[0], "a").join(words[1], "b")
-                     .select("a", "b", "hub", similarity("text_a", "text_b").alias("similarity")).where(F.col("similarity") >= threshold)
-                     .select("a", "b", "hub"), "links")
-        if new.isEmpty():
-            break
-        links, tried, turn = links.unionAll(new.select("a", "b")), tried.unionAll(pairs.select("a", "b")), turn + 1
-        bonds = bonds.unionAll(stored(ties(new.select(F.when(F.col("hub") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("text"), "hub")), "ties"))
-        groups = groups_of(bonds)
-        # bands whose texts are all in one group have nothing left to link
-        met = stored(met.join(hubs.select("band").distinct(), "band", "left_semi").join(groups, F.col("text_id") == F.col("node"), "left")
-                     .select("band", "text_id", "central", F.coalesce(groups["group"], "text_id").alias("group")), "met")
-
-    # a text that was a hub has met its whole band
-    rest = link_rest(met.join(been, ["band", "text_id"], "left_anti"), near, bodies, threshold)
-    ends = links.select(F.explode(F.array("a", "b")).alias("a"), F.lit(1).alias("partners"))
-    if not rest.isEmpty():
-        ends = ends.unionAll(rest.select("a", "partners"))
-        groups = groups_of(bonds.unionAll(rest.select("a", "b")))
-    ends = ends.groupBy("a").agg(F.sum("partners").alias("count"))
+        F.xxhash64(F.lit(i), F.substring("signature", 4 * BAND * i + 1, 4 * BAND)) for i in range(BANDS)])).alias("number", "band"))
+    # similar texts share many bands: of those with the same texts, the first one will do
+    members = [F.bit_xor(F.xxhash64("text_id", F.lit(i))).alias(f"members{i}") for i in range(2)]
+    shared = (bands.groupBy("number", "band").agg(F.count("*").alias("count"), *members).where("count > 1")
+              .groupBy("count", "members0", "members1").agg(F.min(F.struct("number", "band")).alias("first")).select("first.*", "count"))
+    met = stored(bands.join(shared, ["number", "band"]), "bands")
+    near = stored(texts.join(met, "text_id", "left_semi").select("text_id", "signature"), "near")
+    bodies = (docs.select(F.col("doc_id").cast("long").alias("text_id"), "text")
+              .join(near.select("text_id"), "text_id", "left_semi").dropDuplicates(["text_id"]))
+
+    links = link_met(met, near, bodies, threshold)
+    ends = links.groupBy("a").agg(F.sum("partners").alias("count"))
+    groups = groups_of(links.select("a", "b"))
     linked = (texts.join(groups, texts.text_id == groups.node, "left").join(ends, texts.text_id == ends.a, "left")
               .select("words", F.coalesce("group", "text_id").alias("class_id"),
                       (F.col("copies") - 1 + F.coalesce("count", F.lit(0))).alias("n_links")))

@@ -204,6 +204,29 @@ def test_similar_texts_far_from_every_hub_are_linked(spark):
         *((i, i, 0) for i in range(80)), (80, 80, 1), (81, 80, 1)}
 
 
+def test_every_link_of_a_large_group_is_counted(spark, monkeypatch):
+    """Near copies of made-up texts, dealt to several blocks; half of the pairs are close to the threshold."""
+    monkeypatch.setattr(similarity_join, "BLOCK", 64)
+    rng, rows = random.Random(9), []
+    for i in range(300):
+        words = made_up(30 + i % 2, 200).split(" ")
+        for place in rng.sample(range(200), i % 6):
+            words[place] = f"edit{i}"
+        rows.append((i, " ".join(words)))
+    rows += [(400 + i, rows[5 * i][1]) for i in range(20)]
+    runs, same = {i: similarity_join.word_runs(t) for i, t in rows}, {}
+    for i, t in rows:
+        same.setdefault(t, []).append(i)
+    links = {i: len(same[t]) - 1 for i, t in rows}
+    for x, y in itertools.combinations(same.values(), 2):
+        if len(runs[x[0]] & runs[y[0]]) >= 0.8 * len(runs[x[0]] | runs[y[0]]):
+            for i in x + y:
+                links[i] += 1
+    found = similarity_join.link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["n_links"] for r in found} == links and len(found) == len(links)
+    assert max(links.values()) > 100
+
+
 def test_classifier_tells_held_out_texts_apart():
     good = [made_up(i, 80) for i in range(120)]
     bad = [" ".join(w + "%%%" for w in made_up(1000 + i, 80).split(" ")) for i in range(60)] + [made_up(i, 80).upper() for i in range(60)]
