@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from furrow.plans.loading import load_tables
+from furrow.plans.staging import stage_record_lines
 from furrow.session import new_work_dir, prepare, spread
 from furrow.sinks import keyed
 from furrow.sinks.warehouse import Warehouse
@@ -41,3 +45,18 @@ def test_rows_are_not_sorted_to_be_written_by_folder(spark):
     made_up(spark, 1000).withColumn("odd", F.col("line_number") % 2).write.partitionBy("odd").parquet(path)
     assert [r["line_number"] for r in spark.read.parquet(path).where("odd = 1").collect()] == list(range(1, 1000, 2))
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "32"
+
+
+def test_typing_a_line_runs_compiled(spark):
+    # the JVM interprets generated methods above this size, and typing a layout takes a larger one
+    assert prepare(spark).conf.get("spark.sql.codegen.hugeMethodLimit") == "8000"
+
+
+def test_only_rejected_lines_are_kept_beside_their_typed_rows(spark):
+    lines = spark.createDataFrame([("2026_A00420_made_up.txt", None, 1, "header"), ("2026_A00420_made_up.txt", None, 2, "A00420|00|2026|2026|0041|Corn|Corn|A|20250101||"),
+                                   ("2026_A00420_made_up.txt", None, 3, "A00420")], "file_name string, archive_name string, line_number bigint, line string")
+    warehouse = Warehouse(spark, new_work_dir(spark, "typed-lines"))
+    load_tables(spark, stage_record_lines(lines), warehouse, dt.datetime(2027, 1, 1), "made-up")
+    typed = spark.read.parquet(f"{warehouse.root}/_typed/made-up/*")
+    assert typed.where("NOT valid AND line IS NULL").isEmpty() and typed.where("valid AND line IS NOT NULL").isEmpty()
+    assert typed.select("valid").distinct().count() == 2
