@@ -38,10 +38,13 @@ TRANSIENT_MARKERS = ("locked", "busy", "deadlock", "serialization", "could not s
 
 
 def upsert_statement(table: str, columns: Sequence[str], key: Sequence[str], placeholder: str = "?") -> str:
+    """Insert a row, or update the stored one of its key if a value differs: a replay writes nothing."""
     cols = ", ".join(columns)
     marks = ", ".join([placeholder] * len(columns))
-    updates = ", ".join(f"{c} = excluded.{c}" for c in columns if c not in key)
-    action = f"DO UPDATE SET {updates}" if updates else "DO NOTHING"
+    values = [c for c in columns if c not in key]
+    updates = ", ".join(f"{c} = excluded.{c}" for c in values)
+    differs = " OR ".join(f"{table}.{c} IS DISTINCT FROM excluded.{c}" for c in values)
+    action = f"DO UPDATE SET {updates} WHERE {differs}" if values else "DO NOTHING"
     return f"INSERT INTO {table} ({cols}) VALUES ({marks}) ON CONFLICT ({', '.join(key)}) {action}"
 
 

@@ -90,3 +90,16 @@ def test_null_keys_are_replaced_and_integers_stay(spark, tmp_path):
             rows = conn.execute("SELECT k1, k2, v FROM t").fetchall()
         assert sorted(rows, key=repr) == sorted([("a", None, 2026), ("a", 7, "later"), (None, None, 1), (None, 7, 3)], key=repr)
         assert all(type(r[2]) is not float for r in rows)
+
+
+def test_a_replay_changes_no_stored_row():
+    conn = sqlite3.connect(":memory:")
+    conn.execute("CREATE TABLE t (k TEXT UNIQUE, v TEXT, w TEXT)")
+    send = database.upsert_statement("t", ["k", "v", "w"], ["k"])
+    written = []
+    for rows in ([("a", "1", None), ("b", None, "2")], [("a", "1", None), ("b", None, "2")], [("a", "1", "3"), ("b", None, None)]):
+        before = conn.total_changes
+        conn.executemany(send, rows)
+        written.append(conn.total_changes - before)
+    assert written == [2, 0, 2]
+    assert conn.execute("SELECT k, v, w FROM t ORDER BY k").fetchall() == [("a", "1", "3"), ("b", None, None)]
