@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from furrow.operators.dedup import dedup_last_wins
 from furrow.plans.loading import load_tables
 from furrow.plans.staging import stage_record_lines
 from furrow.session import new_work_dir, prepare, spread
@@ -47,6 +48,17 @@ def test_rows_are_not_sorted_to_be_written_by_folder(spark):
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "32"
 
 
+def test_windows_sort_less_in_a_task_than_few_shuffle_partitions_would_give(spark, small_tasks):
+    prepare(spark)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "2")
+        newest = dedup_last_wins(made_up(spark, 160_000).repartition(2), ["line"])
+        assert len(newest.groupBy(F.spark_partition_id()).agg(F.max("line")).collect()) >= 8
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_typing_a_line_runs_compiled(spark):
     # the JVM interprets generated methods above this size, and typing a layout takes a larger one
     assert prepare(spark).conf.get("spark.sql.codegen.hugeMethodLimit") == "8000"
