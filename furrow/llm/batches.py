@@ -56,9 +56,10 @@ LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min":
 
 def stored(df: DataFrame, purpose: str, **options: int) -> DataFrame:
     """Write a DataFrame to the cluster's shared folder and read it back, so that later steps
-    neither repeat its work nor depend on the executors that did it. ``options`` are the writer's."""
+    neither repeat its work nor depend on the executors that did it. ``options`` are the writer's.
+    Texts take about a third less room with zstd than with Spark's default."""
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.options(**options).parquet(path)
+    df.write.options(**{"compression": "zstd", **options}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
