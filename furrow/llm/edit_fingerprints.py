@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.llm.batches import remembered, stored, task_count, text_slices, texts_of
@@ -279,12 +279,12 @@ def group_similar(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     ids = prints.select(F.col("doc_id").cast("long").alias("doc_id"), "fingerprint").where("doc_id IS NOT NULL")
     texts = stored(ids.where("NOT startswith(fingerprint, X'00')").groupBy("fingerprint").agg(F.min("doc_id").alias("text_id")), "prints")
-    bands = stored(texts.mapInArrow(banded, "text_id long, own int, band long"), "bands")
-    kind = F.col("band").bitwiseAND(127)
-    # a pair meets in the class of its longer text; that text is the hub
-    hubs = bands.groupBy("band").agg(F.min(F.struct(F.col("own") < kind, "text_id")).alias("hub"), F.count("*").alias("count"))
-    hubs = hubs.where("count > 1 AND NOT hub.col1").select("band", F.col("hub.text_id").alias("hub"))
-    met = stored(bands.join(hubs, "band"), "met")
+    # A text has dozens of bands, and most are its own alone. So they move once, and only shared ones are stored.
+    # A pair meets in the class of its longer text; that text is the hub.
+    together, kind = Window.partitionBy("band"), F.col("band").bitwiseAND(127)
+    bands = texts.mapInArrow(banded, "text_id long, own int, band long").select(
+        "band", "text_id", F.min(F.struct(F.col("own") < kind, "text_id")).over(together).alias("hub"), F.count("*").over(together).alias("count"))
+    met = stored(bands.where("count > 1 AND NOT hub.col1").select("band", "text_id", F.col("hub.text_id").alias("hub")), "met")
     sides = [texts.select(F.col("text_id").alias(s), F.col("fingerprint").alias(f"print_{s}")) for s in ("text", "hub")]
     pairs = met.where("text_id <> hub").select(F.col("text_id").alias("text"), "hub").distinct()
     near = pairs.join(sides[0], "text").join(sides[1], "hub").where(alike("print_text", "print_hub") >= threshold).select("text", "hub")
@@ -292,7 +292,7 @@ def group_similar(prints: DataFrame, threshold: float = 0.8) -> DataFrame:
     bonds = stored(near.groupBy(F.col("text").alias("a")).agg(F.min("hub").alias("b")), "bonds")
     groups = groups_of(bonds)
 
-    now = met.join(groups, F.col("text_id") == F.col("node"), "left").select("band", "text_id", "own", F.coalesce("group", "text_id").alias("group"))
+    now = met.join(groups, F.col("text_id") == F.col("node"), "left").select("band", "text_id", F.coalesce("group", "text_id").alias("group"))
     sizes = now.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("group").alias("least"),
                                     F.max("group").alias("most")).where("least < most").select("band", "blocks")
     dealt = (now.join(sizes, "band").withColumn("block", F.expr("CAST(pmod(xxhash64(text_id), blocks) AS int)"))

@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyarrow.dataset import dataset
 
 from furrow.llm import (
     conversations,
@@ -27,6 +28,7 @@ from furrow.llm import (
     word_pieces,
 )
 from furrow.llm.encoding import encode_by_chunk, library_encoder, read_vocabulary, split_ids
+from furrow.session import shared_dir
 
 ODD = ["", " ", "a  b   \n c ", "x \n\n y", "<|endoftext|> a<|endoftext|>", "don't 'S it's ΑΣ İ", "é é 　 x", "aaaa " * 40,
        "\x1ca \x1c", "hahahaha 12345 ......!!!"]
@@ -137,6 +139,16 @@ def test_similar_fingerprints_are_grouped_as_all_pairs_are(spark):
     assert 10 < len({*group.values()}) < 100
 
 
+def test_fingerprint_bands_of_a_single_text_are_not_stored(spark):
+    texts = [made_up(seed, 60) for seed in range(200)]
+    prints = spark.createDataFrame([*enumerate(map(bytearray, edit_fingerprints.fingerprints(texts)))], "doc_id long, fingerprint binary")
+    folder = shared_dir(spark).removeprefix("file:")
+    before = {*os.listdir(folder)}
+    assert edit_fingerprints.group_similar(prints).count() == len(texts)
+    stored_rows = sum(dataset(os.path.join(folder, new), exclude_invalid_files=True).count_rows() for new in {*os.listdir(folder)} - before)
+    assert stored_rows < 20 * len(texts)
+
+
 def test_personal_data_matches_plain_patterns():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     phone = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
