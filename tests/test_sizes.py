@@ -7,7 +7,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from furrow.functions.text import EDGE_SPACE_CHARS, strip_edges
+from furrow.layouts import layout
 from furrow.operators.dedup import dedup_last_wins
+from furrow.operators.records import split_fields, typed_records, with_trimmed_fields
 from furrow.plans.loading import load_tables
 from furrow.plans.staging import stage_record_lines
 from furrow.session import new_work_dir, prepare, spread
@@ -72,3 +75,13 @@ def test_only_rejected_lines_are_kept_beside_their_typed_rows(spark):
     typed = spark.read.parquet(f"{warehouse.root}/_typed/made-up/*")
     assert typed.where("NOT valid AND line IS NULL").isEmpty() and typed.where("valid AND line IS NOT NULL").isEmpty()
     assert typed.select("valid").distinct().count() == 2
+
+
+def test_a_line_is_trimmed_once_and_not_for_each_field(spark):
+    space = [*EDGE_SPACE_CHARS, "", "a", " a b ", "\ufeff\r a\u3000", "é\u200b ", " " * 50_000 + "x" + " " * 50_000 + "y"]
+    lines = spark.createDataFrame([("|".join(space[i:] + space[:i]) + end,) for i in range(len(space)) for end in ("", "\r", " \r\r", "|")], "line string")
+    fields = with_trimmed_fields(lines).select("fields", F.transform(split_fields(F.col("line")), strip_edges).alias("each"))
+    assert fields.where("fields <> each").isEmpty() and fields.count() == 4 * len(space)
+    coverage = layout("A01040")
+    typed = typed_records(made_up(prepare(spark), 1).withColumn("archive_name", F.lit(None).cast("string")), coverage)
+    assert typed._jdf.queryExecution().optimizedPlan().toString().count("trim(") < 5 < len(coverage.kept)
