@@ -16,6 +16,7 @@ import pytest
 from pyarrow.dataset import dataset
 
 from furrow.llm import (
+    batches,
     conversations,
     edit_fingerprints,
     license_scan,
@@ -28,7 +29,6 @@ from furrow.llm import (
     word_pieces,
 )
 from furrow.llm.encoding import encode_by_chunk, library_encoder, read_vocabulary, split_ids
-from furrow.session import shared_dir
 
 ODD = ["", " ", "a  b   \n c ", "x \n\n y", "<|endoftext|> a<|endoftext|>", "don't 'S it's ΑΣ İ", "é é 　 x", "aaaa " * 40,
        "\x1ca \x1c", "hahahaha 12345 ......!!!"]
@@ -139,14 +139,13 @@ def test_similar_fingerprints_are_grouped_as_all_pairs_are(spark):
     assert 10 < len({*group.values()}) < 100
 
 
-def test_fingerprint_bands_of_a_single_text_are_not_stored(spark):
+def test_fingerprint_bands_of_a_single_text_are_not_stored(spark, tmp_path, monkeypatch):
+    folders = (str(tmp_path / str(i)) for i in itertools.count())
+    monkeypatch.setattr(batches, "new_work_dir", lambda *_: next(folders))
     texts = [made_up(seed, 60) for seed in range(200)]
     prints = spark.createDataFrame([*enumerate(map(bytearray, edit_fingerprints.fingerprints(texts)))], "doc_id long, fingerprint binary")
-    folder = shared_dir(spark).removeprefix("file:")
-    before = {*os.listdir(folder)}
     assert edit_fingerprints.group_similar(prints).count() == len(texts)
-    stored_rows = sum(dataset(os.path.join(folder, new), exclude_invalid_files=True).count_rows() for new in {*os.listdir(folder)} - before)
-    assert stored_rows < 20 * len(texts)
+    assert len(texts) <= sum(dataset(folder, exclude_invalid_files=True).count_rows() for folder in tmp_path.iterdir()) < 20 * len(texts)
 
 
 def test_personal_data_matches_plain_patterns():
